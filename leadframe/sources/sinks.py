@@ -89,22 +89,23 @@ class VersionedTable:
         return path
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int | str, partition_by: Sequence[str] = ()) -> str:
+def write_batch(df: DataFrame, base: str, batch_id: int | str, partition_by: Sequence[str] = (),
+                fmt: str = "parquet") -> str:
     """Write one batch's rows to ``base/batch=<id>``, replacing an earlier write of that batch."""
     path = f"{base.rstrip('/')}/batch={batch_id}"
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.save(path)
     return path
 
 
-def read_batches(spark: SparkSession, base: str, schema=None) -> DataFrame:
+def read_batches(spark: SparkSession, base: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """All batches written below ``base`` (with a ``batch`` column)."""
-    r = spark.read
+    r = spark.read.format(fmt)
     if schema is not None:
         r = r.schema(schema)
-    return r.option("basePath", base).parquet(base)
+    return r.option("basePath", base).load(base)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
