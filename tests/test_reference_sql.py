@@ -1,0 +1,40 @@
+"""Every job that has reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from leadframe.plans import dashboard, decisions, ingest, pages, reports, rollups, storage
+from leadframe.plans.sql import reference_sql
+from leadframe.sources.tables import LEAD_TABLES, table_path
+from tests.frames import assert_same_rows
+
+MODULES = [rollups, dashboard, reports, ingest, decisions, storage, pages]
+ORDERED = {"ping_log", "sms_eligible", "list_categories", "page_mid_term", "page_contacts", "page_triggers",
+           "page_dnc", "sms_batch"}
+
+
+def job_for(name):
+    for m in MODULES:
+        fn = getattr(m, f"{name}_job", None)
+        if fn is not None:
+            return fn
+    raise KeyError(name)
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in LEAD_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(sf001, t)}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_job_matches_reference_sql(spark, sf001, duck, name):
+    expected = duck.execute(reference_sql()[name]).df()
+    actual = job_for(name)(spark, sf001).toPandas()
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
