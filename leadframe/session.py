@@ -52,23 +52,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``; a local-mode session without it gets a
-    new temporary folder, which is then registered as the checkpoint folder.
+    Taken from the context's checkpoint folder or the ``spark.checkpoint.dir``
+    setting; a local-mode session without either gets a new temporary folder,
+    which is then registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        jsc = spark.sparkContext._jsc
-        current = jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            root = current.get()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="leadframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -1,7 +1,9 @@
 """Stateful streams: the 60-second repeat rule and the 30-day SMS send rule, per key.
 
 Both rules are order-dependent folds over a key's rows in (time, id) order, and
-rows may arrive up to ``lateness`` after later rows.  The state of a key is
+rows may arrive up to ``lateness`` after later rows.  Keys are hashed into a
+fixed number of state buckets (one Python call folds a whole bucket); within
+a bucket the state of each key is
 
 * ``anchor``: the time of the last accepted row among rows already final, and
 * a buffer of the rows not yet final (time at or after the watermark).
@@ -33,20 +35,24 @@ from leadframe.sources.tables import Tables
 from leadframe.streaming.runtime import run_to_end, start, table_stream
 
 STATE_SCHEMA = StructType([
-    StructField("anchor", LongType()),
-    StructField("ts", ArrayType(LongType())),
-    StructField("ids", ArrayType(LongType())),
-    StructField("eligible", ArrayType(BooleanType())),
-    StructField("blocked", ArrayType(BooleanType())),
+    StructField("buf_key", ArrayType(StringType())),
+    StructField("buf_t", ArrayType(LongType())),
+    StructField("buf_id", ArrayType(LongType())),
+    StructField("buf_eligible", ArrayType(BooleanType())),
+    StructField("buf_blocked", ArrayType(BooleanType())),
+    StructField("anchor_key", ArrayType(StringType())),
+    StructField("anchor_t", ArrayType(LongType())),
 ])
 
 DECISION_SCHEMA = StructType([
     StructField("id", LongType()), StructField("t", LongType()), StructField("decision", StringType()),
 ])
 
+KEY_SEP = "\u001f"
+
 
 def fold_decisions(anchor, ts, eligible, blocked, window: int, strict: bool):
-    """Decisions for sorted rows: 'accepted', 'blocked' (by anchor or pre-block) or 'ineligible'.
+    """Decisions for one key's sorted rows: 'accepted', 'blocked' or 'ineligible'.
 
     Returns (decisions, new anchor after all rows).  ``strict``: blocked when
     t - anchor < window (else <= window).
@@ -65,51 +71,95 @@ def fold_decisions(anchor, ts, eligible, blocked, window: int, strict: bool):
     return out, acc
 
 
-def make_state_fn(window: int, strict: bool, lateness: int):
-    """The per-key function for ``applyInPandasWithState`` (times in microseconds)."""
+def make_state_fn(window: int, strict: bool):
+    """The per-bucket function for ``applyInPandasWithState`` (times in microseconds).
+
+    A bucket holds many keys; one call folds all of them in a single pass over
+    the bucket's rows sorted by (key, time, id), which keeps the per-call cost
+    of the Python worker away from every individual key.
+    """
 
-    def fn(key, pdfs, state):
+    def fn(bucket, pdfs, state):
+        cols = ["key", "t", "id", "eligible", "blocked"]
+        frames = [pdf[cols] for pdf in pdfs if len(pdf)]
+        touched = set()
+        for f in frames:
+            touched.update(f["key"].tolist())
+        anchors = {}
         if state.exists:
-            anchor, ts, ids, el, bl = state.get
-            ts, ids, el, bl = list(ts), list(ids), list(el), list(bl)
-        else:
-            anchor, ts, ids, el, bl = None, [], [], [], []
-        fresh = False
-        for pdf in pdfs:
-            fresh = True
-            ts += pdf["t"].astype("int64").tolist()
-            ids += pdf["id"].astype("int64").tolist()
-            el += pdf["eligible"].astype(bool).tolist()
-            bl += pdf["blocked"].astype(bool).tolist()
-        order = sorted(range(len(ts)), key=lambda i: (ts[i], ids[i]))
-        ts, ids, el, bl = [ts[i] for i in order], [ids[i] for i in order], [el[i] for i in order], [bl[i] for i in order]
-        decisions, _ = fold_decisions(anchor, ts, el, bl, window, strict)
-        if fresh and ts:
-            yield pd.DataFrame({"id": np.array(ids, dtype=np.int64), "t": np.array(ts, dtype=np.int64),
-                                "decision": decisions})
+            bk, bt, bi, be, bb, ak, at = state.get
+            frames.insert(0, pd.DataFrame({"key": list(bk), "t": list(bt), "id": list(bi), "eligible": list(be),
+                                           "blocked": list(bb)}, columns=cols))
+            anchors = dict(zip(ak, at))
+        buf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=cols)
+        buf = buf.sort_values(["key", "t", "id"], kind="mergesort")
+        keys = buf["key"].tolist()
+        ts = buf["t"].astype("int64").tolist()
+        ids = buf["id"].astype("int64").tolist()
+        el = buf["eligible"].astype(bool).tolist()
+        bl = buf["blocked"].astype(bool).tolist()
         wm = state.getCurrentWatermarkMs() * 1000
-        n_final = sum(1 for t in ts if t < wm)
-        if n_final:
-            _, anchor = fold_decisions(anchor, ts[:n_final], el[:n_final], bl[:n_final], window, strict)
-            ts, ids, el, bl = ts[n_final:], ids[n_final:], el[n_final:], bl[n_final:]
-        if not ts and (anchor is None or wm >= anchor + window):
+
+        out_id, out_t, out_d = [], [], []
+        keep = []
+        final_anchor = dict(anchors)
+        current, acc = None, None
+        for i, k in enumerate(keys):
+            if k != current:
+                current, acc = k, anchors.get(k)
+            t = ts[i]
+            near = acc is not None and ((t - acc < window) if strict else (t - acc <= window))
+            if bl[i] or near:
+                d = "blocked"
+            elif not el[i]:
+                d = "ineligible"
+            else:
+                d = "accepted"
+                acc = t
+            if t < wm:
+                final_anchor[k] = acc
+            else:
+                keep.append(i)
+            if k in touched:
+                out_id.append(ids[i])
+                out_t.append(t)
+                out_d.append(d)
+        if out_id:
+            yield pd.DataFrame({"id": np.array(out_id, dtype=np.int64), "t": np.array(out_t, dtype=np.int64),
+                                "decision": out_d})
+
+        live_keys = {keys[i] for i in keep}
+        anchors = {k: a for k, a in final_anchor.items()
+                   if a is not None and (k in live_keys or wm < a + window)}
+        if not keep and not anchors:
             if state.exists:
                 state.remove()
             return
-        state.update((anchor, ts, ids, el, bl))
-        # Expire when the watermark has passed every buffered row and the anchor's reach.
-        horizon = max(([anchor + window] if anchor is not None else []) + ts[-1:])
-        state.setTimeoutTimestamp(max(horizon // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        state.update((
+            [keys[i] for i in keep], [ts[i] for i in keep], [ids[i] for i in keep], [el[i] for i in keep],
+            [bl[i] for i in keep], list(anchors), list(anchors.values()),
+        ))
+        # Wake up when the watermark passes the earliest buffered row or anchor reach.
+        horizons = [ts[i] for i in keep] + [a + window for a in anchors.values()]
+        state.setTimeoutTimestamp(max(min(horizons) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
 
     return fn
 
 
 def decide_stream(events: DataFrame, keys: list[str], window: int, strict: bool, lateness: str,
-                  lateness_micros: int) -> DataFrame:
-    """Decisions of a stream of (keys, id, created_at, eligible, blocked) rows."""
-    ev = events.withColumn("t", F.unix_micros("created_at")).withWatermark("created_at", lateness)
-    return ev.groupBy(*keys).applyInPandasWithState(
-        make_state_fn(window, strict, lateness_micros),
+                  buckets: int) -> DataFrame:
+    """Decisions of a stream of (keys, id, created_at, eligible, blocked) rows.
+
+    Keys are spread over ``buckets`` state groups by hash; choose it so that a
+    bucket's rows within the lateness horizon fit comfortably in a task.
+    """
+    key = F.concat_ws(KEY_SEP, *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+    ev = events.select(
+        F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("bucket"), key.alias("key"), "id",
+        F.unix_micros("created_at").alias("t"), "eligible", "blocked", "created_at",
+    ).withWatermark("created_at", lateness)
+    return ev.groupBy("bucket").applyInPandasWithState(
+        make_state_fn(window, strict),
         DECISION_SCHEMA,
         STATE_SCHEMA,
         "update",
@@ -117,6 +167,11 @@ def decide_stream(events: DataFrame, keys: list[str], window: int, strict: bool,
     )
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """State groups per stream: a multiple of the shuffle partitions."""
+    return 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def latest_decisions(spark: SparkSession, sink: str) -> DataFrame:
     """The last emitted decision of every row id."""
     rows = read_batches(spark, sink)
@@ -126,14 +181,14 @@ def latest_decisions(spark: SparkSession, sink: str) -> DataFrame:
 
 # ----------------------------------------------------------------- dedup
 def start_dedup_stream(stream: DataFrame, out: str, checkpoint: str, window_seconds: int = DEDUP_WINDOW_SECONDS,
-                       lateness: str = "72 hours", lateness_seconds: int = 72 * 3600, trigger: dict | None = None):
+                       lateness: str = "72 hours", buckets: int | None = None, trigger: dict | None = None):
     """The (phone, zip) 60-second rule kept as streaming state; decisions go to ``out/decisions``."""
     ev = stream.select(
         "id", "phone", F.coalesce("zip", F.lit("null")).alias("zip_key"), "created_at",
         F.lit(True).alias("eligible"), F.lit(False).alias("blocked"),
     )
     dec = decide_stream(ev, ["phone", "zip_key"], window_seconds * 1_000_000, True, lateness,
-                        lateness_seconds * 1_000_000)
+                        buckets or default_buckets(stream.sparkSession))
     w = dec.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, f"{out}/decisions", bid))
     return start(w, checkpoint, trigger)
 
@@ -185,11 +240,12 @@ def sms_events(pings: DataFrame, contacts: DataFrame, mappings: DataFrame, days:
 
 def start_sms_suppression_stream(spark: SparkSession, root: str, stream: DataFrame, out: str, checkpoint: str,
                                  days: int = SUPPRESSION_DAYS, lateness: str = "72 hours",
-                                 lateness_seconds: int = 72 * 3600, trigger: dict | None = None):
+                                 buckets: int | None = None, trigger: dict | None = None):
     """Per-phone send state seeded from the SMS contact history; decisions go to ``out/decisions``."""
     t = Tables(spark, root)
     ev = sms_events(stream, t.contact_history, t.category_mappings, days)
-    dec = decide_stream(ev, ["phone"], days * 86400 * 1_000_000, False, lateness, lateness_seconds * 1_000_000)
+    dec = decide_stream(ev, ["phone"], days * 86400 * 1_000_000, False, lateness,
+                        buckets or default_buckets(spark))
     w = dec.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, f"{out}/decisions", bid))
     return start(w, checkpoint, trigger)
 

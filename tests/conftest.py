@@ -13,10 +13,8 @@ def data_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[*]", shuffle_partitions=8, app="leadframe-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="leadframe-test-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadframe-test-"))
     yield s
 
 
