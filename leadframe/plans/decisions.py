@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leadframe.functions.columns import add_country_code, days_before, list_id_int
 from leadframe.operators.joins import enabled_categories, first_category, lookup
 from leadframe.operators.latest import latest_by
-from leadframe.settings import DEFAULT_SMS_LIST, SMS_BATCH_LIMIT, SUPPRESSION_DAYS
+from leadframe.settings import DEFAULT_AS_OF, DEFAULT_SMS_LIST, SMS_BATCH_LIMIT, SUPPRESSION_DAYS
 from leadframe.sources.tables import Tables
 
 
@@ -225,6 +225,7 @@ def run_sms_batch(spark: SparkSession, root: str, store: str, as_of: str | None
     """
     from leadframe.sources.sinks import path_exists, read_batches, write_batch
 
+    as_of = as_of or DEFAULT_AS_OF
     t = Tables(spark, root)
     contacts = t.contact_history
     recorded = f"{store}/contact_history"
@@ -232,7 +233,7 @@ def run_sms_batch(spark: SparkSession, root: str, store: str, as_of: str | None
         contacts = contacts.unionByName(
             read_batches(spark, recorded).drop("batch"), allowMissingColumns=True
         )
-    sel = sms_eligible(t.pings, t.category_mappings, contacts, as_of or None, limit=limit)
+    sel = sms_eligible(t.pings, t.category_mappings, contacts, as_of, limit=limit)
     sel = sel.persist()
     try:
         new_contacts, triggers = batch_records(sel, as_of)
