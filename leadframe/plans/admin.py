@@ -87,15 +87,17 @@ def patch_rows(target: DataFrame, patches: DataFrame, keys: list[str]) -> DataFr
 def apply_call_forwards(responses: DataFrame, pings: DataFrame, calls: DataFrame) -> DataFrame:
     """Mark the bid response of each forwarded call (found by ping id and publisher) as forwarded.
 
-    ``calls`` has ping_id, publisher_id, forwarded_at.  A call whose ping id and
-    publisher do not match a ping changes nothing.  Returns the response table.
+    ``calls`` has ping_id, publisher_id, forwarded_at.  The response marked is
+    the ping's latest one (greatest created_at, then id).  A call whose ping id
+    and publisher do not match a ping changes nothing.  Returns the response table.
     """
     p = pings.select(F.col("id").alias("_pid"), F.col("publisher_id").alias("_ppub"))
     matched = calls.join(p, (F.col("ping_id") == F.col("_pid")) & (F.col("publisher_id") == F.col("_ppub")), "inner")
-    per_ping = matched.groupBy("ping_id").agg(F.max("forwarded_at").alias("call_forwarded_at")).withColumn(
-        "call_forwarded", F.lit(True)
-    )
-    return merge(responses, per_ping, ["ping_id"], insert=False, null_safe=False)
+    per_ping = matched.groupBy(F.col("ping_id").alias("_cping")).agg(F.max("forwarded_at").alias("call_forwarded_at"))
+    target = latest_by(responses, ["ping_id"], ["created_at", "id"], [])
+    marks = target.join(per_ping, F.col("ping_id") == F.col("_cping")).select(
+        "id", F.lit(True).alias("call_forwarded"), "call_forwarded_at")
+    return merge(responses, marks, ["id"], insert=False, null_safe=False)
 
 
 def route_calls(calls: DataFrame, pings: DataFrame, responses: DataFrame) -> DataFrame:
