@@ -23,6 +23,16 @@ def json_fields(text: Column, fields: Sequence[str]) -> Column:
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
+def with_json(df, text_col: str, fields: Sequence[str], out: str = "_j"):
+    """``df`` plus the parsed struct ``out`` and its validity flag ``out + '_ok'``.
+
+    The body is parsed once into a column; later projections read that column,
+    so the parser does not run again for every derived field.
+    """
+    parsed = df.withColumn(out, json_fields(F.col(text_col), fields))
+    return parsed.withColumn(out + "_ok", is_json_object(F.col(text_col), F.col(out)))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` held one JSON object (``parsed`` from :func:`json_fields`)."""
     return (

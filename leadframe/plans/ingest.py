@@ -19,7 +19,7 @@ from leadframe.functions.columns import (
     normalize_zip,
     ratio,
 )
-from leadframe.functions.payloads import form_pairs, form_value, is_json_object, json_fields
+from leadframe.functions.payloads import form_pairs, form_value, is_json_object, with_json
 from leadframe.operators.gates import line_type_pass, with_publisher_gate, with_vertical
 from leadframe.sources.tables import Tables
 
@@ -40,10 +40,10 @@ def phone_check(phone: Column) -> Column:
 
 def parse_ping_requests(raw: DataFrame) -> DataFrame:
     """Raw ping requests to typed fields, before validation (one row per input row)."""
-    j = json_fields(F.col("body"), PING_FIELDS)
-    ok = is_json_object(F.col("body"), j)
+    raw = with_json(raw, "body", PING_FIELDS)
+    ok = F.col("_j_ok")
     rtb = F.col("route") == "rtb"
-    f = {name: F.when(ok, j[name]) for name in PING_FIELDS}
+    f = {name: F.when(ok, F.col("_j")[name]) for name in PING_FIELDS}
     return raw.select(
         "request_id",
         "route",
@@ -117,7 +117,8 @@ def parse_identity(raw: DataFrame, dedup: bool = True) -> DataFrame:
     schema = "spine_id string, domains struct<phone: struct<status: string, data: string>>, _corrupt_record string"
     j = F.from_json("identity_answer", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
     a = a.select("request_id", j.alias("_j"), "identity_answer")
-    ok = is_json_object(F.col("identity_answer"), F.col("_j"))
+    a = a.withColumn("_ok", is_json_object(F.col("identity_answer"), F.col("_j")))
+    ok = F.col("_ok")
     found = ok & F.coalesce(F.col("_j.domains.phone.status") == "found", F.lit(False))
     data = F.col("_j.domains.phone.data")
     record = F.when(F.trim(data).startswith("["), F.get_json_object(data, "$[0]")).otherwise(data)
@@ -163,11 +164,10 @@ def ingest_postbacks(raw: DataFrame, dedup: bool = True) -> DataFrame:
     if dedup:
         raw = raw.dropDuplicates(["postback_id"])
     is_json = F.coalesce(F.col("content_type").contains("application/json"), F.lit(False))
-    j = json_fields(F.col("body"), POSTBACK_FIELDS)
-    json_ok = is_json_object(F.col("body"), j)
     pairs = form_pairs(F.coalesce(F.col("body"), F.col("query_string")))
-    p = raw.select("postback_id", "received_at", is_json.alias("_is_json"), json_ok.alias("_json_ok"),
-                   j.alias("_j"), pairs.alias("_pairs"))
+    p = with_json(raw, "body", POSTBACK_FIELDS).select(
+        "postback_id", "received_at", is_json.alias("_is_json"), F.col("_j_ok").alias("_json_ok"), "_j",
+        pairs.alias("_pairs"))
 
     def field(name: str) -> Column:
         return F.when(F.col("_is_json"), F.when(F.col("_json_ok"), F.col("_j")[name])).otherwise(
@@ -215,10 +215,8 @@ def parse_bids(responses: DataFrame) -> DataFrame:
 
     Text that is not a JSON object carries no fields, so it parses as no bid.
     """
-    r = responses.filter(F.col("raw_response").isNotNull())
-    j = json_fields(F.col("raw_response"), BID_FIELDS)
-    ok = is_json_object(F.col("raw_response"), j)
-    r = r.select("id", "ping_id", ok.alias("_ok"), j.alias("_j"))
+    r = with_json(responses.filter(F.col("raw_response").isNotNull()), "raw_response", BID_FIELDS)
+    r = r.select("id", "ping_id", F.col("_j_ok").alias("_ok"), "_j")
 
     def f(name: str) -> Column:
         return F.when(F.col("_ok"), F.col("_j")[name])
@@ -247,8 +245,8 @@ def parse_bids_job(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------- stored pings
 def replay_routes(pings: DataFrame) -> DataFrame:
     """Per stored ping: the replay route (rtb when the campaign is a route id) and the body to resend."""
-    j = json_fields(F.col("raw_payload"), ["phone"])
-    original = is_json_object(F.col("raw_payload"), j)
+    pings = with_json(pings, "raw_payload", ["phone"])
+    original = F.col("_j_ok")
     rebuilt = F.to_json(
         F.struct("phone", "zip", "publisher_id", "subid", "campaign", "ip"), {"ignoreNullFields": "false"}
     )
