@@ -16,6 +16,7 @@ from leadframe.functions.columns import (
     ratio_or_zero,
     round_half_up,
 )
+from leadframe.operators.filters import between_times, where_optional
 from leadframe.operators.joins import with_responses
 from leadframe.sources.tables import Tables
 
@@ -144,12 +145,8 @@ def ping_log(
     the top-n result is deterministic.
     """
     p = pings.select("id", "phone", "publisher_id", "campaign", "created_at")
-    if publisher_id is not None:
-        p = p.filter(F.col("publisher_id") == publisher_id)
-    if campaign is not None:
-        p = p.filter(F.col("campaign") == campaign)
-    if since is not None:
-        p = p.filter(F.col("created_at") > F.to_timestamp(F.lit(since)))
+    p = where_optional(p, eq={"publisher_id": publisher_id, "campaign": campaign})
+    p = between_times(p, "created_at", since=since)
     j = filter_won(with_responses(p, responses), won)
     limit = max(1, min(int(limit), 500))
     top = j.orderBy(F.desc("created_at"), F.desc("id"), F.desc_nulls_last("response_id")).limit(limit)

@@ -311,3 +311,42 @@ def resolve_vertical(pings: DataFrame, mappings: DataFrame) -> DataFrame:
 def resolve_vertical_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return resolve_vertical(t.pings, t.category_mappings)
+
+
+# ------------------------------------------------------------- SMS requests
+SMS_RECORD_FIELDS = ["phone", "CID", "campaign", "mts_id", "ping_id", "vertical"]
+
+
+def ingest_sms_requests(raw: DataFrame, max_records: int = 200) -> DataFrame:
+    """SMS send requests: a body holding one record or ``{"records": [...]}``, first ``max_records`` only.
+
+    ``raw`` has request_id and body.  Each record becomes a row with its
+    position; phone = phone else CID (last ten digits); campaign is required;
+    mts_id and ping_id that are not UUIDs become NULL.  A body that is not a
+    JSON object gives one 'invalid_json' row.
+    """
+    from leadframe.functions.columns import is_uuid
+
+    record = "struct<" + ", ".join(f"{f}: string" for f in SMS_RECORD_FIELDS) + ">"
+    schema = f"records array<{record}>, " + ", ".join(f"{f} string" for f in SMS_RECORD_FIELDS) + \
+        ", _corrupt_record string"
+    parsed = raw.withColumn("_j", F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt_record"}))
+    parsed = parsed.withColumn("_ok", is_json_object(F.col("body"), F.col("_j")))
+    one = F.array(F.struct(*[F.col(f"_j.{f}").alias(f) for f in SMS_RECORD_FIELDS]))
+    arr = F.when(~F.col("_ok"), F.array(F.lit(None).cast(record))).when(
+        F.col("_j.records").isNotNull(), F.slice(F.col("_j.records"), 1, max_records)).otherwise(one)
+    r = parsed.select("request_id", F.posexplode(arr).alias("pos", "rec"))
+    phone_raw = F.coalesce(F.col("rec.phone"), F.col("rec.CID"))
+    missing_campaign = F.col("rec.campaign").isNull() | (F.col("rec.campaign") == "")
+    reason = F.when(F.col("rec").isNull(), "invalid_json").otherwise(
+        F.coalesce(phone_check(phone_raw), F.when(missing_campaign, F.lit("campaign_missing"))))
+    return r.select(
+        "request_id",
+        F.col("pos").alias("record_index"),
+        F.when(reason.isNull(), normalize_phone(phone_raw)).otherwise(phone_raw).alias("phone"),
+        F.col("rec.campaign").alias("campaign"),
+        F.col("rec.vertical").alias("vertical"),
+        F.when(is_uuid(F.col("rec.mts_id")), F.col("rec.mts_id")).alias("mts_id"),
+        F.when(is_uuid(F.col("rec.ping_id")), F.col("rec.ping_id")).alias("ping_id"),
+        reason.alias("reject_reason"),
+    )

@@ -112,3 +112,31 @@ def list_categories_job(spark: SparkSession, root: str) -> DataFrame:
     df = Tables(spark, root).category_mappings
     return df.select("campaign", "category_key", "vertical", "list_id", "enabled").orderBy("campaign",
                                                                                          "category_key")
+
+
+def lead_by_id(mid_term: DataFrame, lead_id: int) -> DataFrame:
+    """One stored lead row by id (empty when absent)."""
+    return mid_term.filter(F.col("id") == F.lit(lead_id))
+
+
+def stage_list(stages: DataFrame, macro: str | None = None) -> DataFrame:
+    """Stages ordered by (macro_key, step_order), optionally for one macro."""
+    if macro is not None:
+        stages = stages.filter(F.col("macro_key") == macro)
+    return stages.orderBy("macro_key", "step_order")
+
+
+def list_mappings(mappings: DataFrame) -> DataFrame:
+    """Route mappings ordered by campaign, then publisher name, then rtb_id."""
+    return mappings.select("rtb_id", "publisher_id", "publisher_name", "campaign", "enabled", "synced_at").orderBy(
+        F.asc_nulls_last("campaign"), F.asc_nulls_last("publisher_name"), "rtb_id")
+
+
+def list_mappings_job(spark: SparkSession, root: str) -> DataFrame:
+    return list_mappings(Tables(spark, root).publisher_rtb_mappings)
+
+
+def list_endpoints(endpoints: DataFrame) -> DataFrame:
+    """Forwarding endpoints, newest first when they carry created_at, else by name."""
+    order = [F.desc("created_at"), "name"] if "created_at" in endpoints.columns else ["name"]
+    return endpoints.orderBy(*order)

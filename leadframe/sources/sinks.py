@@ -111,3 +111,15 @@ def read_batches(spark: SparkSession, base: str, schema=None, fmt: str = "parque
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def to_json_rows(df: DataFrame) -> DataFrame:
+    """One JSON object text per row (NULL fields kept as JSON null), for API-style results."""
+    from pyspark.sql import functions as F
+
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("json"))
+
+
+def write_json_rows(df: DataFrame, path: str) -> None:
+    """Write a result as JSON lines (one object per row)."""
+    to_json_rows(df).write.mode("overwrite").text(path)

@@ -132,3 +132,36 @@ def test_ttl_dedup_edges(spark):
     df = spark.createDataFrame(rows, "id long, phone string, zk string, created_at timestamp")
     got = {r["id"]: r["is_dup"] for r in ttl_dedup(df, ["phone", "zk"], "created_at", "id", 60).collect()}
     assert got == {1: False, 2: True, 3: True, 4: False, 5: True, 6: True, 7: False, 8: False, 9: True}
+
+
+def test_where_optional_ignores_missing_values(spark):
+    from leadframe.operators.filters import where_optional
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, n int")
+    assert where_optional(df, eq={"k": None}).count() == 3
+    assert where_optional(df, eq={"k": "a"}, ge={"n": 2}).count() == 1
+
+
+def test_sms_request_ingest(spark):
+    from leadframe.plans.ingest import ingest_sms_requests
+
+    # Made-up SMS requests: a single record, a batch over the cap, and broken text.
+    uid = "123e4567-e89b-12d3-a456-426614174000"
+    batch = '{"records": [' + ",".join('{"CID":"+1312555%04d","campaign":"c"}' % i for i in range(205)) + "]}"
+    raw = spark.createDataFrame([
+        (1, '{"phone":"(312) 555-0100","campaign":"c","mts_id":"%s","ping_id":"nope"}' % uid),
+        (2, batch), (3, '{"phone":"3125550101"}'), (4, "{broken"),
+    ], "request_id long, body string")
+    rows = ingest_sms_requests(raw).collect()
+    one = [r for r in rows if r["request_id"] == 1][0]
+    assert (one["phone"], one["mts_id"], one["ping_id"], one["reject_reason"]) == ("3125550100", uid, None, None)
+    assert sum(r["request_id"] == 2 for r in rows) == 200
+    assert [r["reject_reason"] for r in rows if r["request_id"] == 3] == ["campaign_missing"]
+    assert [r["reject_reason"] for r in rows if r["request_id"] == 4] == ["invalid_json"]
+
+
+def test_json_rows_keep_nulls(spark):
+    from leadframe.sources.sinks import to_json_rows
+
+    df = spark.createDataFrame([(1, None)], "a int, b string")
+    assert to_json_rows(df).collect()[0]["json"] == '{"a":1,"b":null}'
