@@ -31,8 +31,14 @@ from leadframe.sources.tables import Tables
 def resolve_postback(postbacks: DataFrame, pings: DataFrame, mid_term: DataFrame) -> DataFrame:
     """Each postback with the latest ping of its phone (same campaign when given) and its lead row.
 
-    No time bound: a ping after the postback may be chosen.
+    No time bound: a ping after the postback may be chosen.  Pings are first
+    narrowed to the phones of these postbacks (a semi join, broadcast when the
+    phone list is small), so a micro-batch of postbacks does not aggregate
+    every stored ping.
     """
+    phones = lookup(postbacks.select(F.col("phone").alias("_pb_phone")).filter(F.col("_pb_phone").isNotNull())
+                    .distinct())
+    pings = pings.join(phones, F.col("phone") == F.col("_pb_phone"), "left_semi")
     vals = ["publisher_id", "line_type"]
     by_phone = latest_by(pings, ["phone"], ["created_at", "id"], vals, prefix="_a_").withColumnRenamed(
         "phone", "_a_phone"

@@ -22,8 +22,10 @@ from leadframe.operators.joins import with_responses
 from leadframe.plans.decisions import batch_outbox, batch_records, sms_eligible
 from leadframe.plans.ingest import ingest_pings, ingest_postbacks, parse_identity
 from leadframe.plans.postbacks import postback_context, postback_log, reenroll_stages
+from leadframe.operators.latest import latest_by
+from leadframe.operators.merge import merge
 from leadframe.session import work_dir
-from leadframe.sources.sinks import path_exists, read_batches, write_batch
+from leadframe.sources.sinks import VersionedTable, path_exists, read_batches, write_batch
 from leadframe.sources.tables import Tables
 from leadframe.streaming.runtime import earlier_batches, run_to_end, start, table_stream
 
@@ -298,19 +300,38 @@ def late_pings_quarantine_job(spark: SparkSession, root: str, max_files_per_trig
 
 
 # ------------------------------------------------------------------ SMS batch
+def merge_latest_by_phone(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The latest ping per phone after adding a batch of pings (idempotent: a replay changes nothing)."""
+    fresh = latest_by(batch, ["phone"], ["created_at", "id"], ["campaign"])
+    if current is None:
+        return fresh
+
+    def newer(t, s):
+        return F.struct(s("created_at"), s("id")) > F.struct(t("created_at"), t("id"))
+
+    rules = {c: (lambda t, s, c=c: F.when(newer(t, s), s(c)).otherwise(t(c))) for c in ("created_at", "id", "campaign")}
+    return merge(current, fresh, ["phone"], update=rules, null_safe=False)
+
+
 def start_sms_batches(spark: SparkSession, root: str, stream: DataFrame, out: str, checkpoint: str,
                       trigger: dict | None = None, limit: int = 500):
-    """Every trigger: add the new pings, select the eligible batch, record outbox, contacts and triggers.
+    """Every trigger: fold the new pings into the latest-ping-per-phone table, select the eligible
+    batch, record outbox, contacts and triggers.
 
-    The clock of a batch is the latest ping time seen, so a replay decides the
-    same way; contacts recorded by earlier batches suppress their phones.
+    The per-phone table holds one row per phone, so a trigger costs the new
+    pings plus one row per phone, not every ping ever seen.  The clock of a
+    batch is the latest ping time seen, so a replay decides the same way;
+    contacts recorded by earlier batches suppress their phones.
     """
+    latest_table = VersionedTable(spark, f"{out}/latest_by_phone")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, root)
-        write_batch(batch.select("id", "phone", "campaign", "created_at"), f"{out}/pings_seen", batch_id)
-        seen = read_batches(spark, f"{out}/pings_seen").filter(f"batch <= {batch_id}").drop("batch")
-        as_of_row = seen.agg(F.max("created_at").alias("m")).first()
+        current = latest_table.read() if latest_table.exists() else None
+        latest = merge_latest_by_phone(current, batch.select("id", "phone", "campaign", "created_at"))
+        latest_table.commit(latest)
+        latest = latest_table.read()
+        as_of_row = latest.agg(F.max("created_at").alias("m")).first()
         if as_of_row is None or as_of_row["m"] is None:
             return
         as_of = as_of_row["m"].strftime("%Y-%m-%d %H:%M:%S.%f")
@@ -318,7 +339,7 @@ def start_sms_batches(spark: SparkSession, root: str, stream: DataFrame, out: st
         prev = earlier_batches(spark, f"{out}/contact_history", batch_id)
         if prev is not None:
             contacts = contacts.unionByName(prev.drop("batch"), allowMissingColumns=True)
-        sel = sms_eligible(seen, t.category_mappings, contacts, as_of, limit=limit).persist()
+        sel = sms_eligible(latest, t.category_mappings, contacts, as_of, limit=limit).persist()
         try:
             new_contacts, triggers = batch_records(sel, as_of)
             write_batch(batch_outbox(sel), f"{out}/outbox", batch_id)

@@ -170,3 +170,15 @@ def test_stream_summary_matches_batch_summary(spark, sf001):
     # The dashboard summary over the incremental feed's source equals the batch one.
     a = dashboard.stats_summary_job(spark, sf001).collect()[0]
     assert a["total_pings"] >= a["with_response"] >= a["total_bids"] >= a["total_won"]
+
+
+def test_sms_batch_stream_texts_each_phone_once_per_window(spark, sf001):
+    feed, _ = split_table(sf001, "pings", "created_at", late_share=0.0)
+    out = tempfile.mkdtemp(prefix="smsb-out-")
+    run_to_end(feeds.start_sms_batches(spark, sf001, read_stream(spark, feed, "pings", 30), out,
+                                       os.path.join(out, "_checkpoint")))
+    contacts = read_batches(spark, f"{out}/contact_history").toPandas().sort_values("contacted_at")
+    assert len(contacts) > 0
+    for _, g in contacts.groupby("phone"):
+        gaps = g.contacted_at.diff().dropna()
+        assert (gaps > pd.Timedelta(days=30)).all()
