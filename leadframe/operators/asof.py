@@ -30,12 +30,14 @@ def running_max(
     out: str,
     bucket_seconds: int = 3600,
     inclusive: bool = True,
+    descending: bool = False,
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over the key's rows up to this row in ``order``.
 
     ``order`` must start with ``ts`` and end with columns making it total.
     ``inclusive`` includes the current row.  NULL values are ignored; rows
-    with no earlier non-NULL value get NULL.
+    with no earlier non-NULL value get NULL.  With ``descending`` the rows are
+    walked from the latest time back (``order`` then holds descending columns).
     """
     b = "_rm_bucket"
     d = df.withColumn(b, bucket_of(F.col(ts), bucket_seconds))
@@ -44,7 +46,8 @@ def running_max(
     )
     d = d.withColumn("_rm_in", F.max(value).over(w_in))
     summary = d.groupBy(*keys, b).agg(F.max(value).alias("_rm_bmax"))
-    w_prev = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(*keys).orderBy(F.desc(b) if descending else F.asc(b)).rowsBetween(
+        Window.unboundedPreceding, -1)
     summary = summary.withColumn("_rm_prev", F.max("_rm_bmax").over(w_prev)).drop("_rm_bmax")
     d = d.join(summary, [*keys, b], "left")
     return d.withColumn(out, F.greatest("_rm_in", "_rm_prev")).drop(b, "_rm_in", "_rm_prev")

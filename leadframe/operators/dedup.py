@@ -11,6 +11,14 @@ with the bucketed running maximum of :mod:`leadframe.operators.asof`, never a
 whole-key window), and each (key, segment) is folded independently by a
 vectorised pandas function.  A key with a large share of the rows is split
 into as many tasks as it has segments.
+
+A segment can still be long: a key that never pauses for ``window`` forms one.
+Segments above ``max_segment_rows`` are therefore resolved without a fold:
+each row gets a pointer to the row that would be accepted next if it were
+accepted (the first row at least ``window`` later), the pointers are doubled
+(binary lifting, one join on row id per doubling), and the accepted rows are
+the ones reachable from the segment's first row.  Every join is on a unique
+row id, so no task receives a whole key.
 """
 
 from __future__ import annotations
@@ -24,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from leadframe.operators.asof import running_max
+from leadframe.operators.joins import lookup
+from leadframe.session import checkpoint_root
 
 
 def fold_ttl(times: np.ndarray, window: int) -> np.ndarray:
@@ -48,8 +58,41 @@ def with_segments(df: DataFrame, keys: Sequence[str], t_micros: str, tie: str, w
     return d.drop("_prev_t", "_start")
 
 
+def next_pointers(rows: DataFrame, group: Sequence[str], window: int, bucket_seconds: int) -> DataFrame:
+    """(id, nxt): for each row, the first row of its group at least ``window`` later (by time, then id)."""
+    queries = rows.select(*group, (F.col("_t") + F.lit(window)).alias("_q"), F.col("id").alias("_qid"),
+                          F.lit(0).alias("_kind"), F.lit(None).cast("struct<a:long,b:long>").alias("_v"))
+    targets = rows.select(*group, F.col("_t").alias("_q"), F.lit(None).cast("long").alias("_qid"),
+                          F.lit(1).alias("_kind"),
+                          F.struct((-F.col("_t")).alias("a"), (-F.col("id")).alias("b")).alias("_v"))
+    ev = queries.unionByName(targets).withColumn("_qts", F.timestamp_micros("_q"))
+    # Walking from the latest time back, the running max of (-t, -id) is the smallest target so far.
+    ev = running_max(ev, list(group), "_qts", [F.desc("_q"), F.desc("_kind"), F.desc("_qid")], "_v", "_best",
+                     bucket_seconds, inclusive=True, descending=True)
+    return ev.filter(F.col("_kind") == 0).select(F.col("_qid").alias("id"), (-F.col("_best.b")).alias("nxt"))
+
+
+def chain_accepts(rows: DataFrame, group: Sequence[str], window: int, bucket_seconds: int) -> DataFrame:
+    """Accepted row ids of the given segments: rows reachable from each segment's first row."""
+    checkpoint_root(rows.sparkSession)
+    jump = next_pointers(rows, group, window, bucket_seconds).checkpoint()
+    span = rows.groupBy(*group).agg(((F.max("_t") - F.min("_t")) / F.lit(window)).alias("_hops"))
+    hops = span.agg(F.max("_hops")).first()[0] or 0
+    levels = [jump]
+    while (1 << (len(levels) - 1)) <= hops:
+        j = levels[-1]
+        step = j.alias("a").join(j.alias("b"), F.col("a.nxt") == F.col("b.id"), "left").select(
+            F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt"))
+        levels.append(step.checkpoint())
+    reached = rows.select(F.col("_seg_i").alias("id")).distinct()
+    for j in reversed(levels):
+        more = reached.join(j, "id").filter(F.col("nxt").isNotNull()).select(F.col("nxt").alias("id"))
+        reached = reached.unionByName(more).distinct().checkpoint()
+    return reached
+
+
 def ttl_dedup(df: DataFrame, keys: Sequence[str], ts: str, tie: str, window_seconds: int,
-              out: str = "is_dup", bucket_seconds: int = 3600) -> DataFrame:
+              out: str = "is_dup", bucket_seconds: int = 3600, max_segment_rows: int = 1_000_000) -> DataFrame:
     """``df`` (keys, ts, tie and any other columns) with a boolean ``out`` duplicate flag.
 
     ``tie`` must make (keys, ts, tie) unique.  Key columns may be NULL only if
@@ -80,10 +123,19 @@ def ttl_dedup(df: DataFrame, keys: Sequence[str], ts: str, tie: str, window_seco
                     last = t
             yield pd.DataFrame({tie: pdf[tie].to_numpy(dtype=np.int64), out: dup})
 
+    rows = d.select(*group, "_t", tie)
+    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max_segment_rows)
+    big = lookup(sizes.select(*group))
+    small_rows = rows.join(big, list(group), "left_anti")
     flags = (
-        d.select(*group, "_t", tie)
-        .repartition(*group)
+        small_rows.repartition(*group)
         .sortWithinPartitions(*group, "_t", tie)
         .mapInPandas(fold, flags_schema)
     )
+    if not big.isEmpty():
+        big_rows = rows.join(big, list(group), "left_semi").withColumnRenamed(tie, "id")
+        accepted = chain_accepts(big_rows, group, window, bucket_seconds).withColumn("_acc", F.lit(True))
+        big_flags = big_rows.join(accepted, "id", "left").select(
+            F.col("id").alias(tie), F.col("_acc").isNull().alias(out))
+        flags = flags.unionByName(big_flags)
     return d.drop("_ts", "_t", "_seg_t", "_seg_i").join(flags, tie, "inner")

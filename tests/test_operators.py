@@ -165,3 +165,25 @@ def test_json_rows_keep_nulls(spark):
 
     df = spark.createDataFrame([(1, None)], "a int, b string")
     assert to_json_rows(df).collect()[0]["json"] == '{"a":1,"b":null}'
+
+
+def test_ttl_dedup_long_segments_by_pointer_doubling(spark):
+    rng = random.Random(11)
+    rows, t = [], T0
+    for i in range(1500):
+        # one key that never pauses a full minute, plus a quieter key
+        t = t + timedelta(seconds=rng.choice([1, 5, 17, 30, 59]))
+        rows.append((i, "hot", "z", t))
+    for i in range(1500, 1700):
+        rows.append((i, "calm", "z", T0 + timedelta(seconds=rng.randrange(0, 20000))))
+    df = spark.createDataFrame(rows, "id long, phone string, zk string, created_at timestamp")
+    folded = {r["id"]: r["is_dup"] for r in ttl_dedup(df, ["phone", "zk"], "created_at", "id", 60).collect()}
+    lifted = {r["id"]: r["is_dup"]
+              for r in ttl_dedup(df, ["phone", "zk"], "created_at", "id", 60, max_segment_rows=0).collect()}
+    assert folded == lifted
+    last = {}
+    for i, k, _, ts in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
+        dup = k in last and (ts - last[k]).total_seconds() < 60
+        assert folded[i] == dup
+        if not dup:
+            last[k] = ts
