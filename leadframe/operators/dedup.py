@@ -102,6 +102,9 @@ def ttl_dedup(df: DataFrame, keys: Sequence[str], ts: str, tie: str, window_seco
     d = df.withColumn("_ts", F.col(ts)).withColumn("_t", F.unix_micros(F.col(ts)))
     d = with_segments(d, keys, "_t", tie, window, bucket_seconds)
     d = d.withColumn("_seg_t", F.col("_seg.t")).withColumn("_seg_i", F.col("_seg.i")).drop("_seg")
+    # The segmented rows feed the size check and both folds: computed once, lineage cut.
+    checkpoint_root(d.sparkSession)
+    d = d.checkpoint()
     flags_schema = StructType([StructField(tie, LongType()), StructField(out, BooleanType())])
     group = [*keys, "_seg_t", "_seg_i"]
 
@@ -125,14 +128,15 @@ def ttl_dedup(df: DataFrame, keys: Sequence[str], ts: str, tie: str, window_seco
 
     rows = d.select(*group, "_t", tie)
     sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max_segment_rows)
-    big = lookup(sizes.select(*group))
-    small_rows = rows.join(big, list(group), "left_anti")
+    big = sizes.select(*group).checkpoint()
+    n_big = big.count()
+    small_rows = rows.join(lookup(big), list(group), "left_anti") if n_big else rows
     flags = (
         small_rows.repartition(*group)
         .sortWithinPartitions(*group, "_t", tie)
         .mapInPandas(fold, flags_schema)
     )
-    if not big.isEmpty():
+    if n_big:
         big_rows = rows.join(big, list(group), "left_semi").withColumnRenamed(tie, "id")
         accepted = chain_accepts(big_rows, group, window, bucket_seconds).withColumn("_acc", F.lit(True))
         big_flags = big_rows.join(accepted, "id", "left").select(

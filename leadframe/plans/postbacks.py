@@ -28,17 +28,19 @@ from leadframe.settings import (
 from leadframe.sources.tables import Tables
 
 
-def resolve_postback(postbacks: DataFrame, pings: DataFrame, mid_term: DataFrame) -> DataFrame:
+def resolve_postback(postbacks: DataFrame, pings: DataFrame, mid_term: DataFrame, narrow: bool = False
+                     ) -> DataFrame:
     """Each postback with the latest ping of its phone (same campaign when given) and its lead row.
 
-    No time bound: a ping after the postback may be chosen.  Pings are first
-    narrowed to the phones of these postbacks (a semi join, broadcast when the
-    phone list is small), so a micro-batch of postbacks does not aggregate
-    every stored ping.
+    No time bound: a ping after the postback may be chosen.  With ``narrow``
+    (a micro-batch of postbacks) pings are first cut to the batch's phones by
+    a semi join, broadcast when the phone list is small, so a batch does not
+    aggregate every stored ping.
     """
-    phones = lookup(postbacks.select(F.col("phone").alias("_pb_phone")).filter(F.col("_pb_phone").isNotNull())
-                    .distinct())
-    pings = pings.join(phones, F.col("phone") == F.col("_pb_phone"), "left_semi")
+    if narrow:
+        phones = lookup(postbacks.select(F.col("phone").alias("_pb_phone"))
+                        .filter(F.col("_pb_phone").isNotNull()).distinct())
+        pings = pings.join(phones, F.col("phone") == F.col("_pb_phone"), "left_semi")
     vals = ["publisher_id", "line_type"]
     by_phone = latest_by(pings, ["phone"], ["created_at", "id"], vals, prefix="_a_").withColumnRenamed(
         "phone", "_a_phone"
@@ -149,10 +151,11 @@ def reenroll_stages(context: DataFrame, enabled: dict | None = None,
 
 
 def postback_context(raw_postbacks: DataFrame, pings: DataFrame, mid_term: DataFrame, dnc: DataFrame,
-                     mappings: DataFrame, list_contacts: DataFrame, as_of: str | None = None) -> DataFrame:
+                     mappings: DataFrame, list_contacts: DataFrame, as_of: str | None = None,
+                     narrow: bool = False) -> DataFrame:
     """Accepted postbacks with ping, lead, category, DNC and list evidence."""
     pb = accepted_postbacks(raw_postbacks)
-    ctx = resolve_postback(pb, pings, mid_term)
+    ctx = resolve_postback(pb, pings, mid_term, narrow)
     ctx = with_category(ctx, mappings)
     ctx = with_dnc(ctx, dnc, as_of)
     return with_list_status(ctx, list_contacts)

@@ -233,7 +233,7 @@ def start_postbacks(spark: SparkSession, root: str, stream: DataFrame, out: str,
             rejected = ingest_postbacks(fresh, dedup=False).filter(F.col("reject_reason").isNotNull())
             write_batch(rejected, f"{out}/quarantine", batch_id)
             ctx = postback_context(fresh, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts,
-                                   as_of)
+                                   as_of, narrow=True)
             write_batch(postback_log(reenroll_stages(ctx), with_trace=True), f"{out}/log", batch_id)
         finally:
             fresh.unpersist()
@@ -356,7 +356,7 @@ def sms_batch_stream_job(spark: SparkSession, root: str, max_files_per_trigger:
     q = start_sms_batches(spark, root, table_stream(spark, root, "pings", max_files_per_trigger), out,
                           f"{out}/_checkpoint")
     run_to_end(q)
-    return read_batches(spark, f"{out}/outbox")
+    return read_batches(spark, f"{out}/outbox").drop("batch")
 
 
 # ------------------------------------------------------------------- fan-out
