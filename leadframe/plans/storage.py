@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadframe.functions.columns import as_of_ts, days_before
+from leadframe.functions.columns import days_before
 from leadframe.operators.gates import with_vertical
 from leadframe.operators.latest import earliest_by
 from leadframe.plans.reports import expired_by_vertical, is_expired
@@ -181,5 +181,38 @@ def old_days(df: DataFrame, as_of: str | None = None, keep_days: int = PAYLOAD_R
 
 
 __all__ = [
-    "as_of_ts", "ping_master", "backfill_mid_term", "backfill_triggers", "prune_mid_term", "trim_payloads",
+    "ping_master", "backfill_mid_term", "backfill_triggers", "prune_mid_term", "trim_payloads",
 ]
+
+
+# --------------------------------------------------- partition-level rewrites
+def prune_store(store, as_of: str | None = None, days: int = MID_TERM_RETENTION_DAYS) -> DataFrame:
+    """Prune a vertical-partitioned lead store in place: only verticals with expired rows are rewritten.
+
+    ``store`` is a :class:`leadframe.sources.sinks.PartitionedTable` on
+    ``vertical``.  Returns the removed-row counts per vertical.  A second prune
+    at the same clock finds no expired rows and rewrites nothing.
+    """
+    current = store.read()
+    removed = expired_by_vertical(current, as_of).select("vertical", "expired")
+    affected = [r["vertical"] for r in affected_verticals(current, as_of, days).collect()]
+    if affected:
+        kept = current.filter(F.col("vertical").isin(affected) & ~is_expired(F.col("created_at"), as_of, days))
+        store.replace(kept.checkpoint(), affected)
+    return removed
+
+
+def trim_store(store, column: str, as_of: str | None = None, keep_days: int = PAYLOAD_RETENTION_DAYS) -> int:
+    """Clear ``column`` on old rows of a day-partitioned table, rewriting only days that still hold payloads.
+
+    ``store`` is a :class:`leadframe.sources.sinks.PartitionedTable` on a
+    ``day`` column.  Returns the number of day partitions rewritten (0 on a
+    second run).
+    """
+    current = store.read()
+    old = F.col("created_at") < days_before(as_of, keep_days)
+    days_ = [str(r["day"]) for r in current.filter(old & F.col(column).isNotNull()).select("day").distinct().collect()]
+    if days_:
+        part = current.filter(F.col("day").cast("string").isin(days_))
+        store.replace(trim_column(part, column, as_of, keep_days).checkpoint(), days_)
+    return len(days_)

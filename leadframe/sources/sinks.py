@@ -123,3 +123,76 @@ def to_json_rows(df: DataFrame) -> DataFrame:
 def write_json_rows(df: DataFrame, path: str) -> None:
     """Write a result as JSON lines (one object per row)."""
     to_json_rows(df).write.mode("overwrite").text(path)
+
+
+MANIFEST = "_PARTITIONS"
+
+
+class PartitionedTable:
+    """A table whose partitions can be replaced one by one, atomically.
+
+    A manifest maps each partition value to the folder holding its files; a
+    rewrite writes only the changed partitions to a new folder and then swaps
+    the manifest (temporary file + rename).  Readers resolve the manifest, so
+    they see the old or the new table, and untouched partitions are never
+    rewritten.  Data files keep the partition column inside, so the listed
+    folders are read in one scan.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, partition_col: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.col = partition_col
+
+    def manifest(self) -> dict[str, str]:
+        import json
+
+        fs, p = _fs(self.spark, f"{self.base}/{MANIFEST}")
+        if not fs.exists(p):
+            return {}
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads("\n".join(lines)) if lines else {}
+
+    def read(self) -> DataFrame:
+        parts = self.manifest()
+        if not parts:
+            raise FileNotFoundError(f"no partitions under {self.base}")
+        return self.spark.read.parquet(*[f"{self.base}/{rel}" for rel in parts.values()])
+
+    def _write(self, df: DataFrame) -> dict[str, str]:
+        from pyspark.sql import functions as F
+
+        name = f"v-{int(time.time() * 1000):d}-{uuid.uuid4().hex[:8]}"
+        key = F.coalesce(F.col(self.col).cast("string"), F.lit("__null__"))
+        df.withColumn("_part", key).write.mode("errorifexists").partitionBy("_part").parquet(f"{self.base}/{name}")
+        written = [r["_part"] for r in df.select(key.alias("_part")).distinct().collect()]
+        return {v: f"{name}/_part={v}" for v in written}
+
+    def create(self, df: DataFrame) -> None:
+        """Write every partition of ``df`` as the table."""
+        self._publish(self._write(df))
+
+    def replace(self, rows: DataFrame, values: Sequence[str]) -> None:
+        """Replace the partitions ``values`` by ``rows`` (partitions left without rows are dropped)."""
+        if not values:
+            return
+        parts = self.manifest()
+        for v in values:
+            parts.pop(v, None)
+        parts.update(self._write(rows))
+        self._publish(parts)
+
+    def _publish(self, parts: dict[str, str]) -> None:
+        import json
+
+        _write_text_atomic(self.spark, f"{self.base}/{MANIFEST}", json.dumps(parts, sort_keys=True))

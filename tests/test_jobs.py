@@ -166,3 +166,39 @@ def test_merge_daily_stats_equals_full_recompute_plus_target_only(spark, sf001):
     assert once.exceptAll(twice).count() == 0
     target_only = target.join(source, [target[k].eqNullSafe(source[k]) for k in keys], "left_anti")
     assert once.count() == source.count() + target_only.count()
+
+
+def test_prune_rewrites_only_affected_partitions(spark, sf001):
+    from leadframe.sources.sinks import PartitionedTable
+
+    base = tempfile.mkdtemp(prefix="store-")
+    t = Tables(spark, sf001)
+    store = PartitionedTable(spark, base, "vertical")
+    # Put the expired rows of 'home' aside so that partition has none and must stay untouched.
+    mid = t.mid_term.filter(~((F.col("vertical") == "home")
+                             & (F.col("created_at") < F.to_timestamp(F.lit("2023-12-05 00:00:00")))))
+    store.create(mid)
+    before = store.manifest()
+    removed = {r["vertical"]: r["expired"] for r in storage.prune_store(store).collect()}
+    after = store.manifest()
+    assert removed["home"] == 0
+    assert after["home"] == before["home"]
+    assert all(after[v] != before[v] for v in ("auto", "health", "medicare") if removed[v] > 0)
+    kept, _ = storage.prune_mid_term(mid)
+    assert store.read().exceptAll(kept).count() == 0 and kept.exceptAll(store.read()).count() == 0
+    storage.prune_store(store)
+    assert store.manifest() == after
+
+
+def test_trim_rewrites_only_days_with_payloads(spark, sf001):
+    from leadframe.sources.sinks import PartitionedTable
+
+    base = tempfile.mkdtemp(prefix="trim-")
+    pings = Tables(spark, sf001).pings.withColumn("day", F.to_date("created_at"))
+    store = PartitionedTable(spark, base, "day")
+    store.create(pings)
+    first = storage.trim_store(store, "raw_payload")
+    assert first > 0
+    expected = storage.trim_column(pings, "raw_payload")
+    assert store.read().exceptAll(expected.select(*store.read().columns)).count() == 0
+    assert storage.trim_store(store, "raw_payload") == 0
