@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs compute.
+"""DuckDB statements of what several jobs compute.
 
 Each ``<query>.sql`` file reads the lead tables as views named after them and
 returns the same rows as the job of that name; the test suite runs both and
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every ``.sql`` file in this package."""
     out = {}
     for entry in resources.files(__name__).iterdir():

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+"""Every job that has a DuckDB statement returns the same rows as DuckDB on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from leadframe.plans import dashboard, decisions, ingest, pages, reports, rollups, storage
-from leadframe.plans.sql import reference_sql
+from leadframe.plans.sql import duckdb_statements
 from leadframe.sources.tables import LEAD_TABLES, table_path
 from tests.frames import assert_same_rows
 
@@ -32,9 +32,9 @@ def duck(sf001):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
-    expected = duck.execute(reference_sql()[name]).df()
+@pytest.mark.parametrize("name", sorted(duckdb_statements()))
+def test_job_matches_duckdb_statement(spark, sf001, duck, name):
+    expected = duck.execute(duckdb_statements()[name]).df()
     actual = job_for(name)(spark, sf001).toPandas()
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected, ordered=name in ORDERED)
