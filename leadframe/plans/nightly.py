@@ -31,13 +31,13 @@ from leadframe.sources.tables import Tables
 class Rollup:
     name: str
     keys: tuple[str, ...]
-    build: Callable[[Tables, str | None], DataFrame]
+    build: Callable[[Tables, str | None, DataFrame], DataFrame]
     null_safe: bool = False
     insert_only: bool = False
 
 
-def _lead_scores(t: Tables, as_of: str | None) -> DataFrame:
-    scored = rollups.lead_scores(t.pings, t.bid_responses, t.category_mappings, as_of)
+def _lead_scores(t: Tables, as_of: str | None, joined: DataFrame) -> DataFrame:
+    scored = rollups.lead_scores(t.pings, t.bid_responses, t.category_mappings, as_of, joined)
     now = as_of_ts(as_of)
     return scored.withColumn("scored_at", now).withColumn(
         "expires_at", now + F.make_dt_interval(F.lit(LEAD_SCORE_TTL_DAYS))
@@ -46,13 +46,14 @@ def _lead_scores(t: Tables, as_of: str | None) -> DataFrame:
 
 ROLLUPS = (
     Rollup("daily_stats", tuple(DAILY_KEY),
-           lambda t, a: rollups.daily_stats(t.pings, t.bid_responses, t.category_mappings, t.contact_history),
+           lambda t, a, j: rollups.daily_stats(t.pings, t.bid_responses, t.category_mappings, t.contact_history, j),
            null_safe=True),
     Rollup("publisher_quality", ("publisher_id", "vertical"),
-           lambda t, a: rollups.publisher_quality(t.pings, t.bid_responses, t.category_mappings)),
+           lambda t, a, j: rollups.publisher_quality(t.pings, t.bid_responses, t.category_mappings, j)),
     Rollup("phone_profile", ("phone",),
-           lambda t, a: rollups.phone_profile(t.pings, t.bid_responses, t.contact_history, t.sequence_triggers, a)),
-    Rollup("geo_intelligence", ("zip",), lambda t, a: rollups.geo_intelligence(t.pings, t.bid_responses)),
+           lambda t, a, j: rollups.phone_profile(t.pings, t.bid_responses, t.contact_history, t.sequence_triggers,
+                                                 a, j)),
+    Rollup("geo_intelligence", ("zip",), lambda t, a, j: rollups.geo_intelligence(t.pings, t.bid_responses, j)),
     Rollup("outcome_delta", ("source", "source_key"), None, insert_only=True),
     Rollup("lead_scores", ("phone", "vertical"), _lead_scores),
 )
@@ -73,34 +74,47 @@ def _upsert(table: VersionedTable, rollup: Rollup, fresh: DataFrame) -> None:
 
 def run_nightly(spark: SparkSession, root: str, store: str, as_of: str | None = None,
                 jobs: tuple[Rollup, ...] = ROLLUPS) -> DataFrame:
-    """Run every rollup into ``store/<name>``; returns (job, ok, rows_written) per job."""
+    """Run every rollup into ``store/<name>``; returns (job, ok, rows_written) per job.
+
+    The ping/response join all rollups start from is computed once and kept
+    (memory and disk) for the run; a lost executor's share is recomputed from
+    lineage.
+    """
     t = Tables(spark, root)
-    results = []
-    for job in jobs:
-        table = VersionedTable(spark, f"{store}/{job.name}")
-        fresh = None
-        try:
-            if job.insert_only:
-                existing = table.read() if table.exists() else None
-                fresh = outcome_delta(t.sequence_triggers, ingest_postbacks(t.postbacks), existing)
-            else:
-                fresh = job.build(t, as_of)
-            fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-            n = fresh.count()
-            if job.insert_only:
-                combined = fresh if not table.exists() else table.read().unionByName(fresh)
-                if n or not table.exists():
-                    table.commit(combined)
-            else:
-                _upsert(table, job, fresh)
-            results.append((job.name, True, n))
-        except Exception:
-            results.append((job.name, False, 0))
-        finally:
-            if fresh is not None:
-                fresh.unpersist()
+    joined = rollups.joined_base(t.pings, t.bid_responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = [_run_one(spark, t, job, store, as_of, joined) for job in jobs]
+    finally:
+        joined.unpersist()
     return spark.createDataFrame(results, "job string, ok boolean, rows_written bigint")
 
 
+def _run_one(spark: SparkSession, t: Tables, job: Rollup, store: str, as_of: str | None,
+             joined: DataFrame) -> tuple[str, bool, int]:
+    """Run one rollup into its table; a failure is reported, not raised."""
+    table = VersionedTable(spark, f"{store}/{job.name}")
+    fresh = None
+    try:
+        if job.insert_only:
+            existing = table.read() if table.exists() else None
+            fresh = outcome_delta(t.sequence_triggers, ingest_postbacks(t.postbacks), existing)
+        else:
+            fresh = job.build(t, as_of, joined)
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        n = fresh.count()
+        if job.insert_only:
+            combined = fresh if not table.exists() else table.read().unionByName(fresh)
+            if n or not table.exists():
+                table.commit(combined)
+        else:
+            _upsert(table, job, fresh)
+        return job.name, True, n
+    except Exception:
+        return job.name, False, 0
+    finally:
+        if fresh is not None:
+            fresh.unpersist()
+
+
 def nightly_rollups_job(spark: SparkSession, root: str) -> DataFrame:
     return run_nightly(spark, root, work_dir(spark, "nightly"))

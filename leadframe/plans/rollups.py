@@ -35,10 +35,24 @@ def _pings(pings: DataFrame) -> DataFrame:
     return pings.select(*PING_COLS)
 
 
+def joined_base(pings: DataFrame, responses: DataFrame) -> DataFrame:
+    """Pings (rollup columns) with each of their responses: the input every rollup starts from.
+
+    A run of several rollups computes it once and passes it as ``joined=`` so
+    the big ping/response join and its shuffle happen once per run.
+    """
+    return with_responses(_pings(pings), responses)
+
+
+def _base(pings: DataFrame, responses: DataFrame, joined: DataFrame | None) -> DataFrame:
+    return joined if joined is not None else joined_base(pings, responses)
+
+
 # ---------------------------------------------------------------- daily stats
-def daily_stats(pings: DataFrame, responses: DataFrame, mappings: DataFrame, contacts: DataFrame) -> DataFrame:
+def daily_stats(pings: DataFrame, responses: DataFrame, mappings: DataFrame, contacts: DataFrame,
+                joined: DataFrame | None = None) -> DataFrame:
     """Per (UTC day, vertical, campaign, publisher) counts, bids, wins, SMS sends and revenue."""
-    j = with_responses(_pings(pings), responses)
+    j = _base(pings, responses, joined)
     ct = sms_contacts_by_ping(contacts)
     j = j.join(ct, j["id"] == ct["_ct_ping_id"], "left").drop("_ct_ping_id")
     j = with_categories(j, mappings)
@@ -81,10 +95,11 @@ def quality_tier(score):
     )
 
 
-def publisher_quality(pings: DataFrame, responses: DataFrame, mappings: DataFrame) -> DataFrame:
+def publisher_quality(pings: DataFrame, responses: DataFrame, mappings: DataFrame,
+                      joined: DataFrame | None = None) -> DataFrame:
     """Per (publisher, vertical) bid, win and duplicate rates with a score and tier."""
-    p = _pings(pings).filter(F.col("publisher_id").isNotNull())
-    j = with_categories(with_responses(p, responses), mappings)
+    j = _base(pings, responses, joined).filter(F.col("publisher_id").isNotNull())
+    j = with_categories(j, mappings)
     agg = j.groupBy("publisher_id", F.coalesce("cat_vertical", F.lit("unknown")).alias("vertical")).agg(
         F.count(F.lit(1)).alias("total_pings"),
         count_if(F.col("bid_amount").isNotNull()).alias("total_bids"),
@@ -142,9 +157,10 @@ def phone_profile(
     contacts: DataFrame,
     triggers: DataFrame,
     as_of: str | None = None,
+    joined: DataFrame | None = None,
 ) -> DataFrame:
     """One row per phone: activity, bids, latest zip/publisher/campaign, contacts, SMS state, last action."""
-    j = with_responses(_pings(pings), responses)
+    j = _base(pings, responses, joined)
     order = ["created_at", "id"]
     has_bid = F.col("bid_amount").isNotNull()
     prof = j.groupBy("phone").agg(
@@ -190,10 +206,9 @@ def phone_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------- geo intelligence
-def geo_intelligence(pings: DataFrame, responses: DataFrame) -> DataFrame:
+def geo_intelligence(pings: DataFrame, responses: DataFrame, joined: DataFrame | None = None) -> DataFrame:
     """Per zip ping, bid and win counts with average bid and bid rate."""
-    p = _pings(pings).filter(F.col("zip").isNotNull() & (F.length(F.trim("zip")) > 0))
-    j = with_responses(p, responses)
+    j = _base(pings, responses, joined).filter(F.col("zip").isNotNull() & (F.length(F.trim("zip")) > 0))
     agg = j.groupBy("zip").agg(
         F.count(F.lit(1)).alias("total_pings"),
         count_if(F.col("bid_amount").isNotNull()).alias("total_bids"),
@@ -209,9 +224,10 @@ def geo_intelligence_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- lead scores
-def lead_score_inputs(pings: DataFrame, responses: DataFrame, mappings: DataFrame) -> DataFrame:
+def lead_score_inputs(pings: DataFrame, responses: DataFrame, mappings: DataFrame,
+                      joined: DataFrame | None = None) -> DataFrame:
     """Per (phone, vertical): joined rows, wins, last ping and average bid."""
-    j = with_categories(with_responses(_pings(pings), responses), mappings)
+    j = with_categories(_base(pings, responses, joined), mappings)
     return j.groupBy("phone", F.coalesce("cat_vertical", F.lit("unknown")).alias("vertical")).agg(
         F.count(F.lit(1)).alias("total_pings"),
         count_if(F.col("won")).alias("total_wins"),
@@ -224,9 +240,10 @@ def score_tier(score):
     return F.when(score >= 70, "hot").when(score >= 40, "warm").when(score >= 20, "cold").otherwise("dormant")
 
 
-def lead_scores(pings: DataFrame, responses: DataFrame, mappings: DataFrame, as_of: str | None = None) -> DataFrame:
+def lead_scores(pings: DataFrame, responses: DataFrame, mappings: DataFrame, as_of: str | None = None,
+                joined: DataFrame | None = None) -> DataFrame:
     """Lead score (win rate plus recency bonus) and tier per phone and vertical."""
-    base = lead_score_inputs(pings, responses, mappings)
+    base = lead_score_inputs(pings, responses, mappings, joined)
     days = seconds_between(as_of_ts(as_of), F.col("last_ping_at")) / F.lit(86400.0)
     bonus = F.when(days <= 7, 20).when(days <= 30, 10).otherwise(0)
     win_rate = F.col("total_wins").cast("double") / F.col("total_pings")
