@@ -284,3 +284,56 @@ def sms_targets(requests: DataFrame, pings: DataFrame, mappings: DataFrame,
         "vertical",
         F.when(F.col("category_key").isNotNull(), list_id_int(F.col("list_id"), default_list)).alias("list_id"),
     )
+
+
+# --------------------------------------------------------------- recording
+def decision_triggers(rtb: DataFrame, sms: DataFrame, leads: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Audit trigger rows: one rtb and one sms trigger per stored lead (ids derived from the lead id)."""
+    now = F.to_timestamp(F.lit(as_of or DEFAULT_AS_OF))
+    base = leads.select("id", "ping_id", "phone", "vertical", "campaign")
+    r = rtb.select(F.col("id").alias("_rid"), "rtb_action", "enrichment_needed")
+    s = sms.select(F.col("id").alias("_sid"), "sms_action", "contacted_recently", "category_key")
+    j = base.join(r, F.col("id") == F.col("_rid")).join(s, F.col("id") == F.col("_sid"))
+    common = [F.col("id").alias("mts_id"), "ping_id", "phone", "vertical", "campaign"]
+    rtb_rows = j.select(
+        F.xxhash64(F.lit("rtb-trigger"), "id").alias("id"), *common, F.lit("rtb").alias("flow"),
+        F.col("rtb_action").alias("action"), F.col("enrichment_needed").alias("was_enrichment_required"),
+        F.lit(None).cast("boolean").alias("was_contacted_30d"), F.lit(None).cast("boolean").alias("was_in_category"),
+        F.lit(None).cast("string").alias("category_matched"), now.alias("triggered_at"))
+    sms_rows = j.select(
+        F.xxhash64(F.lit("sms-trigger"), "id").alias("id"), *common, F.lit("sms").alias("flow"),
+        F.col("sms_action").alias("action"), F.lit(None).cast("boolean").alias("was_enrichment_required"),
+        F.col("contacted_recently").alias("was_contacted_30d"),
+        (F.col("sms_action") != "no_category").alias("was_in_category"),
+        F.col("category_key").alias("category_matched"), now.alias("triggered_at"))
+    return rtb_rows.unionByName(sms_rows)
+
+
+def run_decisions(spark: SparkSession, root: str, store: str, as_of: str | None = None, run_id: str = "0") -> dict:
+    """Decide every stored lead and record it: new lead-store version with seq_state, one rtb and one
+    sms trigger per lead, an SMS contact and an outbox row per triggered lead.
+
+    Outputs go to ``store/<table>/batch=<run_id>`` (and a new version of
+    ``store/mid_term``), so rerunning a run id replaces its own rows.
+    """
+    from leadframe.sources.sinks import VersionedTable, write_batch
+
+    t = Tables(spark, root)
+    rtb = decide_rtb(t.mid_term, t.pings).persist()
+    sms = decide_sms(t.mid_term, t.contact_history, t.category_mappings, as_of).persist()
+    try:
+        VersionedTable(spark, f"{store}/mid_term").commit(apply_seq_state(t.mid_term, t.pings), ["vertical"])
+        write_batch(decision_triggers(rtb, sms, t.mid_term, as_of), f"{store}/sequence_triggers", run_id)
+        sent = sms.filter(F.col("sms_action") == "campaignkit_trigger").join(
+            t.mid_term.select(F.col("id").alias("_mid"), "ping_id", "campaign", "vertical"),
+            F.col("id") == F.col("_mid"))
+        now = F.to_timestamp(F.lit(as_of or DEFAULT_AS_OF))
+        contacts = sent.select(
+            F.xxhash64(F.lit("sms-contact"), "id").alias("id"), "phone", F.lit("sms").alias("contact_type"),
+            F.lit("sms").alias("channel"), "ping_id", "campaign", "vertical", now.alias("contacted_at"))
+        write_batch(contacts, f"{store}/contact_history", run_id)
+        write_batch(build_outbox(sms), f"{store}/outbox", run_id)
+        return {"leads": rtb.count(), "sms_sent": sent.count()}
+    finally:
+        rtb.unpersist()
+        sms.unpersist()

@@ -287,3 +287,61 @@ def outcome_delta(triggers: DataFrame, postbacks: DataFrame, outcomes: DataFrame
 def outcome_delta_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return outcome_delta(t.sequence_triggers, ingest_postbacks(t.postbacks), None)
+
+
+# ----------------------------------------------------------------- recording
+def enrollment_messages(staged: DataFrame) -> DataFrame:
+    """One queued outbound message row per enrolled (phone, list), ids derived from the postback."""
+    e = staged.filter(F.col("final_action") == "enrolled")
+    return e.select(
+        F.xxhash64(F.lit("enroll-message"), "postback_id").alias("id"),
+        F.lit(None).cast("string").alias("contact_ref"),
+        F.col("postback_id").cast("string").alias("message_ref"),
+        "phone",
+        F.col("enroll_list_id").cast("string").alias("list_id"),
+        "campaign",
+        F.coalesce("cat_vertical", "vertical").alias("vertical"),
+        F.lit("sms").alias("channel"),
+        F.lit("outbound").alias("direction"),
+        F.lit("queued").alias("status"),
+        F.col("received_at").alias("created_at"),
+    )
+
+
+def run_postbacks(spark: SparkSession, root: str, store: str, as_of: str | None = None,
+                  run_id: str = "0") -> dict:
+    """The whole postback job, recorded: quarantine, postback log with stage traces, enrolled
+    contacts upserted (new list-contact version), one message per enrollment, new outcome events.
+
+    Postbacks logged or quarantined by another run are skipped, rerunning a
+    run id replaces its own rows, and the outcome append skips events already
+    loaded, so a rerun changes nothing.
+    """
+    from leadframe.sources.sinks import VersionedTable, path_exists, read_batches, write_batch
+
+    t = Tables(spark, root)
+    raw = t.postbacks
+    for seen in (f"{store}/postback_log", f"{store}/quarantine"):
+        if path_exists(spark, seen):
+            done = read_batches(spark, seen).filter(F.col("batch") != run_id).select("postback_id").distinct()
+            raw = raw.join(done, "postback_id", "left_anti")
+    parsed = ingest_postbacks(raw).persist()
+    try:
+        write_batch(parsed.filter(F.col("reject_reason").isNotNull()), f"{store}/quarantine", run_id)
+        ctx = postback_context(raw, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts, as_of)
+        staged = reenroll_stages(ctx).persist()
+        write_batch(postback_log(staged, with_trace=True), f"{store}/postback_log", run_id)
+        contacts = VersionedTable(spark, f"{store}/list_contacts")
+        current = contacts.read() if contacts.exists() else t.list_contacts
+        contacts.commit(enroll_contacts(staged, current))
+        write_batch(enrollment_messages(staged), f"{store}/messages", run_id)
+        loaded = None
+        if path_exists(spark, f"{store}/outcome_events"):
+            loaded = read_batches(spark, f"{store}/outcome_events").filter(F.col("batch") != run_id)
+        delta = outcome_delta(t.sequence_triggers, parsed, loaded)
+        write_batch(delta, f"{store}/outcome_events", run_id)
+        tally = staged.groupBy("final_action").count().collect()
+        staged.unpersist()
+        return {r["final_action"]: r["count"] for r in tally}
+    finally:
+        parsed.unpersist()

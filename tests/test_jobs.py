@@ -202,3 +202,30 @@ def test_trim_rewrites_only_days_with_payloads(spark, sf001):
     expected = storage.trim_column(pings, "raw_payload")
     assert store.read().exceptAll(expected.select(*store.read().columns)).count() == 0
     assert storage.trim_store(store, "raw_payload") == 0
+
+
+def test_run_decisions_records_and_reruns_in_place(spark, sf001):
+    store = tempfile.mkdtemp(prefix="decisions-")
+    first = decisions.run_decisions(spark, sf001, store, run_id="7")
+    trig = read_batches(spark, f"{store}/sequence_triggers")
+    assert trig.count() == 2 * first["leads"]
+    assert read_batches(spark, f"{store}/contact_history").count() == first["sms_sent"]
+    decisions.run_decisions(spark, sf001, store, run_id="7")
+    assert read_batches(spark, f"{store}/sequence_triggers").count() == 2 * first["leads"]
+    assert read_batches(spark, f"{store}/outbox").count() == first["sms_sent"]
+
+
+def test_run_postbacks_is_idempotent(spark, sf001):
+    store = tempfile.mkdtemp(prefix="postbacks-")
+    first = postbacks.run_postbacks(spark, sf001, store, run_id="1")
+    counts = {n: read_batches(spark, f"{store}/{n}").count() for n in ("postback_log", "messages", "outcome_events")}
+    assert counts["messages"] == first.get("enrolled", 0)
+    contacts_v1 = VersionedTable(spark, f"{store}/list_contacts").read().persist()
+    postbacks.run_postbacks(spark, sf001, store, run_id="1")
+    again = {n: read_batches(spark, f"{store}/{n}").count() for n in ("postback_log", "messages", "outcome_events")}
+    assert again == counts
+    postbacks.run_postbacks(spark, sf001, store, run_id="2")
+    for n, c in counts.items():
+        assert read_batches(spark, f"{store}/{n}").count() == c
+    contacts_v3 = VersionedTable(spark, f"{store}/list_contacts").read()
+    assert contacts_v1.exceptAll(contacts_v3).count() == 0
