@@ -1,7 +1,10 @@
-"""Every job that has a DuckDB statement returns the same rows as DuckDB on the sf0.01 tables."""
+"""Every job that has a DuckDB statement returns the same rows as DuckDB, on the sf0.01 tables and on a
+copy with NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -23,18 +26,24 @@ def job_for(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duck_over(root):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in LEAD_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(sf001, t)}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(root, t)}')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return root, duck_over(root)
+
+
 @pytest.mark.parametrize("name", sorted(duckdb_statements()))
-def test_job_matches_duckdb_statement(spark, sf001, duck, name):
+def test_job_matches_duckdb_statement(spark, tables, name):
+    root, duck = tables
     expected = duck.execute(duckdb_statements()[name]).df()
-    actual = job_for(name)(spark, sf001).toPandas()
+    actual = job_for(name)(spark, root).toPandas()
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected, ordered=name in ORDERED)

@@ -1,12 +1,14 @@
 """Ingest of raw pings, postbacks, bidder and identity answers.
 
 Each job is checked against a plain-Python reading of the same rules over the
-sf0.01 tables, and against small hand-made rows for the edge cases.
+sf0.01 tables and the copy with NULLs and repeated rows, and against small
+hand-made rows for the edge cases.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from urllib.parse import parse_qsl
@@ -87,9 +89,14 @@ def expected_ingest_pings(root):
     return pd.DataFrame(out, columns=ingest.INGESTED_PING_COLUMNS)
 
 
-def test_ingest_pings_matches_plain_reading(spark, sf001):
-    actual = ingest.ingest_pings_job(spark, sf001).toPandas()
-    expected = expected_ingest_pings(sf001)
+@pytest.fixture(params=["sf0.01", "odd"])
+def root(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def test_ingest_pings_matches_plain_reading(spark, root):
+    actual = ingest.ingest_pings_job(spark, root).toPandas()
+    expected = expected_ingest_pings(root)
     assert_same_rows(actual, expected)
 
 
@@ -139,13 +146,13 @@ def expected_ingest_postbacks(root):
     return pd.DataFrame(out, columns=ingest.POSTBACK_COLUMNS)
 
 
-def test_ingest_postbacks_matches_plain_reading(spark, sf001):
-    actual = ingest.ingest_postbacks_job(spark, sf001).toPandas()
-    assert_same_rows(actual, expected_ingest_postbacks(sf001), tol=1e-9)
+def test_ingest_postbacks_matches_plain_reading(spark, root):
+    actual = ingest.ingest_postbacks_job(spark, root).toPandas()
+    assert_same_rows(actual, expected_ingest_postbacks(root), tol=1e-9)
 
 
-def test_parse_bids_matches_plain_reading(spark, sf001):
-    raw = pd.read_parquet(table_path(sf001, "bid_responses"))
+def test_parse_bids_matches_plain_reading(spark, root):
+    raw = pd.read_parquet(table_path(root, "bid_responses"))
     raw = raw[raw.raw_response.notna()]
     rows = []
     for r in raw.itertuples():
@@ -167,11 +174,11 @@ def test_parse_bids_matches_plain_reading(spark, sf001):
                      "bid" if pos("bidAmount") or pos("bid_amount") or pos("price") else "no_bid"))
     expected = pd.DataFrame(rows, columns=["id", "ping_id", "parsed_amount", "parsed_buyer", "parsed_routing",
                                            "parsed_status"])
-    assert_same_rows(ingest.parse_bids_job(spark, sf001).toPandas(), expected)
+    assert_same_rows(ingest.parse_bids_job(spark, root).toPandas(), expected)
 
 
-def test_parse_identity_matches_plain_reading(spark, sf001):
-    raw = pd.read_parquet(table_path(sf001, "ping_bodies")).drop_duplicates("request_id")
+def test_parse_identity_matches_plain_reading(spark, root):
+    raw = pd.read_parquet(table_path(root, "ping_bodies")).drop_duplicates("request_id")
     raw = raw[raw.identity_answer.notna()]
     blocked = {"landline", "voip", "invalid", "tollfree", "pager", "payphone"}
     rows = []
@@ -188,7 +195,7 @@ def test_parse_identity_matches_plain_reading(spark, sf001):
         lt = (_first(rec, "line_type", "lineType", "type") or "").lower() if found else None
         rows.append((r.request_id, _txt(d.get("spine_id")), found, lt, not (lt in blocked)))
     expected = pd.DataFrame(rows, columns=["request_id", "spine_id", "found", "line_type", "identity_pass"])
-    assert_same_rows(ingest.parse_identity_job(spark, sf001).toPandas(), expected)
+    assert_same_rows(ingest.parse_identity_job(spark, root).toPandas(), expected)
 
 
 # Made-up requests for the edge cases (not real leads).
