@@ -229,3 +229,26 @@ def test_run_postbacks_is_idempotent(spark, sf001):
         assert read_batches(spark, f"{store}/{n}").count() == c
     contacts_v3 = VersionedTable(spark, f"{store}/list_contacts").read()
     assert contacts_v1.exceptAll(contacts_v3).count() == 0
+
+
+def test_postback_evidence_matches_plain_reading(spark, sf001):
+    pb = ingest_postbacks(Tables(spark, sf001).postbacks).filter("reject_reason is null").toPandas()
+    maps = pd.read_parquet(table_path(sf001, "category_mappings"))
+    first = maps[maps.enabled].sort_values("category_key").groupby("campaign").first()
+    dnc = pd.read_parquet(table_path(sf001, "dnc_list"))
+    now = pd.Timestamp("2024-06-01", tz="UTC")
+    active = dnc[dnc.expires_at.isna() | (dnc.expires_at > now)].set_index("phone")
+    lc = pd.read_parquet(table_path(sf001, "list_contacts"))
+    inlist = lc[lc.enroll_status.isin(["pending", "enrolled", "active"])].set_index(["phone", "list_id"])
+    cat = postbacks.resolve_category_job(spark, sf001).toPandas().set_index("postback_id")
+    hit = postbacks.dnc_check_job(spark, sf001).toPandas().set_index("postback_id")
+    dup = postbacks.duplicate_check_job(spark, sf001).toPandas().set_index("postback_id")
+    for r in pb.itertuples():
+        row = first.loc[r.campaign] if r.campaign in first.index else None
+        key = None if row is None else row.category_key
+        assert cat.loc[r.postback_id, "category_key"] == key or (key is None and pd.isna(cat.loc[r.postback_id,
+                                                                                                  "category_key"]))
+        assert bool(hit.loc[r.postback_id, "dnc_hit"]) == (r.phone in active.index)
+        list_id = None if row is None else row.list_id
+        expect_dup = list_id is not None and (r.phone, list_id) in inlist.index
+        assert bool(dup.loc[r.postback_id, "already_in_list"]) == expect_dup
