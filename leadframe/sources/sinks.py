@@ -1,11 +1,11 @@
 """Table sinks: versioned atomic rewrites and idempotent per-batch appends.
 
 A rewrite (merge result, pruned table, trimmed payloads) is written to a new
-version folder; only after the write succeeds is the ``_CURRENT`` pointer
-replaced, by writing a temporary file and renaming it over the old pointer.
-Readers resolve the pointer, so they see the old version or the new one,
-never a half-written table.  Old versions are left for the retention job of
-the storage layer.
+version folder; only after the write succeeds is a new ``_CURRENT.<time>``
+pointer published (temporary file renamed to a fresh name).  Readers take the
+newest pointer, so they see the old version or the new one, never a
+half-written table.  Nothing is replaced or deleted; old versions and
+pointers are left for the storage layer's retention.
 
 An append keyed by a batch id overwrites the folder of that batch only, so a
 replayed micro-batch or a rerun job replaces its own earlier output instead
@@ -29,32 +29,49 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def _read_all(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
     stream = fs.open(p)
     try:
         jvm = spark.sparkContext._jvm
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
     finally:
         stream.close()
 
 
-def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+def _latest_pointer(spark: SparkSession, base: str, prefix: str) -> str | None:
+    """Text of the newest ``<prefix>.<time>-<id>`` pointer file under ``base``, or None."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    names = sorted(n for n in names if n.startswith(prefix + ".") and not n.endswith(".tmp"))
+    return _read_all(spark, f"{base}/{names[-1]}") if names else None
+
+
+def _publish_pointer(spark: SparkSession, base: str, prefix: str, text: str) -> None:
+    """Publish a new pointer file: written under a temporary name, then renamed to a fresh name.
+
+    Pointer names sort by time, readers take the newest, and no file is ever
+    replaced or deleted, so a reader sees either the old or the new pointer.
+    """
+    fs, _ = _fs(spark, base)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    name = f"{prefix}.{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise RuntimeError(f"could not publish {path}")
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")):
+        raise RuntimeError(f"could not publish {base}/{name}")
 
 
 class VersionedTable:
@@ -65,7 +82,7 @@ class VersionedTable:
         self.base = base.rstrip("/")
 
     def current_path(self) -> str | None:
-        name = _read_text(self.spark, f"{self.base}/{POINTER}")
+        name = _latest_pointer(self.spark, self.base, POINTER)
         return f"{self.base}/{name}" if name else None
 
     def exists(self) -> bool:
@@ -85,7 +102,7 @@ class VersionedTable:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        _write_text_atomic(self.spark, f"{self.base}/{POINTER}", name)
+        _publish_pointer(self.spark, self.base, POINTER, name)
         return path
 
 
@@ -147,21 +164,8 @@ class PartitionedTable:
     def manifest(self) -> dict[str, str]:
         import json
 
-        fs, p = _fs(self.spark, f"{self.base}/{MANIFEST}")
-        if not fs.exists(p):
-            return {}
-        stream = fs.open(p)
-        try:
-            jvm = self.spark.sparkContext._jvm
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads("\n".join(lines)) if lines else {}
+        text = _latest_pointer(self.spark, self.base, MANIFEST)
+        return json.loads(text) if text else {}
 
     def read(self) -> DataFrame:
         parts = self.manifest()
@@ -195,4 +199,4 @@ class PartitionedTable:
     def _publish(self, parts: dict[str, str]) -> None:
         import json
 
-        _write_text_atomic(self.spark, f"{self.base}/{MANIFEST}", json.dumps(parts, sort_keys=True))
+        _publish_pointer(self.spark, self.base, MANIFEST, json.dumps(parts, sort_keys=True))
