@@ -286,3 +286,58 @@ __all__ = [
     "response_integrity_check", "phone_sets", "geo_breakdown", "messaging_performance",
     "contact_schedule",
 ]
+
+
+# ------------------------------------------------------------------ funnel
+def daily_funnel(raw: DataFrame, ingested: DataFrame, pings: DataFrame, responses: DataFrame,
+                 triggers: DataFrame, postbacks: DataFrame) -> DataFrame:
+    """Per UTC day, the lead funnel: requests, accepted, stored, bids, wins, SMS sends, postbacks.
+
+    Every stage is aggregated to one row per day first (partial aggregation),
+    then the day rows are joined, so the join is over days, not over leads.
+    """
+    def per_day(df: DataFrame, ts: str, name: str, cond=None) -> DataFrame:
+        d = df if cond is None else df.filter(cond)
+        return d.groupBy(F.to_date(ts).alias("day")).agg(F.count(F.lit(1)).alias(name))
+
+    parts = [
+        per_day(raw.dropDuplicates(["request_id"]), "received_at", "requests"),
+        per_day(ingested, "received_at", "accepted", F.col("accepted")),
+        per_day(pings, "created_at", "stored_pings"),
+        per_day(responses, "created_at", "bids", F.col("bid_amount").isNotNull()),
+        per_day(responses, "created_at", "wins", F.col("won")),
+        per_day(triggers, "triggered_at", "sms_sends",
+                (F.col("flow") == "sms") & (F.col("action") == "campaignkit_trigger")),
+        per_day(postbacks, "received_at", "postbacks", F.col("reject_reason").isNull()),
+    ]
+    out = reduce(lambda a, b: a.join(b, "day", "full"), parts)
+    counts = ["requests", "accepted", "stored_pings", "bids", "wins", "sms_sends", "postbacks"]
+    return out.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def daily_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    from leadframe.plans.ingest import ingest_pings, ingest_postbacks
+
+    t = Tables(spark, root)
+    return daily_funnel(t.ping_bodies, ingest_pings(t.ping_bodies, t.publisher_rtb_mappings), t.pings,
+                        t.bid_responses, t.sequence_triggers, ingest_postbacks(t.postbacks))
+
+
+# ------------------------------------------------------------------- buyers
+def buyer_performance(responses: DataFrame) -> DataFrame:
+    """Per buyer (NULL a group): answers, bids, wins, win rate, average and won bid value, response time."""
+    has_bid = F.col("bid_amount").isNotNull()
+    a = responses.groupBy("buyer_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        count_if(has_bid).alias("bids"),
+        count_if(F.col("won")).alias("wins"),
+        (F.sum("bid_amount").cast("double") / F.count("bid_amount")).alias("avg_bid"),
+        F.coalesce(F.sum(F.when(F.col("won"), F.col("bid_amount"))).cast("double"), F.lit(0.0)).alias("won_revenue"),
+        F.avg("response_time_ms").alias("avg_response_ms"),
+    )
+    return a.select("buyer_id", "responses", "bids", "wins", ratio("wins", "bids", 4).alias("win_rate"), "avg_bid",
+                    "won_revenue", "avg_response_ms")
+
+
+def buyer_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    return buyer_performance(Tables(spark, root).bid_responses)

@@ -252,3 +252,15 @@ def test_postback_evidence_matches_plain_reading(spark, sf001):
         list_id = None if row is None else row.list_id
         expect_dup = list_id is not None and (r.phone, list_id) in inlist.index
         assert bool(dup.loc[r.postback_id, "already_in_list"]) == expect_dup
+
+
+def test_daily_funnel_totals_match_tables(spark, sf001):
+    from leadframe.plans import reports
+
+    f = reports.daily_funnel_job(spark, sf001).toPandas()
+    t = Tables(spark, sf001)
+    assert f.day.is_unique
+    assert f.stored_pings.sum() == t.pings.count()
+    assert f.requests.sum() == t.ping_bodies.select("request_id").distinct().count()
+    assert f.bids.sum() == t.bid_responses.filter("bid_amount is not null").count()
+    assert (f.accepted <= f.requests).all()
