@@ -14,7 +14,8 @@ from leadframe.sources.tables import LEAD_TABLES, table_path
 from tests.frames import assert_same_rows
 
 MODULES = [rollups, dashboard, reports, ingest, decisions, storage, pages]
-ORDERED = {"ping_log", "sms_eligible", "list_categories", "list_mappings", "page_mid_term", "page_contacts", "page_triggers",
+ORDERED = {"ping_log", "sms_eligible", "list_categories", "list_mappings", "page_geo", "page_lead_scores",
+           "page_publisher_quality", "page_daily_stats", "page_phone_profile", "page_mid_term", "page_contacts", "page_triggers",
            "page_dnc", "sms_batch"}
 
 
