@@ -182,3 +182,39 @@ def test_sms_batch_stream_texts_each_phone_once_per_window(spark, sf001):
     for _, g in contacts.groupby("phone"):
         gaps = g.contacted_at.diff().dropna()
         assert (gaps > pd.Timedelta(days=30)).all()
+
+
+def test_live_lead_store_equals_batch(spark, sf001):
+    feed, _ = split_table(sf001, "ping_bodies", "received_at")
+    out = tempfile.mkdtemp(prefix="live-out-")
+    run_to_end(feeds.start_mid_term(spark, sf001, read_stream(spark, feed, "ping_bodies", 5), out,
+                                    os.path.join(out, "_checkpoint")))
+    got = read_batches(spark, f"{out}/mid_term").drop("batch").toPandas()
+    t = Tables(spark, sf001)
+    raw = t.ping_bodies
+    batch = feeds.store_leads(ingest.ingest_pings(raw, t.publisher_rtb_mappings)
+                              .withColumn("received_date", F.to_date("received_at")), raw, t).toPandas()
+    cols = ["id", "request_id", "phone", "zip", "publisher_id", "campaign", "vertical", "line_type",
+            "requires_enrichment", "received_at"]
+    assert got.request_id.is_unique
+    assert_same_rows(got[cols], batch[cols])
+
+
+def test_late_rows_go_to_quarantine(spark, sf001):
+    feed, files = split_table(sf001, "ping_bodies", "received_at", late_share=0.2, seed=9)
+    out = tempfile.mkdtemp(prefix="late-out-")
+    run_to_end(feeds.start_late_quarantine(read_stream(spark, feed, "ping_bodies", 1), out,
+                                           os.path.join(out, "_checkpoint"), lateness_seconds=3600))
+    late = read_batches(spark, f"{out}/quarantine").toPandas()
+    passed = read_batches(spark, f"{out}/passed").toPandas()
+    # One file per batch, in order: a row is late when it is over an hour older than the newest earlier row.
+    newest, expect_late = None, set()
+    for path in files:
+        part = pd.read_parquet(path)
+        if newest is not None:
+            cut = newest - pd.Timedelta(hours=1)
+            expect_late |= set(part.loc[part.received_at < cut, "request_id"])
+        m = part.received_at.max()
+        newest = m if newest is None else max(newest, m)
+    assert set(late.request_id) == expect_late
+    assert len(late) + len(passed) == sum(len(pd.read_parquet(p)) for p in files)
