@@ -37,11 +37,14 @@ def split_table(root: str, table: str, time_col: str, late_share: float = 0.1, s
     slot = np.minimum(slot, len(days) - 1)
     folder = tempfile.mkdtemp(prefix=f"{table}-parts-")
     files = []
+    start = 1_700_000_000
     for k in range(len(days)):
         part = df[slot == k]
         if len(part):
             path = os.path.join(folder, f"part-{k:04d}.parquet")
             pq.write_table(pa.Table.from_pandas(part, schema=schema, preserve_index=False), path)
+            # File streams take files in modification-time order: make it the day order.
+            os.utime(path, (start + k, start + k))
             files.append(path)
     return folder, files
 
@@ -50,13 +53,13 @@ def staged(files, upto):
     """A folder holding the first ``upto`` files (a feed that has only delivered part of its files)."""
     folder = tempfile.mkdtemp(prefix="feed-")
     for f in files[:upto]:
-        shutil.copy(f, folder)
+        shutil.copy2(f, folder)
     return folder
 
 
 def add_rest(folder, files, upto):
     for f in files[upto:]:
-        shutil.copy(f, folder)
+        shutil.copy2(f, folder)
 
 
 def test_ingest_stream_resumes_and_equals_batch(spark, sf001):
