@@ -73,17 +73,26 @@ def _upsert(table: VersionedTable, rollup: Rollup, fresh: DataFrame) -> None:
 
 
 def run_nightly(spark: SparkSession, root: str, store: str, as_of: str | None = None,
-                jobs: tuple[Rollup, ...] = ROLLUPS) -> DataFrame:
+                jobs: tuple[Rollup, ...] = ROLLUPS, days: int | None = None) -> DataFrame:
     """Run every rollup into ``store/<name>``; returns (job, ok, rows_written) per job.
 
     The ping/response join all rollups start from is computed once and kept
     (memory and disk) for the run; a lost executor's share is recomputed from
-    lineage.
+    lineage.  With ``days``, daily stats are recomputed for the last ``days``
+    whole UTC days only and upserted over the earlier rows; the per-phone,
+    per-publisher and per-zip rollups always cover all pings, since a window
+    would overwrite lifetime values with partial ones.
     """
     t = Tables(spark, root)
     joined = rollups.joined_base(t.pings, t.bid_responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        results = [_run_one(spark, t, job, store, as_of, joined) for job in jobs]
+        results = []
+        for job in jobs:
+            if job.name == "daily_stats" and days is not None:
+                window = rollups.joined_base(rollups.recent_whole_days(t.pings, days, as_of), t.bid_responses)
+                results.append(_run_one(spark, t, job, store, as_of, window))
+            else:
+                results.append(_run_one(spark, t, job, store, as_of, joined))
     finally:
         joined.unpersist()
     return spark.createDataFrame(results, "job string, ok boolean, rows_written bigint")

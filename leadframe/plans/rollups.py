@@ -78,6 +78,18 @@ def daily_stats(pings: DataFrame, responses: DataFrame, mappings: DataFrame, con
     )
 
 
+def recent_whole_days(pings: DataFrame, days: int | None, as_of: str | None = None) -> DataFrame:
+    """Pings of the last ``days`` whole UTC days before the clock (all pings when ``days`` is None).
+
+    Whole days only, so a partial rerun replaces complete daily rows instead of
+    truncating its first day.
+    """
+    if days is None:
+        return pings
+    start = F.date_trunc("day", as_of_ts(as_of) - F.make_dt_interval(F.lit(days)))
+    return pings.filter(F.col("created_at") >= start)
+
+
 def daily_stats_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return daily_stats(t.pings, t.bid_responses, t.category_mappings, t.contact_history)

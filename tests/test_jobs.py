@@ -264,3 +264,13 @@ def test_daily_funnel_totals_match_tables(spark, sf001):
     assert f.requests.sum() == t.ping_bodies.select("request_id").distinct().count()
     assert f.bids.sum() == t.bid_responses.filter("bid_amount is not null").count()
     assert (f.accepted <= f.requests).all()
+
+
+def test_nightly_window_rerun_updates_only_recent_days(spark, sf0001):
+    store = tempfile.mkdtemp(prefix="nightly-window-")
+    nightly.run_nightly(spark, sf0001, store)
+    full = VersionedTable(spark, f"{store}/daily_stats").read().persist()
+    out = {r["job"]: r["rows_written"] for r in nightly.run_nightly(spark, sf0001, store, days=7).collect()}
+    after = VersionedTable(spark, f"{store}/daily_stats").read()
+    assert 0 < out["daily_stats"] < full.count()
+    assert full.exceptAll(after).count() == 0 and after.count() == full.count()
