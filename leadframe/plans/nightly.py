@@ -9,6 +9,7 @@ nothing the second time).  A failing rollup is reported and the others run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -73,7 +74,7 @@ def _upsert(table: VersionedTable, rollup: Rollup, fresh: DataFrame) -> None:
 
 
 def run_nightly(spark: SparkSession, root: str, store: str, as_of: str | None = None,
-                jobs: tuple[Rollup, ...] = ROLLUPS, days: int | None = None) -> DataFrame:
+                jobs: tuple[Rollup, ...] = ROLLUPS, days: int | None = None, parallel: bool = True) -> DataFrame:
     """Run every rollup into ``store/<name>``; returns (job, ok, rows_written) per job.
 
     The ping/response join all rollups start from is computed once and kept
@@ -82,17 +83,28 @@ def run_nightly(spark: SparkSession, root: str, store: str, as_of: str | None =
     whole UTC days only and upserted over the earlier rows; the per-phone,
     per-publisher and per-zip rollups always cover all pings, since a window
     would overwrite lifetime values with partial ones.
+
+    The rollups are independent once the shared join is cached, so with
+    ``parallel`` they are submitted as concurrent Spark jobs from a thread
+    pool: the cluster runs one rollup's small final stages while another's
+    scan is still going.
     """
     t = Tables(spark, root)
     joined = rollups.joined_base(t.pings, t.bid_responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        results = []
-        for job in jobs:
+        joined.count()
+
+        def run(job: Rollup) -> tuple[str, bool, int]:
             if job.name == "daily_stats" and days is not None:
                 window = rollups.joined_base(rollups.recent_whole_days(t.pings, days, as_of), t.bid_responses)
-                results.append(_run_one(spark, t, job, store, as_of, window))
-            else:
-                results.append(_run_one(spark, t, job, store, as_of, joined))
+                return _run_one(spark, t, job, store, as_of, window)
+            return _run_one(spark, t, job, store, as_of, joined)
+
+        if parallel:
+            with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+                results = list(pool.map(run, jobs))
+        else:
+            results = [run(job) for job in jobs]
     finally:
         joined.unpersist()
     return spark.createDataFrame(results, "job string, ok boolean, rows_written bigint")
