@@ -152,9 +152,16 @@ def reenroll_stages(context: DataFrame, enabled: dict | None = None,
 
 def postback_context(raw_postbacks: DataFrame, pings: DataFrame, mid_term: DataFrame, dnc: DataFrame,
                      mappings: DataFrame, list_contacts: DataFrame, as_of: str | None = None,
-                     narrow: bool = False) -> DataFrame:
-    """Accepted postbacks with ping, lead, category, DNC and list evidence."""
-    pb = accepted_postbacks(raw_postbacks)
+                     narrow: bool = False, parsed: DataFrame | None = None) -> DataFrame:
+    """Accepted postbacks with ping, lead, category, DNC and list evidence.
+
+    ``parsed`` (the output of ``ingest_postbacks``) can be passed when the
+    caller has parsed the batch already, so bodies are not parsed twice.
+    """
+    if parsed is not None:
+        pb = parsed.filter(F.col("reject_reason").isNull())
+    else:
+        pb = accepted_postbacks(raw_postbacks)
     ctx = resolve_postback(pb, pings, mid_term, narrow)
     ctx = with_category(ctx, mappings)
     ctx = with_dnc(ctx, dnc, as_of)

@@ -228,15 +228,15 @@ def start_postbacks(spark: SparkSession, root: str, stream: DataFrame, out: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, root)
         fresh = _not_seen(batch.dropDuplicates(["postback_id"]), spark, [f"{out}/log", f"{out}/quarantine"],
-                          batch_id, "postback_id").persist()
+                          batch_id, "postback_id")
+        parsed = ingest_postbacks(fresh, dedup=False).persist()
         try:
-            rejected = ingest_postbacks(fresh, dedup=False).filter(F.col("reject_reason").isNotNull())
-            write_batch(rejected, f"{out}/quarantine", batch_id)
+            write_batch(parsed.filter(F.col("reject_reason").isNotNull()), f"{out}/quarantine", batch_id)
             ctx = postback_context(fresh, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts,
-                                   as_of, narrow=True)
+                                   as_of, narrow=True, parsed=parsed)
             write_batch(postback_log(reenroll_stages(ctx), with_trace=True), f"{out}/log", batch_id)
         finally:
-            fresh.unpersist()
+            parsed.unpersist()
 
     return start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
