@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,24 +60,24 @@ def sms_sends(candidates: DataFrame, window_micros: int, max_rounds: int = 10_00
     checkpoint_root(spark)
     cand = candidates.filter(F.col("in_category") & ~F.col("contact_blocked")).select("phone", "_t", "id")
     cand = cand.checkpoint()
-    sends = None
+    rounds = []
     anchors = None
     for _ in range(max_rounds):
         if anchors is None:
             pool = cand
         else:
             pool = cand.join(anchors, "phone", "inner").filter(F.col("_t") - F.col("_anchor") > F.lit(window_micros))
+        # Each round's sends are checkpointed, so the next round's lineage stays one join deep.
         nxt = pool.groupBy("phone").agg(F.min(F.struct("_t", "id")).alias("_s")).select(
             "phone", F.col("_s._t").alias("_t"), F.col("_s.id").alias("id")
         ).checkpoint()
         if nxt.isEmpty():
             break
-        sends = nxt if sends is None else sends.unionByName(nxt)
-        sends = sends.checkpoint()
+        rounds.append(nxt.select("id"))
         anchors = nxt.select("phone", F.col("_t").alias("_anchor"))
-    if sends is None:
+    if not rounds:
         return cand.limit(0).select("id")
-    return sends.select("id")
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def sms_suppression(pings: DataFrame, contacts: DataFrame, mappings: DataFrame,
