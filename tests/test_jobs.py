@@ -274,3 +274,23 @@ def test_nightly_window_rerun_updates_only_recent_days(spark, sf0001):
     after = VersionedTable(spark, f"{store}/daily_stats").read()
     assert 0 < out["daily_stats"] < full.count()
     assert full.exceptAll(after).count() == 0 and after.count() == full.count()
+
+
+def test_p95_approx_rank_is_within_one_percent(spark, sf001):
+    from leadframe.plans import rollups
+
+    got = rollups.response_p95_approx_job(spark, sf001).toPandas()
+    p = pd.read_parquet(table_path(sf001, "pings"))[["id", "publisher_id"]]
+    r = pd.read_parquet(table_path(sf001, "bid_responses"))
+    r = r[r.response_time_ms.notna()].merge(p, left_on="ping_id", right_on="id")
+    groups = {k: g.response_time_ms.to_numpy() for k, g in r.groupby(r.publisher_id.fillna("<null>"))}
+    assert len(got) == len(groups)
+    for row in got.itertuples():
+        vals = groups["<null>" if row.publisher_id is None else row.publisher_id]
+        n = len(vals)
+        assert row.n == n
+        assert row.p95_ms in set(vals.astype(int))
+        rank = int((vals <= row.p95_ms).sum())
+        below = int((vals < row.p95_ms).sum())
+        # With ties, any rank from the value's first to last position counts.
+        assert below <= 0.96 * n and rank >= 0.94 * n
