@@ -187,3 +187,18 @@ def test_ttl_dedup_long_segments_by_pointer_doubling(spark):
         assert folded[i] == dup
         if not dup:
             last[k] = ts
+
+
+def test_lookup_broadcasts_only_within_the_bound(spark):
+    from leadframe.operators.joins import lookup
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        facts = spark.range(5000).select((F.col("id") % 1000).alias("k"))
+        small_plan = facts.join(lookup(big, max_rows=5000), "k")._jdf.queryExecution().executedPlan().toString()
+        big_plan = facts.join(lookup(big, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" in small_plan
+        assert "BroadcastExchange" not in big_plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
