@@ -168,8 +168,9 @@ def decide_stream(events: DataFrame, keys: list[str], window: int, strict: bool,
 
 
 def default_buckets(spark: SparkSession) -> int:
-    """State groups per stream: a multiple of the shuffle partitions."""
-    return 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """State groups per stream: four per shuffle partition, so every state partition holds several
+    buckets and one Python call folds many keys."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def latest_decisions(spark: SparkSession, sink: str) -> DataFrame:
