@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 # Short runs get shorter blocks, so that there are enough of them to code side by side.
 LEAST_BLOCKS, LEAST_BLOCK_IDS = 1024, 256
 
@@ -25,9 +25,12 @@ LEAST_BLOCKS, LEAST_BLOCK_IDS = 1024, 256
 _WORD = 31
 _LOW_WORD = (1 << _WORD) - 1
 _ALL = (1 << 2 * _WORD) - 1
-_CONTEXTS = 1024  # entries for order 1 and for order 2, per block
-_RECENT = 512  # entries for order 0, per block
+_CONTEXTS = 512  # entries for order 1 and for order 2, per block
+_RECENT = 256  # entries for order 0, per block
 _GAIN, _MOST = 24, 3900  # added to the weight that was right; weights are halved beyond this sum
+# Weights are kept as running sums from 0, five fields of 12 bits in one integer:
+# prediction k has the interval from field k to field k + 1.
+_FIELD, _FIELD_MASK = 12, 4095
 # The first prediction that is right, by which of order 2, 1 and 0 are (4, 2, 1).
 _FIRST_RIGHT = np.array([3, 2, 1, 1, 0, 0, 0, 0])
 
@@ -44,6 +47,10 @@ class Coded:
     words: np.ndarray
 
 
+def _pack(sums: list):
+    return sum(value << k * _FIELD for k, value in enumerate(sums))
+
+
 class _Model:
     """The predictions of all blocks; encoder and decoder keep equal ones."""
 
@@ -53,10 +60,9 @@ class _Model:
         self.id_bits = id_bits
         self.order2, self.order1 = np.zeros(blocks * _CONTEXTS, kind), np.zeros(blocks * _CONTEXTS, kind)
         self.order0 = np.zeros(blocks * _RECENT, kind)
-        self.lane_context, self.lane_recent, self.lane_weights, self.lane_border = lanes * _CONTEXTS, lanes * _RECENT, lanes * 4, lanes * 5
-        # Weights as running sums from 0: prediction k has the interval from border k to border k + 1.
-        self.weights = np.tile(np.array([0, 8, 12, 20, 24]), (blocks * 4, 1))
-        self.gains = np.array([[_GAIN * (border > k) for border in range(5)] for k in range(4)])
+        self.lane_context, self.lane_recent, self.lane_weights = lanes * _CONTEXTS, lanes * _RECENT, lanes * 4
+        self.weights = np.full(blocks * 4, _pack([0, 8, 12, 20, 24]))
+        self.gains = np.array([_pack([_GAIN * (border > k) for border in range(5)]) for k in range(4)])
         # A prediction shares its interval: order 2 and 1 have one id, order 0 has _RECENT, the last has all.
         self.share_bits = np.array([id_bits, id_bits, id_bits - _RECENT.bit_length() + 1, 0])
         self.share_mask = np.array([0, 0, _RECENT - 1, (1 << id_bits) - 1])
@@ -64,26 +70,27 @@ class _Model:
         self.at1, self.at2, self.at_weights = self.lane_context, self.lane_context, self.lane_weights
 
     def predict(self) -> None:
-        """Look up the ids of order 2 and 1, and the borders between the predictions."""
+        """Look up the ids of order 2 and 1, and the weights of the predictions."""
         self.next2, self.next1 = self.order2.take(self.at2), self.order1.take(self.at1)
-        self.borders = self.weights.take(self.at_weights, axis=0)
+        self.sums = self.weights.take(self.at_weights)
+        self.total = self.sums >> 4 * _FIELD
 
     def interval(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start of the prediction's interval, and the size of one id's share of it."""
-        at, flat = self.lane_border + which, self.borders.reshape(-1)
-        start = flat.take(at)
-        return start << self.id_bits, (flat.take(at + 1) - start) << self.share_bits.take(which)
+        fields = self.sums >> which * _FIELD
+        start = fields & _FIELD_MASK
+        return start << self.id_bits, ((fields >> _FIELD & _FIELD_MASK) - start) << self.share_bits.take(which)
 
     def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
         """Take in the next id of every block and the prediction that was right."""
         self.order2[self.at2] = ids
         self.order1[self.at1] = ids
         self.order0[self.lane_recent + (ids & (_RECENT - 1))] = ids
-        borders = self.borders + self.gains.take(which, axis=0)
-        full = np.flatnonzero(borders[:, 4] > _MOST)
+        sums = self.sums + self.gains.take(which)
+        full = np.flatnonzero(self.total > _MOST - _GAIN)
         if len(full):
-            borders[full] = (borders[full] >> 1) + np.arange(5)
-        self.weights[self.at_weights] = borders
+            sums[full] = _pack([(sums[full] >> k * _FIELD & _FIELD_MASK) // 2 + k for k in range(5)])
+        self.weights[self.at_weights] = sums
         self.at_weights = self.lane_weights + which
         self.at1 = self.lane_context + (ids & (_CONTEXTS - 1))
         self.at2 = self.lane_context + ((ids * 0x9E37 + self.last * 0x3C6F) >> 3 & (_CONTEXTS - 1))
@@ -124,7 +131,7 @@ def encode(ids: np.ndarray, id_bits: int = 16) -> Coded:
         which = _FIRST_RIGHT.take((model.next2 == now) * 4 + (model.next1 == now) * 2 + (recent == now))
         start, size = model.interval(which)
         start += (now & model.share_mask.take(which)) * size
-        low, span, ready = _narrow(low, span // (model.borders[:, 4] << id_bits), start, size)
+        low, span, ready = _narrow(low, span // (model.total << id_bits), start, size)
         out[position] = low >> _WORD  # stays only where a word is ready
         position = position + ready
         shift = ready * _WORD
@@ -150,13 +157,12 @@ def decode(coded: Coded) -> np.ndarray:
     steps = np.zeros((coded.block_ids, blocks), "<u4")
     for row in steps:
         model.predict()
-        unit = span // (model.borders[:, 4] << coded.id_bits)
+        unit = span // (model.total << coded.id_bits)
         value = (code - low) // unit
         top = value >> coded.id_bits
-        which = (top >= model.borders[:, 1]).astype(np.int64) + (top >= model.borders[:, 2]) + (top >= model.borders[:, 3])
-        np.minimum(which, 3, out=which)
+        which = sum((top >= (model.sums >> k * _FIELD & _FIELD_MASK)).astype(np.int64) for k in (1, 2, 3))
         start, size = model.interval(which)
-        share = (value - start) // size & model.share_mask.take(which)
+        share = ((value - start) / size).astype(np.int64) & model.share_mask.take(which)
         recent = model.order0.take(model.lane_recent + (share & (_RECENT - 1)))
         now = np.where(which > 1, np.where(which == 3, share, recent), np.where(which == 1, model.next1, model.next2)).astype(np.int64)
         low, span, ready = _narrow(low, unit, start + share * size, size)
