@@ -1,7 +1,7 @@
 """Token ids of whole texts by a vocabulary file of the ``tokenizers`` library.
 
-No token spans the place where white space follows a non-blank, so a text can be
-cut there and its pieces encoded on their own. Each distinct piece goes through
+No token spans the place where white space follows a non-blank, or a punctuation
+mark a letter, so a text can be cut there and its pieces encoded on their own. Each distinct piece goes through
 the library once per worker; the rest is numpy look-ups by the pieces' hashes.
 """
 
@@ -14,13 +14,16 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from leadframe.llm.words import Words, text_slices
+from leadframe.llm.words import WHITE_SPACE, RangeHashes, text_slices
 
 ID_TYPE = np.dtype("<u4")
 # Distinct pieces a Python worker remembers, about 35 bytes each.
 MEMO_PIECES = 4_000_000
 SLICE_BYTES = 4 << 20
 
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+
 
 def read_vocabulary(file: str, folder: str | None = None) -> str:
     """The vocabulary as text, read where the job starts and sent to the tasks; ``folder`` defaults to TOKENIZER_DIR."""
@@ -49,9 +52,8 @@ class Encoder:
         Row i of a slice has the ids from row end i - 1 (0 for the first) up to row end i.
         """
         for _, data, rows in text_slices(texts, SLICE_BYTES):
-            words = Words(data, rows, lower=False)
-            starts, ends, row_pieces = _pieces(words, rows)
-            keys, which = np.unique(words.range_hashes(starts, ends), return_inverse=True)
+            starts, ends, row_pieces = _pieces(data, rows)
+            keys, which = np.unique(RangeHashes(data)(starts, ends), return_inverse=True)
             at, sizes = self._look_up(keys, which, data, starts, ends)
             sizes = sizes[which]
             if (sizes < 0).any():
@@ -75,7 +77,7 @@ class Encoder:
             pieces = [raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
             ids = [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             # White space beyond ASCII at a piece's end belongs to the white space that follows.
-            sizes = np.array([-1 if p[-1].isspace() and not p.isspace() else len(i) for p, i in zip(pieces, ids)], np.int32)
+            sizes = np.array([-1 if p[-1].isspace() and p[-1] not in " \t\n\v\f\r" else len(i) for p, i in zip(pieces, ids)], np.int32)
             lengths = np.array([len(i) for i in ids])
             at = len(self._ids) + np.cumsum(lengths) - lengths
             self._ids = np.concatenate([self._ids, np.fromiter((x for i in ids for x in i), ID_TYPE, int(lengths.sum()))])
@@ -93,21 +95,19 @@ class Encoder:
         return np.concatenate(ids), np.cumsum([len(i) for i in ids])
 
 
-def _pieces(words: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word with the white space before it, white space that ends a row, and the first piece of each row."""
-    before = np.concatenate([[0], words.ends])
-    first = words.rows[:-1]
-    starts = before[:-1].copy()
-    has_words = words.rows[1:] > first
-    starts[first[has_words]] = rows[:-1][has_words]
-    last = np.where(has_words, before[words.rows[1:]], rows[:-1])
-    trailing = np.flatnonzero(last < rows[1:] - 1)
-    if not len(trailing):
-        return starts, words.ends, words.rows
-    ends = np.concatenate([words.ends, rows[1:][trailing] - 1])
-    starts = np.concatenate([starts, last[trailing]])
-    order = np.argsort(starts, kind="stable")
-    return starts[order], ends[order], np.searchsorted(starts[order], rows)
+def _pieces(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the pieces, and the first piece of each row."""
+    blank = WHITE_SPACE[data]
+    cut = np.zeros(len(data), bool)
+    cut[1:] = blank[1:] & ~blank[:-1] | _MARK[data[1:]] & _LETTER[data[:-1]]
+    cut[rows[:-1]] = True
+    cut[rows[1:] - 1] = False  # the blank that parts two rows
+    starts = np.flatnonzero(cut)
+    row_pieces = np.searchsorted(starts, rows)
+    ends = np.append(starts[1:], len(data))
+    filled = row_pieces[1:] > row_pieces[:-1]
+    ends[row_pieces[1:][filled] - 1] = rows[1:][filled] - 1
+    return starts, ends, row_pieces
 
 
 @lru_cache(maxsize=2)

@@ -7,7 +7,6 @@ over its bytes, read off running sums, so no Python object is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -68,27 +67,29 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         row = stop
 
 
+class RangeHashes:
+    """Hashes of byte ranges; equal bytes give equal hashes wherever they stand."""
+
+    def __init__(self, data: np.ndarray):
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data)), out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        down = _power("down", _BASE_INVERSE, len(self._sums))
+        return mix((self._sums[ends] - self._sums[starts]) * down[starts])
+
+
 class Words:
-    """The words of one slice: byte ranges, hashes, and the range of words of each row."""
+    """The words of one slice, lower-cased (A-Z): byte ranges, hashes, and the range of words of each row."""
 
-    def __init__(self, data: np.ndarray, row_starts: np.ndarray, separators: np.ndarray = WHITE_SPACE, lower: bool = True):
-        self.data = LOWER[data] if lower else data
+    def __init__(self, data: np.ndarray, row_starts: np.ndarray, separators: np.ndarray = WHITE_SPACE):
         inside = np.zeros(len(data) + 2, np.int8)
         inside[1:-1] = ~separators[data]
         edges = np.flatnonzero(np.diff(inside))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.rows = np.searchsorted(self.starts, row_starts)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data)), out=self._sums[1:])
-
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        return self.range_hashes(self.starts, self.ends)
-
-    def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of byte ranges; equal bytes give equal hashes wherever they stand."""
-        down = _power("down", _BASE_INVERSE, len(self.data) + 1)
-        return mix((self._sums[ends] - self._sums[starts]) * down[starts])
+        self.range_hashes = RangeHashes(LOWER[data])
+        self.hashes = self.range_hashes(self.starts, self.ends)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
