@@ -12,7 +12,7 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -155,7 +155,7 @@ class ByteBPE:
                     memo[piece] = self.encode_piece(piece)
             return list(chain.from_iterable(map(memo.__getitem__, pieces)))
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
@@ -184,7 +184,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: None if i is None else codec(rank_file).decode(i.tolist()))
+        return ids.map(lambda i: None if i is None else codec(rank_file).decode(i))
 
     return encoded.select("doc_id", decode("ids").alias("content"))
 

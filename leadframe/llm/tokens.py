@@ -18,7 +18,7 @@ from leadframe.llm.words import WHITE_SPACE, RangeHashes, text_slices
 
 ID_TYPE = np.dtype("<u4")
 # Distinct pieces a Python worker remembers, about 35 bytes each.
-MEMO_PIECES = 4_000_000
+MEMO_PIECES = 1_500_000
 SLICE_BYTES = 4 << 20
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
