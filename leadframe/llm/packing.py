@@ -25,7 +25,7 @@ from leadframe.llm.tokens import ID_TYPE, encoder, read_vocabulary
 WINDOW = 1024
 END_ID = 0
 # Tails packed together: at most this many times the window in tokens are held.
-POOL_TAILS = 16_384
+POOL_TAILS = 8_192
 # A window that stays open by more than this is cut into lengths that are powers of two, which need no padding.
 MOST_PADDING = 16
 

@@ -18,8 +18,8 @@ from leadframe.llm.words import WHITE_SPACE, RangeHashes, text_slices
 
 ID_TYPE = np.dtype("<u4")
 # Distinct pieces a Python worker remembers, about 35 bytes each.
-MEMO_PIECES = 1_500_000
-SLICE_BYTES = 4 << 20
+MEMO_PIECES = 500_000
+SLICE_BYTES = 1 << 20
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))

@@ -33,7 +33,7 @@ LOWER[65:91] += 32
 def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
     have = _powers[kind]
     if len(have) < n:
-        size = max(n, SLICE_BYTES * 2)
+        size = max(n, SLICE_BYTES + (1 << 16))
         have = np.concatenate([np.ones(1, np.uint64), np.multiply.accumulate(np.full(size - 1, base, np.uint64))])
         _powers[kind] = have
     return have[:n]
