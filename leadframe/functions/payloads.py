@@ -20,7 +20,7 @@ CORRUPT = "_corrupt_record"
 def json_fields(text: Column, fields: Sequence[str]) -> Column:
     """Struct of the named top-level fields (as text) plus ``_corrupt_record``."""
     schema = ", ".join([f"`{f}` string" for f in fields] + [f"{CORRUPT} string"])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def with_json(df, text_col: str, fields: Sequence[str], out: str = "_j"):
@@ -34,13 +34,12 @@ def with_json(df, text_col: str, fields: Sequence[str], out: str = "_j"):
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` held one JSON object (``parsed`` from :func:`json_fields`)."""
+    """True when ``text`` held one JSON object (``parsed`` from :func:`json_fields`), with white space around it at most."""
     return (
         text.isNotNull()
-        & (F.trim(text) != "")
         & parsed.isNotNull()
         & parsed[CORRUPT].isNull()
-        & F.trim(text).startswith("{")
+        & text.rlike(r"\A\s*\{[\s\S]*\}\s*\z")
     )
 
 

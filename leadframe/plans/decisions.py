@@ -220,8 +220,9 @@ def run_sms_batch(spark: SparkSession, root: str, store: str, as_of: str | None
                   run_id: str = "0", limit: int = SMS_BATCH_LIMIT) -> dict:
     """Execute one batch: write outbox, contacts and triggers under ``store``; return the tally.
 
-    Contacts already recorded under ``store`` by earlier runs count for the
+    Contacts already recorded under ``store`` by other runs count for the
     suppression check, so a second run at the same clock texts nobody twice.
+    A rerun of the same ``run_id`` chooses the same phones again.
     """
     from leadframe.sources.sinks import path_exists, read_batches, write_batch
 
@@ -231,7 +232,7 @@ def run_sms_batch(spark: SparkSession, root: str, store: str, as_of: str | None
     recorded = f"{store}/contact_history"
     if path_exists(spark, recorded):
         contacts = contacts.unionByName(
-            read_batches(spark, recorded).drop("batch"), allowMissingColumns=True
+            read_batches(spark, recorded).where(F.col("batch").cast("string") != str(run_id)).drop("batch"), allowMissingColumns=True
         )
     sel = sms_eligible(t.pings, t.category_mappings, contacts, as_of, limit=limit)
     sel = sel.persist()

@@ -317,8 +317,8 @@ def resolve_vertical_job(spark: SparkSession, root: str) -> DataFrame:
 SMS_RECORD_FIELDS = ["phone", "CID", "campaign", "mts_id", "ping_id", "vertical"]
 
 
-def ingest_sms_requests(raw: DataFrame, max_records: int = 200) -> DataFrame:
-    """SMS send requests: a body holding one record or ``{"records": [...]}``, first ``max_records`` only.
+def ingest_sms_requests(raw: DataFrame) -> DataFrame:
+    """SMS send requests: a body holding one record or ``{"records": [...]}``.
 
     ``raw`` has request_id and body.  Each record becomes a row with its
     position; phone = phone else CID (last ten digits); campaign is required;
@@ -330,11 +330,11 @@ def ingest_sms_requests(raw: DataFrame, max_records: int = 200) -> DataFrame:
     record = "struct<" + ", ".join(f"{f}: string" for f in SMS_RECORD_FIELDS) + ">"
     schema = f"records array<{record}>, " + ", ".join(f"{f} string" for f in SMS_RECORD_FIELDS) + \
         ", _corrupt_record string"
-    parsed = raw.withColumn("_j", F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt_record"}))
+    parsed = raw.withColumn("_j", F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}))
     parsed = parsed.withColumn("_ok", is_json_object(F.col("body"), F.col("_j")))
     one = F.array(F.struct(*[F.col(f"_j.{f}").alias(f) for f in SMS_RECORD_FIELDS]))
     arr = F.when(~F.col("_ok"), F.array(F.lit(None).cast(record))).when(
-        F.col("_j.records").isNotNull(), F.slice(F.col("_j.records"), 1, max_records)).otherwise(one)
+        F.col("_j.records").isNotNull(), F.col("_j.records")).otherwise(one)
     r = parsed.select("request_id", F.posexplode(arr).alias("pos", "rec"))
     phone_raw = F.coalesce(F.col("rec.phone"), F.col("rec.CID"))
     missing_campaign = F.col("rec.campaign").isNull() | (F.col("rec.campaign") == "")

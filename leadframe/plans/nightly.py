@@ -8,6 +8,7 @@ nothing the second time).  A failing rollup is reported and the others run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from leadframe.settings import LEAD_SCORE_TTL_DAYS
 from leadframe.sources.sinks import VersionedTable
 from leadframe.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rollup:
@@ -90,9 +93,13 @@ def run_nightly(spark: SparkSession, root: str, store: str, as_of: str | None =
     scan is still going.
     """
     t = Tables(spark, root)
-    joined = rollups.joined_base(t.pings, t.bid_responses).persist(StorageLevel.MEMORY_AND_DISK)
+    joined = None
     try:
-        joined.count()
+        try:
+            joined = rollups.joined_base(t.pings, t.bid_responses).persist(StorageLevel.MEMORY_AND_DISK)
+            joined.count()
+        except Exception:  # the jobs that need it fail one by one; the others still run
+            log.exception("pings can't be joined with their responses")
 
         def run(job: Rollup) -> tuple[str, bool, int]:
             if job.name == "daily_stats" and days is not None:
@@ -106,7 +113,8 @@ def run_nightly(spark: SparkSession, root: str, store: str, as_of: str | None =
         else:
             results = [run(job) for job in jobs]
     finally:
-        joined.unpersist()
+        if joined is not None:
+            joined.unpersist()
     return spark.createDataFrame(results, "job string, ok boolean, rows_written bigint")
 
 
@@ -131,6 +139,7 @@ def _run_one(spark: SparkSession, t: Tables, job: Rollup, store: str, as_of: str
             _upsert(table, job, fresh)
         return job.name, True, n
     except Exception:
+        log.exception("rollup %s failed", job.name)
         return job.name, False, 0
     finally:
         if fresh is not None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadframe.plans.rollups import daily_stats_job, geo_intelligence_job, lead_scores_job, phone_profile_job
 from leadframe.plans.rollups import publisher_quality_job
-from leadframe.sources.tables import Tables
+from leadframe.sources.tables import Tables, table_path
 
 
 def clamp(value: int | None, default: int, lo: int, hi: int) -> int:
@@ -140,3 +140,15 @@ def list_endpoints(endpoints: DataFrame) -> DataFrame:
     """Forwarding endpoints, newest first when they carry created_at, else by name."""
     order = [F.desc("created_at"), "name"] if "created_at" in endpoints.columns else ["name"]
     return endpoints.orderBy(*order)
+
+
+def page_outcomes(outcomes: DataFrame, outcome_type: str, vertical: str, since: str, until: str, limit: int = 200, offset: int = 0) -> DataFrame:
+    """Outcome events of one type and vertical between two times (both included), newest first."""
+    occurred = F.col("occurred_at").between(F.to_timestamp(F.lit(since)), F.to_timestamp(F.lit(until)))
+    filters = [F.col("outcome_type") == outcome_type, F.col("vertical") == vertical, occurred]
+    return page(outcomes, [F.desc("occurred_at"), F.desc("id")], limit, offset, filters).select(
+        "id", "phone", "ping_id", "campaign", "channel", "source", "occurred_at")
+
+
+def page_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    return page_outcomes(spark.read.parquet(table_path(root, "outcome_events")), "sms_sent", "auto", "2024-04-01 00:00:00", "2024-05-31 00:00:00", offset=10)

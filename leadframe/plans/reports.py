@@ -341,3 +341,23 @@ def buyer_performance(responses: DataFrame) -> DataFrame:
 
 def buyer_performance_job(spark: SparkSession, root: str) -> DataFrame:
     return buyer_performance(Tables(spark, root).bid_responses)
+
+
+def publisher_resale(pings: DataFrame) -> DataFrame:
+    """Per pair of publishers, the phones that the later one sent after the earlier one, and their share of its phones.
+
+    Pings are first reduced to one row per publisher and phone, so the join makes at most
+    one row per phone and pair of publishers, however many pings a phone has.
+    """
+    first = pings.where("publisher_id is not null").groupBy("phone", "publisher_id").agg(F.min(F.struct("created_at", "id")).alias("first_ping"))
+    phones = first.groupBy(F.col("publisher_id").alias("later_publisher")).agg(F.count("*").alias("later_phones"))
+    earlier = first.select("phone", F.col("publisher_id").alias("earlier_publisher"), F.col("first_ping").alias("earlier_ping"))
+    later = first.select("phone", F.col("publisher_id").alias("later_publisher"), "first_ping")
+    resold = earlier.join(later, "phone").where("earlier_publisher <> later_publisher and earlier_ping < first_ping")
+    pairs = resold.groupBy("earlier_publisher", "later_publisher").agg(F.count("*").alias("resold_phones"))
+    return pairs.join(phones, "later_publisher").select(
+        "earlier_publisher", "later_publisher", "resold_phones", "later_phones", (F.col("resold_phones") / F.col("later_phones")).alias("resale_share"))
+
+
+def publisher_resale_job(spark: SparkSession, root: str) -> DataFrame:
+    return publisher_resale(Tables(spark, root).pings)

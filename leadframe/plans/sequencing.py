@@ -54,7 +54,7 @@ def _sms_candidates(pings: DataFrame, contacts: DataFrame, mappings: DataFrame,
     return ev.select("id", "phone", "created_at", "_t", "in_category", blocked.alias("contact_blocked"))
 
 
-def sms_sends(candidates: DataFrame, window_micros: int, max_rounds: int = 10_000) -> DataFrame:
+def sms_sends(candidates: DataFrame, window_micros: int) -> DataFrame:
     """The send chain: per phone, repeatedly the first candidate more than the window after the last send."""
     spark = candidates.sparkSession
     checkpoint_root(spark)
@@ -62,7 +62,7 @@ def sms_sends(candidates: DataFrame, window_micros: int, max_rounds: int = 10_00
     cand = cand.checkpoint()
     rounds = []
     anchors = None
-    for _ in range(max_rounds):
+    while True:
         if anchors is None:
             pool = cand
         else:

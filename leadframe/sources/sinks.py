@@ -106,11 +106,15 @@ class VersionedTable:
         return path
 
 
+# Spark's default JSON format cuts timestamps to milliseconds.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_batch(df: DataFrame, base: str, batch_id: int | str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet") -> str:
     """Write one batch's rows to ``base/batch=<id>``, replacing an earlier write of that batch."""
     path = f"{base.rstrip('/')}/batch={batch_id}"
-    w = df.write.mode("overwrite").format(fmt)
+    w = df.write.mode("overwrite").format(fmt).options(**(JSON_OPTIONS if fmt == "json" else {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
@@ -119,7 +123,7 @@ def write_batch(df: DataFrame, base: str, batch_id: int | str, partition_by: Seq
 
 def read_batches(spark: SparkSession, base: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """All batches written below ``base`` (with a ``batch`` column)."""
-    r = spark.read.format(fmt)
+    r = spark.read.format(fmt).options(**(JSON_OPTIONS if fmt == "json" else {}))
     if schema is not None:
         r = r.schema(schema)
     return r.option("basePath", base).load(base)
@@ -130,6 +134,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether data files lie below ``path``; a partitioned write of no rows leaves none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().startswith("part-"):
+            return True
+    return False
+
+
 def to_json_rows(df: DataFrame) -> DataFrame:
     """One JSON object text per row (NULL fields kept as JSON null), for API-style results."""
     from pyspark.sql import functions as F

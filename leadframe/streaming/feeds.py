@@ -25,7 +25,7 @@ from leadframe.plans.postbacks import postback_context, postback_log, reenroll_s
 from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge
 from leadframe.session import work_dir
-from leadframe.sources.sinks import VersionedTable, path_exists, read_batches, write_batch
+from leadframe.sources.sinks import VersionedTable, has_files, path_exists, read_batches, write_batch
 from leadframe.sources.tables import Tables
 from leadframe.streaming.runtime import earlier_batches, run_to_end, start, table_stream
 
@@ -72,7 +72,7 @@ INGEST_COLUMNS = ["request_id", "route", "phone", "zip", "zip_source", "publishe
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    parts = [read_batches(spark, f"{out}/{name}") for name in ("pings", "quarantine") if path_exists(spark, f"{out}/{name}")]
+    parts = [read_batches(spark, f"{out}/{name}") for name in ("pings", "quarantine") if has_files(spark, f"{out}/{name}")]
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
@@ -265,13 +265,11 @@ def start_late_quarantine(stream: DataFrame, out: str, checkpoint: str, lateness
         wm = None
         if prev is not None:
             # One scalar: the latest arrival time of all earlier batches.
-            latest = prev.agg(F.max("max_received_at").alias("m")).first()["m"]
-            if latest is not None:
-                wm = latest.strftime("%Y-%m-%d %H:%M:%S.%f")
+            wm = prev.agg(F.unix_micros(F.max("max_received_at")).alias("m")).first()["m"]
         rows = batch.withColumn(
             "_wm",
-            (F.to_timestamp(F.lit(wm)) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds)))
-            if wm else F.lit(None).cast("timestamp"),
+            (F.timestamp_micros(F.lit(wm)) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds)))
+            if wm is not None else F.lit(None).cast("timestamp"),
         )
         late = F.coalesce(F.col("received_at") < F.col("_wm"), F.lit(False))
         rows = rows.withColumn("late", late).withColumn("watermark", F.col("_wm")).drop("_wm")
@@ -314,9 +312,9 @@ def merge_latest_by_phone(current: DataFrame | None, batch: DataFrame) -> DataFr
 
 
 def start_sms_batches(spark: SparkSession, root: str, stream: DataFrame, out: str, checkpoint: str,
-                      trigger: dict | None = None, limit: int = 500):
-    """Every trigger: fold the new pings into the latest-ping-per-phone table, select the eligible
-    batch, record outbox, contacts and triggers.
+                      trigger: dict | None = None):
+    """Every trigger: fold the new pings into the latest-ping-per-phone table, select every eligible
+    phone, record outbox, contacts and triggers.
 
     The per-phone table holds one row per phone, so a trigger costs the new
     pings plus one row per phone, not every ping ever seen.  The clock of a
@@ -331,15 +329,15 @@ def start_sms_batches(spark: SparkSession, root: str, stream: DataFrame, out: st
         latest = merge_latest_by_phone(current, batch.select("id", "phone", "campaign", "created_at"))
         latest_table.commit(latest)
         latest = latest_table.read()
-        as_of_row = latest.agg(F.max("created_at").alias("m")).first()
-        if as_of_row is None or as_of_row["m"] is None:
+        # Formatted by Spark in the session's zone; a collected timestamp would be in this process's own.
+        as_of = latest.agg(F.date_format(F.max("created_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()["m"]
+        if as_of is None:
             return
-        as_of = as_of_row["m"].strftime("%Y-%m-%d %H:%M:%S.%f")
         contacts = t.contact_history
         prev = earlier_batches(spark, f"{out}/contact_history", batch_id)
         if prev is not None:
             contacts = contacts.unionByName(prev.drop("batch"), allowMissingColumns=True)
-        sel = sms_eligible(latest, t.category_mappings, contacts, as_of, limit=limit).persist()
+        sel = sms_eligible(latest, t.category_mappings, contacts, as_of, limit=None).persist()
         try:
             new_contacts, triggers = batch_records(sel, as_of)
             write_batch(batch_outbox(sel), f"{out}/outbox", batch_id)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leadframe.session import prepare
-from leadframe.sources.sinks import path_exists, read_batches, write_batch
+from leadframe.sources.sinks import has_files, read_batches, write_batch
 from leadframe.sources.tables import SCHEMAS, table_path
 
 
@@ -58,7 +58,7 @@ def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
 
 def earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None when nothing was written yet."""
-    if not path_exists(spark, sink):
+    if not has_files(spark, sink):
         return None
     return read_batches(spark, sink).filter(f"batch < {int(batch_id)}")
 

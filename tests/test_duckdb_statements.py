@@ -16,7 +16,7 @@ from tests.frames import assert_same_rows
 MODULES = [rollups, dashboard, reports, ingest, decisions, storage, pages]
 ORDERED = {"ping_log", "sms_eligible", "list_categories", "list_mappings", "page_geo", "page_lead_scores",
            "page_publisher_quality", "page_daily_stats", "page_phone_profile", "page_mid_term", "page_contacts", "page_triggers",
-           "page_dnc", "sms_batch"}
+           "page_dnc", "page_outcomes", "sms_batch"}
 
 
 def job_for(name):
@@ -30,7 +30,7 @@ def job_for(name):
 def duck_over(root):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in LEAD_TABLES:
+    for t in [*LEAD_TABLES, "outcome_events"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(root, t)}')")
     return con
 
