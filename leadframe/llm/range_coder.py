@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 # Short runs get shorter blocks, so that there are enough of them to code side by side.
 LEAST_BLOCKS, LEAST_BLOCK_IDS = 1024, 256
 
