@@ -4,50 +4,29 @@ Rule: within a key, rows are taken in (time, id) order; the first row is
 accepted; a later row is a duplicate when it is less than ``window`` after
 the most recent *accepted* row; duplicates do not extend the window.
 
-The decision is an order-dependent fold, but it restarts at every gap of at
-least ``window`` between consecutive rows of a key: the row after such a gap
-is always accepted.  So the rows are cut into segments at those gaps (found
-with the bucketed running maximum of :mod:`leadframe.operators.asof`, never a
-whole-key window), and each (key, segment) is folded independently by a
-vectorised pandas function.  A key with a large share of the rows is split
-into as many tasks as it has segments.
-
-A segment can still be long: a key that never pauses for ``window`` forms one.
-Segments above ``max_segment_rows`` are therefore resolved without a fold:
-each row gets a pointer to the row that would be accepted next if it were
-accepted (the first row at least ``window`` later), the pointers are doubled
-(binary lifting, one join on row id per doubling), and the accepted rows are
-the ones reachable from the segment's first row.  Every join is on a unique
-row id, so no task receives a whole key.
+The decision restarts at every gap of at least ``window`` between consecutive
+rows of a key: the row after such a gap is always accepted.  So the rows are cut
+into segments at those gaps (found with the bucketed running maximum of
+:mod:`leadframe.operators.asof`, never a whole-key window).
+
+Within a segment each row gets a pointer to the row that would be accepted next
+if it were accepted (the first row at least ``window`` later), the pointers are
+doubled (one join on row id per doubling), and the accepted rows are the ones
+reachable from the segment's first row.  Every join is on a unique row id, so no
+task receives a whole key, even one that never pauses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from leadframe.operators.asof import running_max
-from leadframe.operators.joins import lookup
 from leadframe.session import checkpoint_root
 
 
-def fold_ttl(times: np.ndarray, window: int) -> np.ndarray:
-    """Duplicate flags for sorted times (same unit as ``window``)."""
-    dup = np.zeros(len(times), dtype=bool)
-    last = None
-    for i, t in enumerate(times):
-        if last is not None and t - last < window:
-            dup[i] = True
-        else:
-            last = t
-    return dup
-
-
 def with_segments(df: DataFrame, keys: Sequence[str], t_micros: str, tie: str, window_micros: int,
                   bucket_seconds: int = 3600) -> DataFrame:
     """Add ``_seg``: the (time, id) of the first row of the row's gap-separated segment."""
@@ -92,7 +71,7 @@ def chain_accepts(rows: DataFrame, group: Sequence[str], window: int, bucket_sec
 
 
 def ttl_dedup(df: DataFrame, keys: Sequence[str], ts: str, tie: str, window_seconds: int,
-              out: str = "is_dup", bucket_seconds: int = 3600, max_segment_rows: int = 1_000_000) -> DataFrame:
+              out: str = "is_dup", bucket_seconds: int = 3600) -> DataFrame:
     """``df`` (keys, ts, tie and any other columns) with a boolean ``out`` duplicate flag.
 
     ``tie`` must make (keys, ts, tie) unique.  Key columns may be NULL only if
@@ -102,44 +81,16 @@ def ttl_dedup(df: DataFrame, keys: Sequence[str], ts: str, tie: str, window_seco
     d = df.withColumn("_ts", F.col(ts)).withColumn("_t", F.unix_micros(F.col(ts)))
     d = with_segments(d, keys, "_t", tie, window, bucket_seconds)
     d = d.withColumn("_seg_t", F.col("_seg.t")).withColumn("_seg_i", F.col("_seg.i")).drop("_seg")
-    # The segmented rows feed the size check and both folds: computed once, lineage cut.
+    # The segmented rows are read several times below: computed once, lineage cut.
     checkpoint_root(d.sparkSession)
     d = d.checkpoint()
-    flags_schema = StructType([StructField(tie, LongType()), StructField(out, BooleanType())])
     group = [*keys, "_seg_t", "_seg_i"]
-
-    def fold(batches):
-        # Rows arrive sorted by (segment, time, id); a new segment resets the fold,
-        # and the state carries across Arrow batches of the same partition.
-        current, last = None, None
-        for pdf in batches:
-            seg = list(zip(*(pdf[c].tolist() for c in group)))
-            times = pdf["_t"].to_numpy(dtype=np.int64)
-            dup = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                if seg[i] != current:
-                    current, last = seg[i], None
-                t = times[i]
-                if last is not None and t - last < window:
-                    dup[i] = True
-                else:
-                    last = t
-            yield pd.DataFrame({tie: pdf[tie].to_numpy(dtype=np.int64), out: dup})
-
-    rows = d.select(*group, "_t", tie)
-    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max_segment_rows)
-    big = sizes.select(*group).checkpoint()
-    n_big = big.count()
-    small_rows = rows.join(lookup(big), list(group), "left_anti") if n_big else rows
-    flags = (
-        small_rows.repartition(*group)
-        .sortWithinPartitions(*group, "_t", tie)
-        .mapInPandas(fold, flags_schema)
-    )
-    if n_big:
-        big_rows = rows.join(big, list(group), "left_semi").withColumnRenamed(tie, "id")
-        accepted = chain_accepts(big_rows, group, window, bucket_seconds).withColumn("_acc", F.lit(True))
-        big_flags = big_rows.join(accepted, "id", "left").select(
-            F.col("id").alias(tie), F.col("_acc").isNull().alias(out))
-        flags = flags.unionByName(big_flags)
-    return d.drop("_ts", "_t", "_seg_t", "_seg_i").join(flags, tie, "inner")
+    rows = d.select(*group, "_t", F.col(tie).alias("id"))
+    later = rows.filter(F.col("id") != F.col("_seg_i"))
+    # A row alone in its segment is accepted; only longer segments need their pointers.
+    followed = later.select(F.col("_seg_i").alias("id")).distinct()
+    first = rows.filter(F.col("id") == F.col("_seg_i")).join(followed, "id", "left_semi")
+    accepted = chain_accepts(later.unionByName(first), group, window, bucket_seconds).select(F.col("id").alias("_acc"))
+    j = d.join(accepted, F.col(tie) == F.col("_acc"), "left")
+    j = j.withColumn(out, (F.col(tie) != F.col("_seg_i")) & F.col("_acc").isNull())
+    return j.drop("_ts", "_t", "_seg_t", "_seg_i", "_acc")

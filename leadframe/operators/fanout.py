@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadframe.operators.joins import lookup
 
 CATCH_ALL = "*"
 
@@ -52,7 +51,7 @@ def record_pairs(records: DataFrame, id_col: str, fields: Sequence[str]) -> Data
 
 def fanout_match(records: DataFrame, endpoints: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
     """One row (id, endpoint) per record and enabled endpoint whose rules all match."""
-    rules = lookup(rule_pairs(endpoints))
+    rules = rule_pairs(endpoints)
     hits = record_pairs(records, id_col, fields).join(rules, ["field", "value"], "inner")
     counted = hits.groupBy(id_col, "endpoint", "n_rules").agg(F.count(F.lit(1)).alias("_hits"))
     return counted.filter(F.col("_hits") == F.col("n_rules")).select(id_col, "endpoint")

@@ -33,10 +33,12 @@ def where_optional(
 
 
 def between_times(df: DataFrame, col: str, since: str | None = None, date_from: str | None = None,
-                  date_to: str | None = None) -> DataFrame:
-    """``since`` is exclusive; ``date_from``/``date_to`` are inclusive UTC days."""
+                  date_to: str | None = None, until: str | None = None) -> DataFrame:
+    """``since`` is exclusive, ``until`` inclusive; ``date_from``/``date_to`` are inclusive UTC days."""
     if since is not None:
         df = df.filter(F.col(col) > F.to_timestamp(F.lit(since)))
+    if until is not None:
+        df = df.filter(F.col(col) <= F.to_timestamp(F.lit(until)))
     if date_from is not None:
         df = df.filter(F.to_date(col) >= F.to_date(F.lit(date_from)))
     if date_to is not None:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadframe.operators.joins import first_category, lookup
+from leadframe.operators.joins import first_category
 from leadframe.settings import BLOCKED_LINE_TYPES, DEFAULT_VERTICAL, VERTICALS
 
 
@@ -30,7 +30,7 @@ def with_publisher_gate(df: DataFrame, mappings: DataFrame, publisher_col: str =
 
     NULL and unknown publishers pass.
     """
-    rules = lookup(publisher_rules(mappings))
+    rules = publisher_rules(mappings)
     j = df.join(rules, df[publisher_col] == rules["_gate_publisher"], "left")
     passed = F.col(publisher_col).isNull() | F.col("_gate_publisher").isNull() | F.coalesce(
         F.col("_gate_enabled"), F.lit(True)
@@ -50,7 +50,7 @@ def with_vertical(df: DataFrame, mappings: DataFrame, campaign_col: str = "campa
     Campaign text must match exactly; NULL campaigns, unmapped campaigns and
     verticals outside ``verticals`` get ``default``.
     """
-    first = lookup(
+    first = (
         first_category(mappings).select(F.col("campaign").alias("_v_campaign"), F.col("vertical").alias("_v_vertical"))
     )
     j = df.join(first, df[campaign_col] == first["_v_campaign"], "left")

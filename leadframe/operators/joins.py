@@ -2,9 +2,8 @@
 
 The fact tables (pings, bid responses, triggers, contacts) are joined on ping
 id, a unique key, so those joins never skew.  Configuration tables (category
-and route mappings, endpoints) are broadcast, but only after their row count
-has been checked against a bound; past the bound the join is left to the
-planner (sort-merge, re-planned by AQE at run time).
+and route mappings, endpoints) carry no hint: Spark broadcasts a side below
+``spark.sql.autoBroadcastJoinThreshold`` bytes and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -12,18 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadframe.settings import BROADCAST_MAX_ROWS
-
-
-def lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def response_columns(responses: DataFrame) -> DataFrame:
     """Bid response columns under names that do not clash with ping columns."""
@@ -49,7 +36,7 @@ def enabled_categories(mappings: DataFrame) -> DataFrame:
     return mappings.filter(F.col("enabled"))
 
 
-def with_categories(df: DataFrame, mappings: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def with_categories(df: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each row with every enabled category mapping of exactly its campaign.
 
     Several mappings of one campaign fan the row out; that multiplicity is part
@@ -58,7 +45,6 @@ def with_categories(df: DataFrame, mappings: DataFrame, max_rows: int = BROADCAS
     cat = enabled_categories(mappings).select(
         F.col("campaign").alias("_cat_campaign"), F.col("vertical").alias("cat_vertical")
     )
-    cat = lookup(cat, max_rows)
     return df.join(cat, df["campaign"] == cat["_cat_campaign"], "left").drop("_cat_campaign")
 
 

@@ -110,8 +110,9 @@ def route_calls(calls: DataFrame, pings: DataFrame, responses: DataFrame) -> Dat
                      F.col("campaign").alias("ping_campaign"))
     r = latest_by(responses.filter(F.col("routing_number").isNotNull()), ["ping_id"], ["created_at", "id"],
                   ["routing_number", "bid_amount", "buyer_id"], prefix="_r_").withColumnRenamed("ping_id", "_rping")
-    j = calls.join(p, (F.col("ping_id") == F.col("_pid")) & (F.col("publisher_id") == F.col("_ppub")), "left")
-    j = j.join(r, F.col("_pid") == F.col("_rping"), "left")
+    # Responses meet the pings first: calls without a ping would all have the same NULL key.
+    answered = p.join(r, F.col("_pid") == F.col("_rping"), "left")
+    j = calls.join(answered, (F.col("ping_id") == F.col("_pid")) & (F.col("publisher_id") == F.col("_ppub")), "left")
     return j.select(
         "call_id", "ping_id", "publisher_id", F.col("_pid").isNotNull().alias("ping_found"), "ping_phone",
         "ping_campaign", F.col("_r_id").alias("response_id"), F.col("_r_routing_number").alias("routing_number"),

@@ -21,14 +21,19 @@ from leadframe.operators.joins import with_responses
 from leadframe.sources.tables import Tables
 
 
-def recent_pings(pings: DataFrame, as_of: str | None = None, hours: int = 24 * 7) -> DataFrame:
-    """Pings created at or after ``as_of`` minus ``hours``."""
+def recent_pings(pings: DataFrame, as_of: str | None = None, hours: int | None = 24 * 7,
+                 campaign: str | None = None, publisher_id: str | None = None) -> DataFrame:
+    """Pings created at or after ``as_of`` minus ``hours`` (None: all), of one campaign or publisher if given."""
+    pings = where_optional(pings, eq={"campaign": campaign, "publisher_id": publisher_id})
+    if hours is None:
+        return pings
     return pings.filter(F.col("created_at") >= as_of_ts(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours)))
 
 
-def stats_summary(pings: DataFrame, responses: DataFrame, as_of: str | None = None, days: int = 7) -> DataFrame:
+def stats_summary(pings: DataFrame, responses: DataFrame, as_of: str | None = None, days: int | None = 7,
+                  campaign: str | None = None, publisher_id: str | None = None) -> DataFrame:
     """One-row summary of the period: volume, duplicates, bids, wins, response times, rates."""
-    p = recent_pings(pings.select("id", "is_duplicate", "created_at"), as_of, 24 * days)
+    p = recent_pings(pings, as_of, days and 24 * days, campaign, publisher_id)
     j = with_responses(p, responses)
     a = j.agg(
         F.count(F.lit(1)).alias("total_pings"),
@@ -64,9 +69,10 @@ def stats_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return stats_summary(t.pings, t.bid_responses)
 
 
-def hourly_volume(pings: DataFrame, responses: DataFrame, as_of: str | None = None, hours: int = 24) -> DataFrame:
+def hourly_volume(pings: DataFrame, responses: DataFrame, as_of: str | None = None, hours: int | None = 24,
+                  campaign: str | None = None, publisher_id: str | None = None) -> DataFrame:
     """Pings, bids and mean response time per UTC (day, hour) of the last ``hours``."""
-    p = recent_pings(pings.select("id", "created_at"), as_of, hours)
+    p = recent_pings(pings, as_of, hours, campaign, publisher_id)
     j = with_responses(p, responses)
     return j.groupBy(F.to_date("created_at").alias("day"), F.hour("created_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("pings"),
@@ -80,9 +86,10 @@ def hourly_volume_job(spark: SparkSession, root: str) -> DataFrame:
     return hourly_volume(t.pings, t.bid_responses)
 
 
-def by_campaign(pings: DataFrame, responses: DataFrame, as_of: str | None = None, days: int = 7) -> DataFrame:
+def by_campaign(pings: DataFrame, responses: DataFrame, as_of: str | None = None, days: int | None = 7,
+                  campaign: str | None = None, publisher_id: str | None = None) -> DataFrame:
     """Per campaign (exact text, NULL a group) volume, bids, wins, timings and percent rates."""
-    p = recent_pings(pings.select("id", "campaign", "created_at"), as_of, 24 * days)
+    p = recent_pings(pings, as_of, days and 24 * days, campaign, publisher_id)
     j = with_responses(p, responses)
     a = j.groupBy("campaign").agg(
         F.count(F.lit(1)).alias("total_pings"),
@@ -104,9 +111,10 @@ def by_campaign_job(spark: SparkSession, root: str) -> DataFrame:
     return by_campaign(t.pings, t.bid_responses)
 
 
-def speed_buckets(pings: DataFrame, responses: DataFrame, as_of: str | None = None, days: int = 7) -> DataFrame:
+def speed_buckets(pings: DataFrame, responses: DataFrame, as_of: str | None = None, days: int | None = 7,
+                  campaign: str | None = None, publisher_id: str | None = None) -> DataFrame:
     """Response counts below 10 ms, 10-24, 25-44 and 45 ms or more for recent pings."""
-    p = recent_pings(pings.select("id", "created_at"), as_of, 24 * days).select(F.col("id").alias("_pid"))
+    p = recent_pings(pings, as_of, days and 24 * days, campaign, publisher_id).select(F.col("id").alias("_pid"))
     r = responses.filter(F.col("response_time_ms").isNotNull()).select("ping_id", "response_time_ms")
     j = r.join(p, r["ping_id"] == p["_pid"], "left_semi")
     ms = F.col("response_time_ms")
@@ -137,6 +145,7 @@ def ping_log(
     campaign: str | None = None,
     won: bool | None = None,
     since: str | None = None,
+    until: str | None = None,
     limit: int = 100,
 ) -> DataFrame:
     """Newest pings with their bid outcome, masked phone and default status.
@@ -146,9 +155,8 @@ def ping_log(
     """
     p = pings.select("id", "phone", "publisher_id", "campaign", "created_at")
     p = where_optional(p, eq={"publisher_id": publisher_id, "campaign": campaign})
-    p = between_times(p, "created_at", since=since)
+    p = between_times(p, "created_at", since=since, until=until)
     j = filter_won(with_responses(p, responses), won)
-    limit = max(1, min(int(limit), 500))
     top = j.orderBy(F.desc("created_at"), F.desc("id"), F.desc_nulls_last("response_id")).limit(limit)
     return top.select(
         "id",

@@ -18,24 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadframe.functions.columns import add_country_code, days_before, list_id_int
-from leadframe.operators.joins import enabled_categories, first_category, lookup
+from leadframe.operators.joins import enabled_categories, first_category
 from leadframe.operators.latest import latest_by
+from leadframe.session import checkpoint_root
 from leadframe.settings import DEFAULT_AS_OF, DEFAULT_SMS_LIST, SMS_BATCH_LIMIT, SUPPRESSION_DAYS
 from leadframe.sources.tables import Tables
 
 
 def phones_with_zip(pings: DataFrame) -> DataFrame:
-    """Distinct phones having at least one ping with a zip."""
-    return pings.filter(F.col("zip").isNotNull()).select(F.col("phone").alias("_zp")).distinct()
+    """Distinct phones having at least one ping with a zip.
+
+    Written out, so that Spark can split a phone with very many leads in the join that follows.
+    """
+    checkpoint_root(pings.sparkSession)
+    return pings.filter(F.col("zip").isNotNull()).select(F.col("phone").alias("_zp")).distinct().checkpoint()
 
 
 def recently_contacted(contacts: DataFrame, as_of: str | None = None, days: int = SUPPRESSION_DAYS,
                        contact_type: str = "sms") -> DataFrame:
-    """Distinct phones with a contact of ``contact_type`` at or after now minus ``days``."""
+    """Distinct phones with a contact of ``contact_type`` at or after now minus ``days``, written out as above."""
+    checkpoint_root(contacts.sparkSession)
     c = contacts.filter(
         (F.col("contact_type") == contact_type) & (F.col("contacted_at") >= days_before(as_of, days))
     )
-    return c.select(F.col("phone").alias("_rp")).distinct()
+    return c.select(F.col("phone").alias("_rp")).distinct().checkpoint()
 
 
 def decide_rtb(mid_term: DataFrame, pings: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def decide_rtb_job(spark: SparkSession, root: str) -> DataFrame:
 def _sms_evidence(leads: DataFrame, contacts: DataFrame, mappings: DataFrame, as_of: str | None,
                   days: int) -> DataFrame:
     rc = recently_contacted(contacts, as_of, days)
-    fc = lookup(first_category(mappings).select(
+    fc = (first_category(mappings).select(
         F.col("campaign").alias("_fc_campaign"), F.col("category_key").alias("_fc_key"),
         F.col("list_id").alias("_fc_list")))
     j = leads.join(rc, F.col("phone") == F.col("_rp"), "left").join(
@@ -157,7 +163,7 @@ def sms_eligible(pings: DataFrame, mappings: DataFrame, contacts: DataFrame, as_
     """
     latest = latest_by(pings, ["phone"], ["created_at", "id"], ["campaign"])
     latest = latest.select("phone", F.col("id").alias("ping_id"), "campaign", "created_at")
-    cat = lookup(enabled_categories(mappings).select(
+    cat = (enabled_categories(mappings).select(
         F.col("campaign").alias("_m_campaign"), "category_key", "list_id", F.col("vertical")))
     j = latest.join(cat, F.col("campaign") == F.col("_m_campaign"), "inner")
     rc = recently_contacted(contacts, as_of, days)
@@ -261,20 +267,18 @@ def sms_targets(requests: DataFrame, pings: DataFrame, mappings: DataFrame,
     smallest key.  Requests that resolve to no ping keep NULL ping columns.
     """
     p = pings.select(F.col("id").alias("_pid"), F.col("phone").alias("_pphone"),
-                     F.col("campaign").alias("_pcampaign"), F.col("created_at").alias("_pat"))
-    by_id = requests.join(p, F.col("ping_id") == F.col("_pid"), "left")
+                     F.col("campaign").alias("_pcampaign"))
+    # The two kinds of request are resolved apart, so that neither shuffles the other's NULL keys.
+    by_id = requests.filter(F.col("ping_id").isNotNull()).join(p, F.col("ping_id") == F.col("_pid"), "left")
     latest = latest_by(pings.filter(F.col("campaign").isNotNull()), ["phone", "campaign"], ["created_at", "id"], [],
                        prefix="_l_")
-    latest = latest.select(F.col("phone").alias("_lphone"), F.col("campaign").alias("_lcampaign"),
-                           "_l_id", "_l_created_at")
-    j = by_id.join(latest, (F.col("ping_id").isNull()) & (F.col("phone") == F.col("_lphone"))
-                   & (F.col("campaign") == F.col("_lcampaign")), "left")
-    resolved_id = F.when(F.col("ping_id").isNotNull(), F.col("_pid")).otherwise(F.col("_l_id"))
-    resolved_phone = F.when(F.col("ping_id").isNotNull(), F.col("_pphone")).otherwise(F.col("_lphone"))
-    resolved_campaign = F.when(F.col("ping_id").isNotNull(), F.col("_pcampaign")).otherwise(F.col("_lcampaign"))
-    j = j.select("request_id", resolved_id.alias("resolved_ping_id"), resolved_phone.alias("resolved_phone"),
-                 resolved_campaign.alias("resolved_campaign"))
-    fc = lookup(first_category(mappings))
+    latest = latest.select(F.col("phone").alias("_lphone"), F.col("campaign").alias("_lcampaign"), "_l_id")
+    by_phone = requests.filter(F.col("ping_id").isNull()).join(
+        latest, (F.col("phone") == F.col("_lphone")) & (F.col("campaign") == F.col("_lcampaign")), "left")
+    resolved = ["resolved_ping_id", "resolved_phone", "resolved_campaign"]
+    j = by_id.select("request_id", "_pid", "_pphone", "_pcampaign").toDF("request_id", *resolved).unionByName(
+        by_phone.select("request_id", "_l_id", "_lphone", "_lcampaign").toDF("request_id", *resolved))
+    fc = first_category(mappings)
     j = j.join(fc, F.col("resolved_campaign") == F.col("campaign"), "left")
     return j.select(
         "request_id",

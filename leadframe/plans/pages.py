@@ -1,7 +1,7 @@
 """Read views: filtered, ordered pages over tables and rollups.
 
 Only the filters a caller supplies become predicates (pushed into the scan),
-page sizes are clamped, and every order ends on a unique key so offset
+and every order ends on a unique key so offset
 paging is stable.  ``orderBy(...).limit(n)`` runs as a per-partition top-n
 followed by a merge, so a page never sorts the whole table on one task.
 """
@@ -18,13 +18,6 @@ from leadframe.plans.rollups import publisher_quality_job
 from leadframe.sources.tables import Tables, table_path
 
 
-def clamp(value: int | None, default: int, lo: int, hi: int) -> int:
-    """A page parameter within [lo, hi], ``default`` when not given."""
-    if value is None:
-        return default
-    return max(lo, min(int(value), hi))
-
-
 def page(df: DataFrame, order: Sequence[Column], limit: int, offset: int = 0,
          filters: Sequence[Column] = ()) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of ``df`` filtered and ordered."""
@@ -37,43 +30,43 @@ def page(df: DataFrame, order: Sequence[Column], limit: int, offset: int = 0,
 
 
 def page_daily_stats_job(spark: SparkSession, root: str, vertical: str = "health", date_from: str = "2024-05-01",
-                         date_to: str = "2024-05-31", limit: int | None = None) -> DataFrame:
+                         date_to: str = "2024-05-31", limit: int | None = None, offset: int = 0) -> DataFrame:
     df = daily_stats_job(spark, root)
     flt = [F.col("vertical") == vertical, F.col("stat_date").between(F.to_date(F.lit(date_from)),
                                                                       F.to_date(F.lit(date_to)))]
     order = [F.desc("stat_date"), F.asc("vertical"), F.asc("campaign"), F.asc_nulls_first("publisher_id")]
-    out = page(df, order, clamp(limit, 90, 1, 500), filters=flt)
+    out = page(df, order, 90 if limit is None else limit, offset, filters=flt)
     return out.select("stat_date", "vertical", "campaign", "publisher_id", "total_pings", "total_bids",
                       "total_revenue")
 
 
 def page_publisher_quality_job(spark: SparkSession, root: str, min_pings: int = 10, tier: str | None = None,
-                               limit: int | None = None) -> DataFrame:
+                               limit: int | None = None, offset: int = 0) -> DataFrame:
     df = publisher_quality_job(spark, root)
     flt = [F.col("total_pings") >= min_pings] + ([F.col("tier") == tier] if tier else [])
     order = [F.desc("quality_score"), F.asc("publisher_id"), F.asc("vertical")]
-    out = page(df, order, clamp(limit, 100, 1, 500), filters=flt)
+    out = page(df, order, 100 if limit is None else limit, offset, filters=flt)
     return out.select("publisher_id", "vertical", "total_pings", "quality_score", "tier")
 
 
 def page_phone_profile_job(spark: SparkSession, root: str, publisher_id: str = "pub_1000",
-                           limit: int | None = None) -> DataFrame:
+                           limit: int | None = None, offset: int = 0) -> DataFrame:
     df = phone_profile_job(spark, root)
-    out = page(df, [F.desc("last_seen_at"), F.asc("phone")], clamp(limit, 100, 1, 500),
+    out = page(df, [F.desc("last_seen_at"), F.asc("phone")], 100 if limit is None else limit, offset,
                filters=[F.col("publisher_id") == publisher_id])
     return out.select("phone", "zip", "publisher_id", "total_pings", "last_seen_at", "sms_state")
 
 
-def page_geo_job(spark: SparkSession, root: str, min_pings: int = 5, limit: int | None = None) -> DataFrame:
+def page_geo_job(spark: SparkSession, root: str, min_pings: int = 5, limit: int | None = None, offset: int = 0) -> DataFrame:
     df = geo_intelligence_job(spark, root)
-    out = page(df, [F.desc("total_pings"), F.asc("zip")], clamp(limit, 200, 1, 1000),
+    out = page(df, [F.desc("total_pings"), F.asc("zip")], 200 if limit is None else limit, offset,
                filters=[F.col("total_pings") >= min_pings])
     return out.select("zip", "total_pings", "total_bids", "bid_rate")
 
 
-def page_lead_scores_job(spark: SparkSession, root: str, tier: str = "warm", limit: int | None = None) -> DataFrame:
+def page_lead_scores_job(spark: SparkSession, root: str, tier: str = "warm", limit: int | None = None, offset: int = 0) -> DataFrame:
     df = lead_scores_job(spark, root)
-    out = page(df, [F.desc("score"), F.asc("phone"), F.asc("vertical")], clamp(limit, 100, 1, 500),
+    out = page(df, [F.desc("score"), F.asc("phone"), F.asc("vertical")], 100 if limit is None else limit, offset,
                filters=[F.col("tier") == tier])
     return out.select("phone", "vertical", "score", "tier")
 
@@ -81,30 +74,29 @@ def page_lead_scores_job(spark: SparkSession, root: str, tier: str = "warm", lim
 def page_mid_term_job(spark: SparkSession, root: str, vertical: str = "medicare",
                       seq_state: str = "enrichment_needed", page_no: int = 2, size: int = 50) -> DataFrame:
     df = Tables(spark, root).mid_term
-    size = clamp(size, 50, 1, 200)
     page_no = max(1, int(page_no))
     out = page(df, [F.desc("created_at"), F.desc("id")], size, (page_no - 1) * size,
                filters=[F.col("vertical") == vertical, F.col("seq_state") == seq_state])
     return out.select("id", "ping_id", "phone", "campaign", "created_at")
 
 
-def page_contacts_job(spark: SparkSession, root: str, phone: str = "3125550142", limit: int = 100) -> DataFrame:
+def page_contacts_job(spark: SparkSession, root: str, phone: str = "3125550142", limit: int | None = None, offset: int = 0) -> DataFrame:
     df = Tables(spark, root).contact_history
-    out = page(df, [F.desc("contacted_at"), F.desc("id")], clamp(limit, 100, 1, 500),
+    out = page(df, [F.desc("contacted_at"), F.desc("id")], 100 if limit is None else limit, offset,
                filters=[F.col("phone") == phone])
     return out.select("id", "contact_type", "channel", "campaign", "contacted_at")
 
 
-def page_triggers_job(spark: SparkSession, root: str, flow: str = "sms", limit: int = 200) -> DataFrame:
+def page_triggers_job(spark: SparkSession, root: str, flow: str = "sms", limit: int | None = None, offset: int = 0) -> DataFrame:
     df = Tables(spark, root).sequence_triggers
-    out = page(df, [F.desc("triggered_at"), F.desc("id")], clamp(limit, 200, 1, 1000),
+    out = page(df, [F.desc("triggered_at"), F.desc("id")], 200 if limit is None else limit, offset,
                filters=[F.col("flow") == flow])
     return out.select("id", "ping_id", "phone", "action", "category_matched", "triggered_at")
 
 
-def page_dnc_job(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
+def page_dnc_job(spark: SparkSession, root: str, limit: int | None = None, offset: int = 0) -> DataFrame:
     df = Tables(spark, root).dnc_list
-    out = page(df, [F.desc("added_at"), F.desc("id")], clamp(limit, 100, 1, 500))
+    out = page(df, [F.desc("added_at"), F.desc("id")], 100 if limit is None else limit, offset)
     return out.select("id", "phone", "source", "reason", "added_at", "expires_at")
 
 

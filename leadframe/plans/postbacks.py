@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadframe.functions.columns import as_of_ts, list_id_int
 from leadframe.operators.gates import line_type_pass
-from leadframe.operators.joins import first_category, lookup
+from leadframe.operators.joins import first_category
 from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge, new_rows
 from leadframe.operators.stages import Stage, run_stages
@@ -38,7 +38,7 @@ def resolve_postback(postbacks: DataFrame, pings: DataFrame, mid_term: DataFrame
     aggregate every stored ping.
     """
     if narrow:
-        phones = lookup(postbacks.select(F.col("phone").alias("_pb_phone"))
+        phones = (postbacks.select(F.col("phone").alias("_pb_phone"))
                         .filter(F.col("_pb_phone").isNotNull()).distinct())
         pings = pings.join(phones, F.col("phone") == F.col("_pb_phone"), "left_semi")
     vals = ["publisher_id", "line_type"]
@@ -76,7 +76,7 @@ def resolve_postback_job(spark: SparkSession, root: str) -> DataFrame:
 
 def with_category(postbacks: DataFrame, mappings: DataFrame) -> DataFrame:
     """Add the campaign's first enabled category: cat_key, cat_list_id, cat_vertical."""
-    fc = lookup(first_category(mappings)).select(
+    fc = first_category(mappings).select(
         F.col("campaign").alias("_c_campaign"), F.col("category_key").alias("cat_key"),
         F.col("list_id").alias("cat_list_id"), F.col("vertical").alias("cat_vertical"))
     return postbacks.join(fc, F.col("campaign") == F.col("_c_campaign"), "left").drop("_c_campaign")
@@ -99,7 +99,7 @@ def with_dnc(df: DataFrame, dnc: DataFrame, as_of: str | None = None) -> DataFra
     a = active_dnc(dnc, as_of).groupBy(F.col("phone").alias("_d_phone")).agg(
         F.min(F.struct("source", "reason")).alias("_d")
     )
-    j = df.join(lookup(a), F.col("phone") == F.col("_d_phone"), "left")
+    j = df.join(a, F.col("phone") == F.col("_d_phone"), "left")
     return j.select(
         *df.columns,
         F.col("_d_phone").isNotNull().alias("dnc_hit"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadframe.operators.asof import running_max
 from leadframe.operators.dedup import ttl_dedup
-from leadframe.operators.joins import enabled_categories, lookup
+from leadframe.operators.joins import enabled_categories
 from leadframe.session import checkpoint_root
 from leadframe.settings import DEDUP_WINDOW_SECONDS, SUPPRESSION_DAYS
 from leadframe.sources.tables import Tables
@@ -38,7 +38,7 @@ def dedup_ttl_job(spark: SparkSession, root: str) -> DataFrame:
 def _sms_candidates(pings: DataFrame, contacts: DataFrame, mappings: DataFrame, window_micros: int,
                     bucket_seconds: int) -> DataFrame:
     """Pings with in_category and contact_blocked (an SMS contact within the window, at or before it)."""
-    cats = lookup(enabled_categories(mappings).select(F.col("campaign").alias("_cc")).distinct())
+    cats = enabled_categories(mappings).select(F.col("campaign").alias("_cc")).distinct()
     p = pings.select("id", "phone", "created_at", "campaign").join(cats, F.col("campaign") == F.col("_cc"), "left")
     p = p.select("id", "phone", "created_at", F.col("_cc").isNotNull().alias("in_category"))
     c = contacts.filter(F.col("contact_type") == "sms").select("phone", F.col("contacted_at").alias("created_at"))

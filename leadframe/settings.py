@@ -45,5 +45,3 @@ PING_URL_BASE = "https://lead-gateway.invalid/api/ping/"
 # to it so reruns are reproducible.  Live jobs pass their own as_of.
 DEFAULT_AS_OF = "2024-06-01 00:00:00"
 
-# Rows a lookup table may hold before it is no longer broadcast.
-BROADCAST_MAX_ROWS = 200_000

@@ -1,7 +1,7 @@
 """Table sinks: versioned atomic rewrites and idempotent per-batch appends.
 
 A rewrite (merge result, pruned table, trimmed payloads) is written to a new
-version folder; only after the write succeeds is a new ``_CURRENT.<time>``
+version folder; only after the write succeeds is a new ``_CURRENT.<number>``
 pointer published (temporary file renamed to a fresh name).  Readers take the
 newest pointer, so they see the old version or the new one, never a
 half-written table.  Nothing is replaced or deleted; old versions and
@@ -14,6 +14,7 @@ of adding a second copy.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
@@ -45,33 +46,35 @@ def _read_all(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _latest_pointer(spark: SparkSession, base: str, prefix: str) -> str | None:
-    """Text of the newest ``<prefix>.<time>-<id>`` pointer file under ``base``, or None."""
+def _latest_pointer(spark: SparkSession, base: str, prefix: str) -> tuple[int, str | None]:
+    """Number and text of the newest ``<prefix>.<number>`` pointer file under ``base``; (0, None) without one."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
-        return None
+        return 0, None
     names = [st.getPath().getName() for st in fs.listStatus(p)]
     names = sorted(n for n in names if n.startswith(prefix + ".") and not n.endswith(".tmp"))
-    return _read_all(spark, f"{base}/{names[-1]}") if names else None
+    return (int(names[-1].rsplit(".", 1)[1]), _read_all(spark, f"{base}/{names[-1]}")) if names else (0, None)
 
 
-def _publish_pointer(spark: SparkSession, base: str, prefix: str, text: str) -> None:
-    """Publish a new pointer file: written under a temporary name, then renamed to a fresh name.
+def _publish_pointer(spark: SparkSession, base: str, prefix: str, text: str, replaces: int) -> int:
+    """Publish the pointer that follows number ``replaces``: written under a temporary name, then renamed.
 
-    Pointer names sort by time, readers take the newest, and no file is ever
+    Fails if another writer has published that number since. Readers take the highest number, and no file is ever
     replaced or deleted, so a reader sees either the old or the new pointer.
     """
     fs, _ = _fs(spark, base)
     jvm = spark.sparkContext._jvm
-    name = f"{prefix}.{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.tmp")
+    name = f"{prefix}.{replaces + 1:015d}"
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.{uuid.uuid4().hex[:8]}.tmp")
     out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")):
-        raise RuntimeError(f"could not publish {base}/{name}")
+    target = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")
+    if fs.exists(target) or not fs.rename(tmp, target):
+        raise RuntimeError(f"{base} was changed by another writer; {name} is not published")
+    return replaces + 1
 
 
 class VersionedTable:
@@ -80,9 +83,10 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        self._seen: int | None = None  # number of the version last looked at
 
     def current_path(self) -> str | None:
-        name = _latest_pointer(self.spark, self.base, POINTER)
+        self._seen, name = _latest_pointer(self.spark, self.base, POINTER)
         return f"{self.base}/{name}" if name else None
 
     def exists(self) -> bool:
@@ -95,14 +99,19 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
     def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as a new version and make it current; returns its path."""
+        """Write ``df`` as a new version and make it current; returns its path.
+
+        Fails if another writer has committed since this object last looked at the table.
+        """
+        if self._seen is None:
+            self.current_path()
         name = f"v-{int(time.time() * 1000):d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.base}/{name}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
-        _publish_pointer(self.spark, self.base, POINTER, name)
+        self._seen = _publish_pointer(self.spark, self.base, POINTER, name, self._seen)
         return path
 
 
@@ -176,11 +185,10 @@ class PartitionedTable:
         self.spark = spark
         self.base = base.rstrip("/")
         self.col = partition_col
+        self._seen = 0  # number of the manifest last looked at
 
     def manifest(self) -> dict[str, str]:
-        import json
-
-        text = _latest_pointer(self.spark, self.base, MANIFEST)
+        self._seen, text = _latest_pointer(self.spark, self.base, MANIFEST)
         return json.loads(text) if text else {}
 
     def read(self) -> DataFrame:
@@ -200,6 +208,7 @@ class PartitionedTable:
 
     def create(self, df: DataFrame) -> None:
         """Write every partition of ``df`` as the table."""
+        self.manifest()
         self._publish(self._write(df))
 
     def replace(self, rows: DataFrame, values: Sequence[str]) -> None:
@@ -213,6 +222,4 @@ class PartitionedTable:
         self._publish(parts)
 
     def _publish(self, parts: dict[str, str]) -> None:
-        import json
-
-        _publish_pointer(self.spark, self.base, MANIFEST, json.dumps(parts, sort_keys=True))
+        self._seen = _publish_pointer(self.spark, self.base, MANIFEST, json.dumps(parts, sort_keys=True), self._seen)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, ArrayType
 
 from leadframe.operators.asof import running_max
-from leadframe.operators.joins import enabled_categories, lookup
+from leadframe.operators.joins import enabled_categories
 from leadframe.session import work_dir
 from leadframe.settings import DEDUP_WINDOW_SECONDS, SUPPRESSION_DAYS
 from leadframe.sources.sinks import read_batches, write_batch
@@ -50,6 +50,12 @@ DECISION_SCHEMA = StructType([
 
 KEY_SEP = "\u001f"
 
+# State groups per stream. A restart finds its state by bucket, so a stream keeps its count as long as
+# its checkpoint; it doesn't depend on settings that may change between runs.
+STATE_BUCKETS = 64
+# Rows up to 72 hours late count; the hour on top keeps those that are exactly that late.
+LATENESS = "73 hours"
+
 
 def fold_decisions(anchor, ts, eligible, blocked, window: int, strict: bool):
     """Decisions for one key's sorted rows: 'accepted', 'blocked' or 'ineligible'.
@@ -130,7 +136,7 @@ def make_state_fn(window: int, strict: bool):
 
         live_keys = {keys[i] for i in keep}
         anchors = {k: a for k, a in final_anchor.items()
-                   if a is not None and (k in live_keys or wm < a + window)}
+                   if a is not None and (k in live_keys or wm <= a + window)}
         if not keep and not anchors:
             if state.exists:
                 state.remove()
@@ -167,12 +173,6 @@ def decide_stream(events: DataFrame, keys: list[str], window: int, strict: bool,
     )
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """State groups per stream: four per shuffle partition, so every state partition holds several
-    buckets and one Python call folds many keys."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def latest_decisions(spark: SparkSession, sink: str) -> DataFrame:
     """The last emitted decision of every row id."""
     rows = read_batches(spark, sink)
@@ -182,14 +182,13 @@ def latest_decisions(spark: SparkSession, sink: str) -> DataFrame:
 
 # ----------------------------------------------------------------- dedup
 def start_dedup_stream(stream: DataFrame, out: str, checkpoint: str, window_seconds: int = DEDUP_WINDOW_SECONDS,
-                       lateness: str = "72 hours", buckets: int | None = None, trigger: dict | None = None):
+                       lateness: str = LATENESS, buckets: int = STATE_BUCKETS, trigger: dict | None = None):
     """The (phone, zip) 60-second rule kept as streaming state; decisions go to ``out/decisions``."""
     ev = stream.select(
         "id", "phone", F.coalesce("zip", F.lit("null")).alias("zip_key"), "created_at",
         F.lit(True).alias("eligible"), F.lit(False).alias("blocked"),
     )
-    dec = decide_stream(ev, ["phone", "zip_key"], window_seconds * 1_000_000, True, lateness,
-                        buckets or default_buckets(stream.sparkSession))
+    dec = decide_stream(ev, ["phone", "zip_key"], window_seconds * 1_000_000, True, lateness, buckets)
     w = dec.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, f"{out}/decisions", bid))
     return start(w, checkpoint, trigger)
 
@@ -229,7 +228,7 @@ def contact_block_intervals(contacts: DataFrame, days: int = SUPPRESSION_DAYS, b
 def sms_events(pings: DataFrame, contacts: DataFrame, mappings: DataFrame, days: int = SUPPRESSION_DAYS
                ) -> DataFrame:
     """Pings (batch or stream) with eligible (campaign has an enabled category) and contact-blocked flags."""
-    cats = lookup(enabled_categories(mappings).select(F.col("campaign").alias("_cc")).distinct())
+    cats = enabled_categories(mappings).select(F.col("campaign").alias("_cc")).distinct()
     blocks = contact_block_intervals(contacts, days)
     p = pings.select("id", "phone", "campaign", "created_at").withColumn("_t", F.unix_micros("created_at"))
     p = p.join(cats, F.col("campaign") == F.col("_cc"), "left")
@@ -240,13 +239,12 @@ def sms_events(pings: DataFrame, contacts: DataFrame, mappings: DataFrame, days:
 
 
 def start_sms_suppression_stream(spark: SparkSession, root: str, stream: DataFrame, out: str, checkpoint: str,
-                                 days: int = SUPPRESSION_DAYS, lateness: str = "72 hours",
-                                 buckets: int | None = None, trigger: dict | None = None):
+                                 days: int = SUPPRESSION_DAYS, lateness: str = LATENESS,
+                                 buckets: int = STATE_BUCKETS, trigger: dict | None = None):
     """Per-phone send state seeded from the SMS contact history; decisions go to ``out/decisions``."""
     t = Tables(spark, root)
     ev = sms_events(stream, t.contact_history, t.category_mappings, days)
-    dec = decide_stream(ev, ["phone"], days * 86400 * 1_000_000, False, lateness,
-                        buckets or default_buckets(spark))
+    dec = decide_stream(ev, ["phone"], days * 86400 * 1_000_000, False, lateness, buckets)
     w = dec.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, f"{out}/decisions", bid))
     return start(w, checkpoint, trigger)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -17,6 +18,9 @@ from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import delete_keys, merge, patch
 from leadframe.operators.quantiles import exact_percentile
 from leadframe.operators.stages import Stage, run_stages
+from leadframe.plans.dashboard import stats_summary
+from leadframe.plans.decisions import sms_targets
+from leadframe.sources.sinks import VersionedTable
 
 T0 = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
@@ -145,7 +149,7 @@ def test_where_optional_ignores_missing_values(spark):
 def test_sms_request_ingest(spark):
     from leadframe.plans.ingest import ingest_sms_requests
 
-    # Made-up SMS requests: a single record, a batch over the cap, and broken text.
+    # Made-up SMS requests: a single record, a long batch, and broken text.
     uid = "123e4567-e89b-12d3-a456-426614174000"
     batch = '{"records": [' + ",".join('{"CID":"+1312555%04d","campaign":"c"}' % i for i in range(205)) + "]}"
     raw = spark.createDataFrame([
@@ -155,7 +159,7 @@ def test_sms_request_ingest(spark):
     rows = ingest_sms_requests(raw).collect()
     one = [r for r in rows if r["request_id"] == 1][0]
     assert (one["phone"], one["mts_id"], one["ping_id"], one["reject_reason"]) == ("3125550100", uid, None, None)
-    assert sum(r["request_id"] == 2 for r in rows) == 200
+    assert sum(r["request_id"] == 2 for r in rows) == 205
     assert [r["reject_reason"] for r in rows if r["request_id"] == 3] == ["campaign_missing"]
     assert [r["reject_reason"] for r in rows if r["request_id"] == 4] == ["invalid_json"]
 
@@ -167,7 +171,7 @@ def test_json_rows_keep_nulls(spark):
     assert to_json_rows(df).collect()[0]["json"] == '{"a":1,"b":null}'
 
 
-def test_ttl_dedup_long_segments_by_pointer_doubling(spark):
+def test_ttl_dedup_of_a_key_that_never_pauses(spark):
     rng = random.Random(11)
     rows, t = [], T0
     for i in range(1500):
@@ -178,9 +182,7 @@ def test_ttl_dedup_long_segments_by_pointer_doubling(spark):
         rows.append((i, "calm", "z", T0 + timedelta(seconds=rng.randrange(0, 20000))))
     df = spark.createDataFrame(rows, "id long, phone string, zk string, created_at timestamp")
     folded = {r["id"]: r["is_dup"] for r in ttl_dedup(df, ["phone", "zk"], "created_at", "id", 60).collect()}
-    lifted = {r["id"]: r["is_dup"]
-              for r in ttl_dedup(df, ["phone", "zk"], "created_at", "id", 60, max_segment_rows=0).collect()}
-    assert folded == lifted
+    assert len(folded) == len(rows)
     last = {}
     for i, k, _, ts in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
         dup = k in last and (ts - last[k]).total_seconds() < 60
@@ -189,16 +191,44 @@ def test_ttl_dedup_long_segments_by_pointer_doubling(spark):
             last[k] = ts
 
 
-def test_lookup_broadcasts_only_within_the_bound(spark):
-    from leadframe.operators.joins import lookup
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        facts = spark.range(5000).select((F.col("id") % 1000).alias("k"))
-        small_plan = facts.join(lookup(big, max_rows=5000), "k")._jdf.queryExecution().executedPlan().toString()
-        big_plan = facts.join(lookup(big, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastExchange" in small_plan
-        assert "BroadcastExchange" not in big_plan
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_a_commit_over_a_newer_version_fails(spark, tmp_path):
+    one, other = (VersionedTable(spark, str(tmp_path / "t")) for _ in range(2))
+    one.commit(spark.range(3))
+    assert one.read().count() == other.read().count() == 3
+    one.commit(spark.range(4))
+    with pytest.raises(RuntimeError, match="another writer"):
+        other.commit(spark.range(5))
+    assert other.read().count() == 4
+    other.commit(spark.range(5))
+    assert one.read().count() == 5
+
+
+def test_summary_counts_one_campaign_or_publisher(spark):
+    pings = spark.createDataFrame(
+        [(1, "a", "p", False, T0), (2, "a", "q", True, T0), (3, "b", "p", False, T0), (4, None, None, False, T0)],
+        "id long, campaign string, publisher_id string, is_duplicate boolean, created_at timestamp")
+    responses = spark.createDataFrame(
+        [(9, 1, Decimal("2.5"), True, 12, "bid", T0)],
+        "id long, ping_id long, bid_amount decimal(10,4), won boolean, response_time_ms int, bid_status string, created_at timestamp")
+
+    def counts(**chosen):
+        row = stats_summary(pings, responses, days=None, **chosen).first()
+        return row["total_pings"], row["total_won"]
+
+    assert counts() == (4, 1)
+    assert counts(campaign="a") == (2, 1)
+    assert counts(publisher_id="q") == (1, 0)
+    assert counts(campaign="b", publisher_id="q") == (0, 0)
+
+
+def test_sms_requests_resolve_by_ping_or_by_phone_and_campaign(spark):
+    later = T0 + timedelta(hours=1)
+    pings = spark.createDataFrame([(1, "5", "a", T0), (2, "5", "a", later), (3, "6", "b", T0)],
+                                  "id long, phone string, campaign string, created_at timestamp")
+    requests = spark.createDataFrame([(10, 1, None, None), (11, None, "5", "a"), (12, None, "5", "b"), (13, 99, "5", "a"),
+                                      (14, None, None, None)],
+                                     "request_id long, ping_id long, phone string, campaign string")
+    mappings = spark.createDataFrame([("a", "k", "auto", "7", True)],
+                                     "campaign string, category_key string, vertical string, list_id string, enabled boolean")
+    got = {r["request_id"]: (r["ping_id"], r["category_key"]) for r in sms_targets(requests, pings, mappings).collect()}
+    assert got == {10: (1, "k"), 11: (2, "k"), 12: (None, None), 13: (None, None), 14: (None, None)}
