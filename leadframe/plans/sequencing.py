@@ -81,7 +81,7 @@ def sms_sends(candidates: DataFrame, window_micros: int) -> DataFrame:
 
 
 def sms_suppression(pings: DataFrame, contacts: DataFrame, mappings: DataFrame,
-                    days: int = SUPPRESSION_DAYS, bucket_seconds: int = 86400) -> DataFrame:
+                    days: int = SUPPRESSION_DAYS, bucket_seconds: int = 3600) -> DataFrame:
     """Per ping, in (created_at, id) order per phone: 'sms_suppressed', 'no_category' or 'campaignkit_trigger'."""
     w = int(days * 86400 * 1_000_000)
     cand = _sms_candidates(pings, contacts, mappings, w, bucket_seconds).checkpoint()

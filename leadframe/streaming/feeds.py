@@ -32,6 +32,12 @@ from leadframe.streaming.runtime import earlier_batches, run_to_end, start, tabl
 SINCE_DEFAULT = "2024-05-25 00:00:00"
 
 
+def _of_same_dates(written: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
+    """Rows of a sink partitioned by ``date_col`` on the batch's own dates, so that only their folders are read."""
+    dates = [row[0] for row in batch.select(date_col).distinct().collect() if row[0] is not None]
+    return written.filter(F.col(date_col).isin(dates))
+
+
 def _not_seen(df: DataFrame, spark: SparkSession, sinks: list[str], batch_id: int, key: str,
               date_col: str | None = None) -> DataFrame:
     """Rows of ``df`` whose key was not written by an earlier batch to any of ``sinks``."""
@@ -39,6 +45,8 @@ def _not_seen(df: DataFrame, spark: SparkSession, sinks: list[str], batch_id: in
         prev = earlier_batches(spark, sink, batch_id)
         if prev is None:
             continue
+        if date_col:
+            prev = _of_same_dates(prev, df, date_col)
         cols = [key] + ([date_col] if date_col else [])
         df = df.join(prev.select(*cols).distinct(), cols, "left_anti")
     return df
@@ -108,6 +116,7 @@ def start_publish_events(spark: SparkSession, root: str, stream: DataFrame, out:
         sink = f"{out}/events"
         if path_exists(spark, sink):
             prev = read_batches(spark, sink, EVENT_SCHEMA, "json").filter(f"batch < {batch_id}")
+            prev = _of_same_dates(prev, ev, "received_date")
             ev = ev.join(prev.select("request_id", "received_date"), ["request_id", "received_date"], "left_anti")
         write_batch(ev, sink, batch_id, ["received_date"], fmt="json")
 

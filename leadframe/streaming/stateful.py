@@ -204,7 +204,7 @@ def dedup_ttl_stream_job(spark: SparkSession, root: str, max_files_per_trigger:
 
 
 # ---------------------------------------------------------- SMS suppression
-def contact_block_intervals(contacts: DataFrame, days: int = SUPPRESSION_DAYS, bucket_seconds: int = 86400
+def contact_block_intervals(contacts: DataFrame, days: int = SUPPRESSION_DAYS, bucket_seconds: int = 3600
                             ) -> DataFrame:
     """Per phone, merged intervals [first contact, last contact + window] of SMS contacts.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadframe.plans import dashboard, ingest, postbacks, sequencing
 from leadframe.operators.fanout import fanout_leads
-from leadframe.sources.sinks import read_batches
+from leadframe.sources.sinks import read_batches, write_batch
 from leadframe.sources.tables import Tables, table_path
 from leadframe.streaming import feeds, stateful
 from leadframe.streaming.runtime import read_stream, run_to_end
@@ -221,3 +221,15 @@ def test_late_rows_go_to_quarantine(spark, sf001):
         newest = m if newest is None else max(newest, m)
     assert set(late.request_id) == expect_late
     assert len(late) + len(passed) == sum(len(pd.read_parquet(p)) for p in files)
+
+
+def test_repeats_are_sought_among_the_dates_of_the_batch(spark, tmp_path):
+    sink = str(tmp_path / "pings")
+    write_batch(spark.range(9).selectExpr("id as request_id", "date_add(date'2024-05-01', cast(id % 3 as int)) as received_date"),
+                sink, 0, ["received_date"])
+    batch = spark.range(3, 12).selectExpr("id as request_id", "date'2024-05-02' as received_date")
+    fresh = feeds._not_seen(batch, spark, [sink], 1, "request_id", "received_date")
+    assert sorted(r.request_id for r in fresh.collect()) == [3, 5, 6, 8, 9, 10, 11]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "received_date" in scan.split("PartitionFilters: [")[1].split("]")[0]
