@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadframe.llm.storage import read_table
+from leadframe.llm.storage import read_table, saved
 from leadframe.llm.tokens import encoder, read_vocabulary
 
 # Lengths summed in one window; only the totals of such blocks are summed in one task.
@@ -61,4 +61,6 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def token_counts_job(spark: SparkSession, root: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
     """Counts of ``documents`` for every context limit."""
-    return context_limits(length_histogram(read_table(spark, root, "documents"), read_vocabulary(vocabulary)))
+    histogram = length_histogram(read_table(spark, root, "documents"), read_vocabulary(vocabulary))
+    # The histogram is read twice; written once, it costs one encoding of the corpus.
+    return context_limits(saved(histogram, "length-histogram"))
