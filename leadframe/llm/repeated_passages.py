@@ -1,17 +1,12 @@
-"""Passages that repeat across a corpus, by a sparse suffix array.
+"""Passages that repeat across a corpus, by hashes of all their runs of 50 words.
 
-Of all suffixes (text from one word on) only those at minimiser positions are kept:
-where the hash of the next 25 words is the smallest of 26 neighbouring ones. Equal
-passages have equal minimisers, and every passage of at least 50 words has one.
+A run has a seed: of its 26 stretches of 25 words the one with the smallest hash. Equal
+runs have equal seeds, and neighbouring runs mostly share theirs, so a first pass counts
+few seeds. Only runs whose seed occurs more than once are hashed as a whole.
 
-Suffixes whose first 25 words occur once are dropped. The rest are sorted by their
-text, and each is compared with its neighbours in that order and with the first
-occurrence of its 25 words. A match is then extended word by word to the left and to
-the right. The spans found at all minimisers of a passage overlap, so together they
-cover all of it.
-
-The sort deals a frequent passage over as many tasks as it needs. Each task hands on
-its outermost suffixes, and those are compared once more across the borders.
+Each of these runs is compared with the first occurrence of the same 50 words, however
+often its seed occurs and whatever stands around it. Runs that follow each other in both
+texts become one match, and overlapping matches one passage.
 """
 
 from __future__ import annotations
@@ -21,25 +16,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadframe.llm.storage import read_table, saved
-from leadframe.llm.words import Words, shingle_hashes, text_slices
+from leadframe.llm.words import Words, mix, shingle_hashes, text_slices
 
 MIN_WORDS = 50
-# Words that two suffixes must share at once; a minimiser is the smallest of REACH of them.
-SEED_WORDS = 25
+# Half a run, so that two of them give the hash of a run.
+SEED_WORDS = MIN_WORDS // 2
 REACH = MIN_WORDS - SEED_WORDS + 1
-# Neighbours before each suffix that it is compared with.
-NEIGHBOURS = 2
-
-_SIDE = MIN_WORDS - SEED_WORDS  # words known on each side of a seed
-_HASH = np.dtype(">u4")
-_SUFFIX = "seed long, after binary, before binary, doc_id long, word int"
-_MATCH = "doc_id long, first_word int, last_word int, other_id long, repeats_earlier boolean"
-_COMPARED = f"{_MATCH}, seed long, after binary, before binary, word int, part int"
 
 
 def minimisers(hashes: np.ndarray, reach: int = REACH) -> np.ndarray:
@@ -50,124 +36,37 @@ def minimisers(hashes: np.ndarray, reach: int = REACH) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
+def _long_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, hashes of all stretches of SEED_WORDS) of the texts that have a run."""
+    for row, data, rows in text_slices(batch.column(1)):
+        words = Words(data, rows)
+        for i, (a, b) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist())):
+            if b - a >= MIN_WORDS:
+                yield row + i, shingle_hashes(words.hashes[a:b], SEED_WORDS)
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for row, data, rows in text_slices(batch.column(1)):
-            words = Words(data, rows)
-            ids, places, seeds = [], [], []
-            for i, (a, b) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist())):
-                if b - a >= MIN_WORDS:
-                    hashes = shingle_hashes(words.hashes[a:b], SEED_WORDS)
-                    at = minimisers(hashes)
-                    ids.append(np.full(len(at), doc_ids[row + i]))
-                    places.append(at)
-                    seeds.append(hashes[at])
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(seeds).view(np.int64)), pa.array(np.concatenate(ids).astype(np.int64)),
-                     pa.array(np.concatenate(places).astype(np.int32))], ["seed", "doc_id", "word"])
-
-
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around each repeated seed of a document: those after it, and those before it, nearest first."""
-    for batch in batches:
-        doc_ids, places, seeds = (batch.column(k).to_pylist() for k in (0, 2, 3))
-        out: list[tuple] = []
-        for row, data, rows in text_slices(batch.column(1)):
-            words = Words(data, rows)
-            short = (words.hashes >> np.uint64(32)).astype(_HASH)
-            for i, (a, b) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist())):
-                text = short[a:b]
-                for at, seed in zip(places[row + i], seeds[row + i]):
-                    after = text[at + SEED_WORDS : at + SEED_WORDS + _SIDE]
-                    before = text[max(0, at - _SIDE) : at][::-1]
-                    out.append((seed, after.tobytes(), before.tobytes(), doc_ids[row + i], at))
-        if out:
-            types = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["seed", "after", "before", "doc_id", "word"])
-
-
-def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two rows share from the start on; rows are filled up with different paddings."""
-    different = a != b
-    return np.where(different.any(axis=1), different.argmax(axis=1), a.shape[1])
-
-
-class _Sorted:
-    """Suffixes in sorted order as arrays."""
-
-    def __init__(self, frame: pd.DataFrame):
-        self.frame = frame
-        self.seed, self.doc, self.word = (frame[c].to_numpy() for c in ("seed", "doc_id", "word"))
-        # Row numbers fill up short contexts: they never equal another row's.
-        self.after, self.before = (self._matrix(frame[c], k) for k, c in enumerate(("after", "before")))
-
-    def _matrix(self, column: pd.Series, side: int) -> np.ndarray:
-        out = np.repeat((np.arange(len(column), dtype=np.int64) * 2 + side + (1 << 33))[:, None], _SIDE, axis=1)
-        for i, content in enumerate(column):
-            words = np.frombuffer(content, _HASH)
-            out[i, : len(words)] = words
-        return out
-
-    def matches(self, i: np.ndarray, j: np.ndarray) -> pd.DataFrame:
-        """The spans, of MIN_WORDS at least, that rows i and j share around their seeds; one row for either side."""
-        known = (self.seed[i] == self.seed[j]) & ((self.doc[i] != self.doc[j]) | (self.word[i] != self.word[j]))
-        i, j = i[known], j[known]
-        left, right = _equal_words(self.before[i], self.before[j]), _equal_words(self.after[i], self.after[j])
-        long = left + right + SEED_WORDS >= MIN_WORDS
-        i, j, left, right = i[long], j[long], left[long], right[long]
-        earlier = (self.doc[j] < self.doc[i]) | (self.doc[j] == self.doc[i]) & (self.word[j] < self.word[i])
-        sides = [pd.DataFrame({"doc_id": self.doc[x], "first_word": self.word[x] - left, "last_word": self.word[x] + SEED_WORDS + right - 1,
-                               "other_id": self.doc[y], "repeats_earlier": e}) for x, y, e in ((i, j, earlier), (j, i, ~earlier))]
-        return pd.concat(sides)
-
-    def groups(self) -> np.ndarray:
-        """For each row the row of its seed's first occurrence."""
-        order = np.lexsort((self.word, self.doc, self.seed))
-        seed = self.seed[order]
-        starts = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
-        least = np.empty(len(order), np.int64)
-        least[order] = np.repeat(order[starts], np.diff(np.append(starts, len(order))))
-        return least
-
-
-def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Matches within one sorted partition; its outermost suffixes come along with the column ``part`` filled."""
-    part = TaskContext.get().partitionId()
-    columns = [field.split()[0] for field in _COMPARED.split(", ")]
-    first, opening, rest = None, None, None
-
-    def matched(rows: pd.DataFrame) -> pd.DataFrame:
-        table, n = _Sorted(rows), np.arange(len(rows))
-        pairs = [(n[k:], n[:-k]) for k in range(1, NEIGHBOURS + 1)] + [(n, table.groups())]
-        return pd.concat([table.matches(i, j) for i, j in pairs]).drop_duplicates().reindex(columns=columns)
+        found = [(row, hashes[minimisers(hashes)]) for row, hashes in _long_texts(batch)]
+        if found:
+            rows, seeds = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(seeds).view(np.int64)), pa.array(np.repeat(doc_ids[list(rows)], [len(s) for s in seeds]))], ["seed", "doc_id"])
 
-    for frame in frames:
-        if not len(frame):
-            continue
-        first = frame.head(1) if first is None else first
-        rows = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-        yield matched(rows)
-        # The next rows also meet the last ones of this batch and the first occurrence of a seed that goes on.
-        rest = pd.concat([_earliest(rows[rows["seed"] == rows["seed"].iloc[-1]]), rows.tail(NEIGHBOURS)]).drop_duplicates(["doc_id", "word"])
-        if rows["seed"].iloc[0] == first["seed"].iloc[0]:
-            opening = _earliest(pd.concat([opening, rows[rows["seed"] == first["seed"].iloc[0]]]))
-    if first is not None:
-        outermost = pd.concat([first, opening, rest]).drop_duplicates(["doc_id", "word"])
-        yield outermost.assign(part=part).reindex(columns=columns)
-
-
-def _earliest(suffixes: pd.DataFrame) -> pd.DataFrame:
-    return suffixes.sort_values(["doc_id", "word"]).head(1)
 
-
-def _compare_borders(rows: pd.DataFrame) -> pd.DataFrame:
-    """Matches among the outermost suffixes of all partitions that share a seed."""
-    rows = rows.sort_values(["part", "after", "before", "doc_id", "word"]).reset_index(drop=True)
-    table, n = _Sorted(rows), np.arange(len(rows))
-    pairs = [(n[k:], n[:-k]) for k in range(1, 2 * NEIGHBOURS + 2) if k < len(rows)] + [(n, table.groups())]
-    return pd.concat([table.matches(i, j) for i, j in pairs]).drop_duplicates()
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each document whose seed is one of its ``seeds``."""
+    for batch in batches:
+        doc_ids, wanted = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
+        found = []
+        for row, hashes in _long_texts(batch):
+            seeds = np.lib.stride_tricks.sliding_window_view(hashes, REACH).min(axis=1)
+            at = np.flatnonzero(np.isin(seeds, wanted[row].values.to_numpy().view(np.uint64)))
+            runs = mix(mix(hashes[at]) + hashes[at + SEED_WORDS])
+            found.append((seeds[at].view(np.int64), runs.view(np.int64), np.full(len(at), doc_ids[row]), at.astype(np.int32)))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["seed", "run", "doc_id", "word"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -182,17 +81,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     passages. Rows that repeat a doc_id are read as one document.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    seeds = saved(docs.mapInArrow(_seeds, "seed long, doc_id long, word int"), "passage-seeds")
+    seeds = saved(docs.mapInArrow(_seeds, "seed long, doc_id long"), "passage-seeds")
     shared = saved(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "shared-seeds")
-    wanted = saved(seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_list("word").alias("words"), F.collect_list("seed").alias("seeds")), "seeds-by-document")
-    suffixes = saved(docs.join(wanted, "doc_id").select("doc_id", "text", "words", "seeds").mapInArrow(_suffixes, _SUFFIX), "suffixes")
-
-    ordered = suffixes.repartitionByRange("seed", "after", "before", "doc_id", "word").sortWithinPartitions("seed", "after", "before", "doc_id", "word")
-    compared = saved(ordered.mapInPandas(_compare, _COMPARED), "passage-matches")
-    borders = compared.where("part is not null").select("seed", "after", "before", "doc_id", "word", "part")
-    names = [field.split()[0] for field in _MATCH.split(", ")]
-    matches = compared.where("part is null").select(names).union(borders.groupBy("seed").applyInPandas(_compare_borders, _MATCH))
-    return saved(matches.groupBy("doc_id").agg(F.collect_set(F.struct(*names[1:])).alias("matches")).mapInPandas(
+    wanted = saved(seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "seeds-by-document")
+    runs = saved(docs.join(wanted, "doc_id").select("doc_id", "text", "seeds").mapInArrow(
+        _runs, "seed long, run long, doc_id long, word int"), "passage-runs")
+
+    place = F.struct("doc_id", "word")
+    firsts = saved(runs.groupBy("seed", "run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select(
+        "seed", "run", F.col("first.doc_id").alias("other_id"), F.col("first.word").alias("other_word")), "first-runs")
+    repeats = runs.join(firsts, ["seed", "run"]).where("doc_id <> other_id or word <> other_word").select(
+        "doc_id", "other_id", "word", (F.col("word") - F.col("other_word")).alias("shift"))
+    # Within one shift, runs that start at successive words keep the same distance to their rank.
+    side_by_side = ["doc_id", "other_id", "shift"]
+    rank = F.dense_rank().over(Window.partitionBy(side_by_side).orderBy("word"))
+    spans = saved(repeats.withColumn("stretch", F.col("word") - rank).groupBy(*side_by_side, "stretch").agg(
+        F.min("word").alias("first_word"), (F.max("word") + MIN_WORDS - 1).alias("last_word")), "passage-matches")
+
+    later = spans.select("doc_id", "first_word", "last_word", "other_id", F.lit(True).alias("repeats_earlier"))
+    first = spans.select(F.col("other_id").alias("doc_id"), F.col("first_word") - F.col("shift"), F.col("last_word") - F.col("shift"),
+                         F.col("doc_id").alias("other_id"), F.lit(False))
+    return saved(later.union(first).groupBy("doc_id").agg(F.collect_set(F.struct(*later.columns[1:])).alias("matches")).mapInPandas(
         _joined, "doc_id long, first_word int, last_word int, n_words int, other_ids array<long>, removable boolean"), "repeated-passages")
 
 

@@ -119,3 +119,16 @@ def test_repeated_passages_equal_brute_force_and_go(docs, no_docs, made_up):
     assert {w for t in texts.values() for w in words(t)} == {w for t in left.values() for w in words(t)}
     assert repeated_passages.repeated_passages(no_docs).count() == 0
     assert repeated_passages.remove_repeated_passages(docs).columns == docs.columns
+
+
+def test_passages_that_reach_beyond_a_frequent_notice(spark):
+    """A notice of 45 words is no passage by itself; with the ten words before it, which only two texts share, it is one."""
+    draw = random.Random(8)
+    text = lambda n: [f"v{draw.randrange(10**6)}" for _ in range(n)]
+    notice, openings = text(45), [text(10) for _ in range(12)]
+    texts = {i: " ".join(text(20) + (openings[i % 100] if i % 100 < 12 and 100 <= i < 300 else text(10)) + notice + text(30)) for i in range(400)}
+    found = defaultdict(set)
+    for r in repeated_passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        found[r.doc_id].update(range(r.first_word, r.last_word + 1))
+        assert r.removable == (r.doc_id >= 200) and r.other_ids == [r.doc_id + (-100 if r.removable else 100)]
+    assert len(found) == 24 and found == covered(texts)
