@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 1024
+BLOCK_IDS = 4096
 # Short runs get shorter blocks, so that there are enough of them to code side by side.
 LEAST_BLOCKS, LEAST_BLOCK_IDS = 1024, 256
 
@@ -25,8 +25,8 @@ LEAST_BLOCKS, LEAST_BLOCK_IDS = 1024, 256
 _WORD = 31
 _LOW_WORD = (1 << _WORD) - 1
 _ALL = (1 << 2 * _WORD) - 1
-_CONTEXTS = 512  # entries for order 1 and for order 2, per block
-_RECENT = 256  # entries for order 0, per block
+_CONTEXTS = 1024  # entries for order 1 and for order 2, per block
+_RECENT = 512  # entries for order 0, per block
 _GAIN, _MOST = 24, 3900  # added to the weight that was right; weights are halved beyond this sum
 # Weights are kept as running sums from 0, five fields of 12 bits in one integer:
 # prediction k has the interval from field k to field k + 1.

@@ -59,6 +59,12 @@ def test_range_coder_round_trip(ids):
             range_coder.decode(coded)
 
 
+def test_range_coder_learns_long_cycles():
+    """Ids that return after 700 others cost little, as a block is long enough to learn them and to use what it learned."""
+    coded = range_coder.encode(np.tile(np.arange(700, dtype="<u4"), 6000))
+    assert coded.words.size * 32 < 5 * coded.n_ids
+
+
 def test_token_files_hold_all_ids_in_document_order(spark, docs, no_docs, tmp_path):
     vocabulary = tokens.read_vocabulary("word_bpe_49k.json")
     token_files.write_token_files(docs, str(tmp_path / "files"), vocabulary)
