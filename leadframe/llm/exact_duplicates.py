@@ -36,7 +36,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     one doc_id count as members of the group and share its decision; rows without a
     doc_id are kept only where no member has one. An empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text")
+    return _decisions(docs)
+
+
+def _decisions(docs: DataFrame, *carried: str) -> DataFrame:
+    """The decision for each row of ``docs``, followed by the row's ``carried`` columns."""
+    docs = docs.select("doc_id", "text", *carried)
     coarse = {"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)),
               "head": F.xxhash64(normalised(F.substring("text", 1, PREFIX_CHARS)))}
     keyed = docs.withColumns(coarse)
@@ -48,20 +53,19 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     # The full text is hashed only where another document has its length and its start.
     hashed = saved(keyed.join(heads, ["n_bytes", "head"], "left").select(
-        "doc_id", "shared", F.when(F.col("shared"), F.sha2(normalised(F.col("text")), 256)).alias("digest")), "text-digests")
+        "doc_id", "shared", F.when(F.col("shared"), F.sha2(normalised(F.col("text")), 256)).alias("digest"), *carried), "text-digests")
     groups = saved(hashed.where("shared").groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "equal-texts")
     out = hashed.join(groups, "digest", "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return out.select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                      keep_id.eqNullSafe(F.col("doc_id")).alias("kept"))
+                      keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), *carried)
 
 
 def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """The decision for every document, with the SHA-256 of its normalised text."""
     docs = read_table(spark, root, "documents")
-    digests = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return _decisions(docs.withColumn("text_sha256", F.sha2(normalised(F.col("text")), 256)), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -54,6 +54,15 @@ def test_exact_duplicates(docs, no_docs, made_up):
     assert exact_duplicates.drop_exact_duplicates(docs).columns == docs.columns
 
 
+def test_exact_duplicates_job_has_one_row_per_document(spark, tmp_path):
+    """Rows without a doc_id and rows that share one keep their own text's hash; the texts are made up."""
+    rows = [(None, "a b"), (None, "alone"), (1, "A b"), (2, "c"), (2, "c"), (2, "other"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = exact_duplicates.exact_duplicates_job(spark, str(tmp_path)).collect()
+    digest = lambda t: hashlib.sha256((t or "").lower().encode()).hexdigest()
+    assert sorted((r.doc_id or 0, r.text_sha256) for r in found) == sorted((k or 0, digest(t)) for k, t in rows)
+
+
 def test_near_duplicates_equal_all_pairs(docs, no_docs, made_up):
     texts, frame = made_up
     sets = {}
