@@ -28,6 +28,7 @@ NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256
 # Lower-cases A-Z only.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 
 def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
@@ -80,15 +81,15 @@ class RangeHashes:
 
 
 class Words:
-    """The words of one slice, lower-cased (A-Z): byte ranges, hashes, and the range of words of each row."""
+    """The words of one slice, lower-cased (A-Z) by default: byte ranges, hashes, and the range of words of each row."""
 
-    def __init__(self, data: np.ndarray, row_starts: np.ndarray, separators: np.ndarray = WHITE_SPACE):
+    def __init__(self, data: np.ndarray, row_starts: np.ndarray, separators: np.ndarray = WHITE_SPACE, letters: np.ndarray = LOWER):
         inside = np.zeros(len(data) + 2, np.int8)
         inside[1:-1] = ~separators[data]
         edges = np.flatnonzero(np.diff(inside))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.rows = np.searchsorted(self.starts, row_starts)
-        self.range_hashes = RangeHashes(LOWER[data])
+        self.range_hashes = RangeHashes(letters[data])
         self.hashes = self.range_hashes(self.starts, self.ends)
 
 
