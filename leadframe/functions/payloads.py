@@ -34,13 +34,16 @@ def with_json(df, text_col: str, fields: Sequence[str], out: str = "_j"):
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` held one JSON object (``parsed`` from :func:`json_fields`), with white space around it at most."""
-    return (
-        text.isNotNull()
-        & parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & text.rlike(r"\A\s*\{[\s\S]*\}\s*\z")
-    )
+    """True when ``text`` held one JSON object (``parsed`` from :func:`json_fields`), with white space around it at most.
+
+    The parser stops at the end of the first value, so what follows it is checked by counting: put into an array, the
+    text must be its only element, and the first of two when another one is added. Text that closes the array early gives
+    the same count both times.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    found = text.rlike(r"\A\s*\{") & parsed.isNotNull() & parsed[CORRUPT].isNull() & (alone == 1) & (followed == 2)
+    return F.coalesce(found, F.lit(False))
 
 
 def form_pairs(text: Column) -> Column:

@@ -115,7 +115,7 @@ def parse_identity(raw: DataFrame, dedup: bool = True) -> DataFrame:
         raw = raw.dropDuplicates(["request_id"])
     a = raw.filter(F.col("identity_answer").isNotNull())
     schema = "spine_id string, domains struct<phone: struct<status: string, data: string>>, _corrupt_record string"
-    j = F.from_json("identity_answer", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    j = F.from_json("identity_answer", schema, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
     a = a.select("request_id", j.alias("_j"), "identity_answer")
     a = a.withColumn("_ok", is_json_object(F.col("identity_answer"), F.col("_j")))
     ok = F.col("_ok")

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from leadframe.functions.payloads import with_json
-from leadframe.plans import decisions, nightly
+from leadframe.plans import decisions, ingest, nightly
 from leadframe.plans.ingest import ingest_sms_requests
 from leadframe.sources import sinks
 from leadframe.sources.tables import Tables
@@ -15,9 +15,26 @@ from leadframe.sources.tables import Tables
 
 def test_only_whole_json_objects_count(spark):
     # Bodies made up for the test.
-    bodies = {'{"phone": "1"}': True, '\n {"phone": "1"} \n': True, "{'phone': '1'}": False, '{"phone": "1"} trailing': False, "": False, "[1]": False}
+    bodies = {'{"phone": "1"}': True, '\n {"phone": "1"} \n': True, "{'phone': '1'}": False, '{"phone": "1"} trailing': False, "": False, "[1]": False,
+              '{"phone": "1"}{}': False, '{"phone": "1"} junk }': False, '{"phone": "1"}, {"phone": "2"}': False, '{"phone": "1"}] junk }': False,
+              '{"phone": "1"},0] }': False, '{"phone": "1", "a": {"b": [1, {}]}}': True, "{}": True, '{"phone": "1"': False, None: False}
     rows = with_json(spark.createDataFrame([(b,) for b in bodies], "body string"), "body", ["phone"]).collect()
-    assert {r.body: bool(r["_j_ok"]) for r in rows} == bodies
+    assert {r.body: r["_j_ok"] for r in rows} == bodies
+
+
+def test_every_parser_refuses_what_is_not_one_object(spark):
+    """Answers and bodies made up for the test."""
+    good = '{"phone": "5551234567", "spine_id": "s", "bidAmount": 2, "domains": {"phone": {"status": "found", "data": {"type": "VoIP"}}}}'
+    texts = [good, good + "{}", good + " junk }", good.replace('"', "'")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    identity = ingest.parse_identity(rows.select(F.col("id").alias("request_id"), F.col("text").alias("identity_answer")))
+    assert {r.request_id: (r.found, r.spine_id) for r in identity.collect()} == {0: (True, "s"), 1: (False, None), 2: (False, None), 3: (False, None)}
+    bids = ingest.parse_bids(rows.select("id", F.col("id").alias("ping_id"), F.col("text").alias("raw_response")))
+    assert {r.id: r.parsed_status for r in bids.collect()} == {0: "bid", 1: "no_bid", 2: "no_bid", 3: "no_bid"}
+    postbacks = ingest.ingest_postbacks(rows.selectExpr("id postback_id", "'application/json' content_type", "text body", "null query_string", "now() received_at"))
+    assert {r.postback_id: r.reject_reason for r in postbacks.collect()} == {0: None, 1: "phone_missing", 2: "phone_missing", 3: "phone_missing"}
+    replays = ingest.replay_routes(rows.selectExpr("id", "text raw_payload", "'p' phone", "'z' zip", "'q' publisher_id", "'s' subid", "'c' campaign", "'i' ip"))
+    assert {r.id: r.body_source for r in replays.collect()} == {0: "original", 1: "rebuilt", 2: "rebuilt", 3: "rebuilt"}
 
 
 def test_every_record_of_a_long_sms_request_is_read(spark):
