@@ -51,3 +51,36 @@ def running_max(
     summary = summary.withColumn("_rm_prev", F.max("_rm_bmax").over(w_prev)).drop("_rm_bmax")
     d = d.join(summary, [*keys, b], "left")
     return d.withColumn(out, F.greatest("_rm_in", "_rm_prev")).drop(b, "_rm_in", "_rm_prev")
+
+
+def with_last_before(
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    ts: str,
+    history_ts: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Each row with ``last``, the latest row of ``history`` with its key at or before its time, and ``n_before``.
+
+    ``n_before`` counts all such rows.  ``last`` is a struct of ``history_ts``, ``order`` (which decides between
+    equal times; greatest wins) and ``values``, NULL without any.  Rows of both tables meet only inside one hour
+    of one key; what lies before an hour comes from one summary row per key and hour.
+    """
+    fields = [history_ts, *order, *values]
+    events = rows.select(F.col(key).alias("_key"), F.col(ts).alias("_at"), F.lit(1).alias("_kind"), F.struct(*rows.columns).alias("_row"))
+    past = history.select(F.col(key).alias("_key"), F.col(history_ts).alias("_at"), F.lit(0).alias("_kind"), F.struct(*fields).alias("_past"))
+    events = events.unionByName(past, allowMissingColumns=True).withColumn("_bucket", bucket_of(F.col("_at"), bucket_seconds))
+
+    inside = Window.partitionBy("_key", "_bucket").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy("_key", "_bucket").agg(F.max("_past").alias("_last"), F.count("_past").alias("_n")).select(
+        "_key", "_bucket", F.max("_last").over(earlier).alias("_last_earlier"), F.sum("_n").over(earlier).alias("_n_earlier"))
+    found = events.select("*", F.max("_past").over(inside).alias("_last_inside"), F.count("_past").over(inside).alias("_n_inside"))
+    return found.filter(F.col("_kind") == 1).join(hours, ["_key", "_bucket"], "left").select(
+        "_row.*",
+        F.coalesce("_last_inside", "_last_earlier").alias("last"),
+        (F.col("_n_inside") + F.coalesce("_n_earlier", F.lit(0))).alias("n_before"),
+    )

@@ -13,6 +13,7 @@ from leadframe.functions.columns import (
     as_of_ts,
     count_if,
     mean_amount,
+    ratio,
     ratio_or_zero,
     round_half_up,
 )
@@ -69,6 +70,64 @@ def stats_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return stats_summary(t.pings, t.bid_responses)
 
 
+# The periods of the dashboard, shortest first: each one holds the pings of those before it.
+PERIOD_DAYS = {"today": 1, "7d": 7, "30d": 30, "all": None}
+CUBE_COUNTS = ["total_pings", "duplicates", "total_bids", "total_won"]
+
+
+def dashboard_cube(pings: DataFrame, responses: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The summary for every period and every choice of campaign and publisher at once.
+
+    ``filter_by`` names what a row is filtered by ('none', 'campaign', 'publisher', 'both'); NULL
+    campaigns and publishers can't be chosen.  Each ping is counted once, under the shortest period
+    that holds it.  The counts per campaign and publisher are then summed up for the longer periods
+    and the wider choices, so no period or choice reads the pings again.
+    """
+    shortest = F.lit(len(PERIOD_DAYS) - 1)
+    for i, days in reversed(list(enumerate(PERIOD_DAYS.values()))):
+        if days is not None:
+            shortest = F.when(F.col("created_at") >= as_of_ts(as_of) - F.make_dt_interval(F.lit(days)), i).otherwise(shortest)
+    keyed = pings.select("id", "campaign", "publisher_id", "is_duplicate", shortest.alias("_shortest"))
+    parts = with_responses(keyed, responses).groupBy("_shortest", "campaign", "publisher_id").agg(
+        F.count(F.lit(1)).alias("total_pings"),
+        count_if(F.col("is_duplicate")).alias("duplicates"),
+        F.count("bid_amount").alias("total_bids"),
+        count_if(F.col("won")).alias("total_won"),
+        F.sum("response_time_ms").alias("_ms"),
+        F.count("response_time_ms").alias("_timed"),
+        F.sum("bid_amount").alias("_amount"),
+        F.max("bid_amount").alias("max_bid"),
+    )
+    # A row of zeros in the shortest period gives every period its unfiltered row.
+    zeros = pings.sparkSession.range(1).select(F.lit(0).alias("_shortest"), *(F.lit(0).cast("long").alias(c) for c in [*CUBE_COUNTS, "_timed"]))
+    periods = F.array(*map(F.lit, PERIOD_DAYS))
+    parts = parts.unionByName(zeros, allowMissingColumns=True).withColumn(
+        "period", F.explode(F.slice(periods, F.col("_shortest") + 1, len(PERIOD_DAYS))))
+
+    choices = [["period", *chosen] for chosen in ([], ["campaign"], ["publisher_id"], ["campaign", "publisher_id"])]
+    cube = parts.groupingSets([[F.col(c) for c in choice] for choice in choices], "period", "campaign", "publisher_id").agg(
+        *(F.sum(c).alias(c) for c in [*CUBE_COUNTS, "_ms", "_timed", "_amount"]), F.max("max_bid").alias("max_bid"),
+        F.grouping("campaign").alias("_any_campaign"), F.grouping("publisher_id").alias("_any_publisher"))
+    by_campaign, by_publisher = F.col("_any_campaign") == 0, F.col("_any_publisher") == 0
+    cube = cube.filter((~by_campaign | F.col("campaign").isNotNull()) & (~by_publisher | F.col("publisher_id").isNotNull()))
+    return cube.select(
+        "period",
+        F.when(by_campaign & by_publisher, "both").when(by_campaign, "campaign").when(by_publisher, "publisher")
+        .otherwise("none").alias("filter_by"),
+        "campaign", "publisher_id", *CUBE_COUNTS,
+        ratio("_ms", "_timed", None).alias("avg_response_ms"),
+        ratio("_amount", "total_bids", None).alias("avg_bid"),
+        F.col("max_bid").cast("decimal(10,4)").alias("max_bid"),
+        ratio_or_zero("total_bids", "total_pings").alias("bid_rate"),
+        ratio_or_zero("total_won", "total_bids").alias("win_rate"),
+    )
+
+
+def dashboard_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dashboard_cube(t.pings, t.bid_responses)
+
+
 def hourly_volume(pings: DataFrame, responses: DataFrame, as_of: str | None = None, hours: int | None = 24,
                   campaign: str | None = None, publisher_id: str | None = None) -> DataFrame:
     """Pings, bids and mean response time per UTC (day, hour) of the last ``hours``."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadframe.functions.columns import as_of_ts, list_id_int
+from leadframe.functions.columns import as_of_ts, list_id_int, seconds_between
+from leadframe.operators.asof import with_last_before
 from leadframe.operators.gates import line_type_pass
 from leadframe.operators.joins import first_category
 from leadframe.operators.latest import latest_by
@@ -212,6 +213,28 @@ def page_postbacks_job(spark: SparkSession, root: str, final_action: str = "reje
     return top.select("postback_id", "phone", "campaign", "final_action", "received_at")
 
 
+# -------------------------------------------------------------------- credit
+def credit_sales(sales: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each sale with the last contact made to its phone up to then, and the number of contacts before it."""
+    j = with_last_before(sales.select("postback_id", "phone", "received_at", "bid_amount"), contacts, "phone",
+                         "received_at", "contacted_at", ["id"], ["contact_type", "campaign"])
+    return j.select(
+        "postback_id",
+        "phone",
+        F.col("bid_amount").alias("sale_amount"),
+        F.col("n_before").alias("contacts_before"),
+        F.col("last.id").alias("contact_id"),
+        F.col("last.contact_type").alias("contact_type"),
+        F.col("last.campaign").alias("contact_campaign"),
+        (seconds_between("received_at", "last.contacted_at") / 3600).alias("hours_since"),
+    )
+
+
+def credit_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return credit_sales(accepted_postbacks(t.postbacks), t.contact_history)
+
+
 # ----------------------------------------------------------------- enrolment
 def enroll_contacts(staged: DataFrame, list_contacts: DataFrame) -> DataFrame:
     """Upsert enrolled (phone, list) keys into the list contacts; idempotent.
