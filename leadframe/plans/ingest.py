@@ -159,10 +159,11 @@ def _nonzero(c: Column, type_: str) -> Column:
     return F.when(v != 0, v)
 
 
-def ingest_postbacks(raw: DataFrame, dedup: bool = True) -> DataFrame:
-    """Sale postbacks (JSON, form body or query string) to typed rows with a reject reason."""
-    if dedup:
-        raw = raw.dropDuplicates(["postback_id"])
+def parse_postbacks(raw: DataFrame) -> DataFrame:
+    """Sale postbacks (JSON, form body or query string) to typed fields, before validation (one row per input row).
+
+    ``_parsed`` is false for a JSON postback whose body is not a JSON object.
+    """
     is_json = F.coalesce(F.col("content_type").contains("application/json"), F.lit(False))
     pairs = form_pairs(F.coalesce(F.col("body"), F.col("query_string")))
     p = with_json(raw, "body", POSTBACK_FIELDS).select(
@@ -174,11 +175,11 @@ def ingest_postbacks(raw: DataFrame, dedup: bool = True) -> DataFrame:
             form_value(F.col("_pairs"), name)
         )
 
-    phone = F.coalesce(field("phone"), field("CID"), field("caller_id"))
-    p = p.select(
+    return p.select(
         "postback_id",
         "received_at",
-        phone.alias("_phone_raw"),
+        (~F.col("_is_json") | F.col("_json_ok")).alias("_parsed"),
+        F.coalesce(field("phone"), field("CID"), field("caller_id")).alias("_phone_raw"),
         F.coalesce(field("call_id"), field("callId")).alias("call_id"),
         field("campaign").alias("campaign"),
         field("vertical").alias("vertical"),
@@ -186,8 +187,13 @@ def ingest_postbacks(raw: DataFrame, dedup: bool = True) -> DataFrame:
         _nonzero(F.coalesce(field("call_duration"), field("duration")), "int").alias("call_duration"),
         _nonzero(F.coalesce(field("bid_amount"), field("bidAmount")), "decimal(10,4)").alias("bid_amount"),
     )
-    reason = phone_check(F.col("_phone_raw"))
-    p = p.withColumn("reject_reason", reason)
+
+
+def ingest_postbacks(raw: DataFrame, dedup: bool = True) -> DataFrame:
+    """Sale postbacks to typed, normalised rows with a reject reason."""
+    if dedup:
+        raw = raw.dropDuplicates(["postback_id"])
+    p = parse_postbacks(raw).withColumn("reject_reason", phone_check(F.col("_phone_raw")))
     phone_out = F.when(F.col("reject_reason").isNull(), normalize_phone(F.col("_phone_raw"))).otherwise(
         F.col("_phone_raw")
     )

@@ -4,7 +4,8 @@ A job that records its work in several tables must not leave some of them
 written and others not.  Here every commit first writes its new files and then
 publishes one manifest that names the files of all tables, so readers see all
 of a commit or nothing of it.  The tables can start from read-only source files:
-appending to a large table adds files beside them and copies nothing.
+appending to a large table adds files beside them, and removing rows writes only
+the files that held them anew, so neither copies the table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadframe.session import prepare
 from leadframe.sources.sinks import _latest_pointer, _publish_pointer, path_exists
@@ -22,6 +24,13 @@ from leadframe.sources.tables import SCHEMAS, table_path
 
 TABLES = "_TABLES"
 
+# The file that a row was read from; Spark skips files by conditions on it.
+FILE = "_metadata.file_path"
+
+
+def _in_files(files: list[str]) -> Column:
+    return F.col(FILE).isin(files)
+
 
 class TableStore:
     """Tables below ``base``, on top of the tables below ``source`` if given.
@@ -34,35 +43,53 @@ class TableStore:
     def __init__(self, spark: SparkSession, base: str, source: str | None = None):
         self.spark, self.base, self.source = prepare(spark), base.rstrip("/"), source
         self._seen, text = _latest_pointer(spark, self.base, TABLES)
-        self._folders: dict[str, list[str]] = json.loads(text) if text else {}
+        self._tables: dict[str, dict[str, list[str]]] = json.loads(text) if text else {}
 
-    def folders(self, name: str) -> list[str]:
-        """The folders (or files) that hold the table; none for an unknown table."""
-        if name in self._folders:
-            return self._folders[name]
+    def _entry(self, name: str) -> dict[str, list[str]]:
+        """``folders`` that hold the table, and ``dropped`` files in them that don't count any more."""
+        if name in self._tables:
+            return self._tables[name]
         source = self.source and table_path(self.source, name)
-        return [source] if source and path_exists(self.spark, source) else []
+        return {"folders": [source] if source and path_exists(self.spark, source) else [], "dropped": []}
 
     def exists(self, name: str) -> bool:
-        return bool(self.folders(name))
+        return bool(self._entry(name)["folders"])
 
     def read(self, name: str) -> DataFrame:
-        folders = self.folders(name)
-        if not folders:
+        entry = self._entry(name)
+        if not entry["folders"]:
             raise FileNotFoundError(f"no table {name} in {self.base}")
         reader = self.spark.read
-        return (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(*folders)
+        rows = (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(*entry["folders"])
+        return rows.filter(~_in_files(entry["dropped"])) if entry["dropped"] else rows
 
-    def commit(self, appended: Mapping[str, DataFrame] | None = None,
-               replaced: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-        """Add rows to some tables and replace others, all at once; returns the rows written per table."""
+    def commit(self, appended: Mapping[str, DataFrame] | None = None, replaced: Mapping[str, DataFrame] | None = None,
+               removed: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """Add rows to some tables, replace others and remove rows from others, all at once.
+
+        ``removed`` has the rows to remove: the table's key as its first column, and ``file``, the
+        :data:`FILE` that they were read from.  Returns the rows written per table.
+        """
         name = f"v-{int(time.time() * 1000):d}-{uuid.uuid4().hex[:8]}"
-        folders, written = dict(self._folders), {}
-        for table, rows in {**(appended or {}), **(replaced or {})}.items():
+        tables, written = dict(self._tables), {}
+
+        def write(table: str, rows: DataFrame) -> str:
             path = f"{self.base}/{table}/{name}"
             rows.write.mode("errorifexists").parquet(path)
             written[table] = self.spark.read.schema(rows.schema).parquet(path)
-            folders[table] = [path] if table in (replaced or {}) else [*self.folders(table), path]
-        self._seen = _publish_pointer(self.spark, self.base, TABLES, json.dumps(folders, sort_keys=True), self._seen)
-        self._folders = folders
+            return path
+
+        for table, rows in (appended or {}).items():
+            entry = self._entry(table)
+            tables[table] = {**entry, "folders": [*entry["folders"], write(table, rows)]}
+        for table, rows in (replaced or {}).items():
+            tables[table] = {"folders": [write(table, rows)], "dropped": []}
+        for table, rows in (removed or {}).items():
+            files = [r["file"] for r in rows.select("file").distinct().collect()]
+            if files:
+                key, entry = rows.columns[0], self._entry(table)
+                rest = self.read(table).filter(_in_files(files)).join(rows.select(key).distinct(), key, "left_anti")
+                tables[table] = {"folders": [*entry["folders"], write(table, rest)], "dropped": sorted({*entry["dropped"], *files})}
+        self._seen = _publish_pointer(self.spark, self.base, TABLES, json.dumps(tables, sort_keys=True), self._seen)
+        self._tables = tables
         return written
