@@ -9,12 +9,16 @@ atomic.  All of them are joins on the table key; nothing is looped over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadframe.functions.columns import normalize_phone, normalize_zip
+from leadframe.functions.columns import is_blank, normalize_phone, normalize_zip
 from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge, patch
+from leadframe.session import checkpoint_root, work_dir
+from leadframe.sources.store import TableStore
 
 
 # ------------------------------------------------------------------- DNC
@@ -53,7 +57,79 @@ def dnc_remove(dnc: DataFrame, phones: DataFrame) -> DataFrame:
     return dnc.join(keys, "phone", "left_anti")
 
 
+def opted_out_phones(list_contacts: DataFrame, messages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Normalised phones that opted out, by list state, message state, reported outcome or a 'stop' answer."""
+    stopped = F.col("response_body").rlike(r"(?i)\A\s*stop\s*\z")
+    sources = [
+        list_contacts.filter(F.col("enroll_status") == "opted_out"),
+        messages.filter((F.col("status") == "opted_out") | stopped),
+        outcomes.filter(F.col("outcome_type") == "opted_out"),
+    ]
+    phones = reduce(DataFrame.unionByName, [s.select(normalize_phone("phone").alias("phone")) for s in sources])
+    return phones.filter(F.col("phone").isNotNull()).distinct()
+
+
+def block_for_good(dnc: DataFrame, phones: DataFrame) -> DataFrame:
+    """phone, outcome: what a permanent do-not-contact entry for each of the distinct ``phones`` takes.
+
+    'inserted' without an entry, 'unchanged' when one never expires, else 'made_permanent'.
+    """
+    listed = dnc.groupBy("phone").agg(F.max(F.col("expires_at").isNull()).alias("_for_good"))
+    outcome = F.when(F.col("_for_good"), "unchanged").when(~F.col("_for_good"), "made_permanent").otherwise("inserted")
+    return phones.join(listed, "phone", "left").select("phone", outcome.alias("outcome"))
+
+
+def opt_outs_to_dnc(store: TableStore, now: Column | None = None) -> DataFrame:
+    """Give every phone that opted out a do-not-contact entry that never expires; returns phone and outcome.
+
+    Entries that would expire lose their expiry, whether it is past or not; all
+    else in the list stays.  A second run leaves everything unchanged.
+    """
+    checkpoint_root(store.spark)
+    dnc = store.read("dnc_list")
+    phones = opted_out_phones(store.read("list_contacts"), store.read("messages"), store.read("outcome_events"))
+    result = block_for_good(dnc, phones).checkpoint()
+    lifted = result.filter(F.col("outcome") == "made_permanent").select("phone", F.lit(True).alias("_lift"))
+    kept = dnc.join(lifted, "phone", "left").withColumn("expires_at", F.when(F.col("_lift").isNull(), F.col("expires_at")))
+    fresh = result.filter(F.col("outcome") == "inserted").select(
+        F.xxhash64(F.lit("dnc"), "phone").alias("id"), "phone", F.lit("opt_out").alias("source"),
+        (F.current_timestamp() if now is None else now).alias("added_at"))
+    store.commit(replaced={"dnc_list": kept.select(*dnc.columns).unionByName(fresh, allowMissingColumns=True)})
+    return result
+
+
+def opt_outs_to_dnc_job(spark: SparkSession, root: str) -> DataFrame:
+    return opt_outs_to_dnc(TableStore(spark, work_dir(spark, "opt-outs"), root))
+
+
 # --------------------------------------------------------------- mappings
+CATEGORY_KEY = ["campaign", "category_key"]
+CATEGORY_FIELDS = [*CATEGORY_KEY, "vertical", "category_name"]
+
+
+def sync_categories(store: TableStore, incoming: DataFrame, order: str, now: Column | None = None) -> DataFrame:
+    """Upsert category mappings by campaign and category_key; returns the whole resulting table.
+
+    An entry without one of :data:`CATEGORY_FIELDS` is rejected and goes to the table
+    rejected_categories.  Of entries with one key, that with the greatest ``order``
+    counts.  It changes every mapping row of its key, or is inserted once.  A
+    missing list_id means none, a missing enabled means true.
+    """
+    now = F.current_timestamp() if now is None else now
+    types = {c: "string" for c in [*CATEGORY_FIELDS, "list_id"]} | {"enabled": "boolean"}
+    entries = incoming.select(order, *((F.col(c) if c in incoming.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()))
+    lacking = F.concat_ws(", ", *(F.when(is_blank(c), F.lit(c)) for c in CATEGORY_FIELDS))
+    entries = entries.withColumn("lacking", lacking)
+    chosen = latest_by(entries.filter(F.col("lacking") == ""), CATEGORY_KEY, [order], ["vertical", "category_name", "list_id", "enabled"])
+    source = chosen.drop(order).withColumn("enabled", F.coalesce("enabled", F.lit(True))).withColumn("updated_at", now)
+    new_id = F.xxhash64(F.lit("category"), *(F.col(f"s.{c}") for c in CATEGORY_KEY))
+    merged = merge(store.read("category_mappings"), source, CATEGORY_KEY, null_safe=False, insert_values={"id": new_id, "created_at": now})
+    return store.commit(
+        replaced={"category_mappings": merged},
+        appended={"rejected_categories": entries.filter(F.col("lacking") != "").drop(order).withColumn("rejected_at", now)},
+    )["category_mappings"]
+
+
 def sync_mappings(target: DataFrame, incoming: DataFrame, synced_at=None) -> DataFrame:
     """Upsert incoming route mappings by rtb_id.
 

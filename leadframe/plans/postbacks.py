@@ -17,8 +17,9 @@ from leadframe.operators.gates import line_type_pass
 from leadframe.operators.joins import first_category
 from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge, new_rows
-from leadframe.operators.stages import Stage, run_stages
+from leadframe.operators.stages import Stage, run_stages, trace_stages
 from leadframe.plans.ingest import accepted_postbacks, ingest_postbacks
+from leadframe.session import checkpoint_root, work_dir
 from leadframe.settings import (
     DEFAULT_SMS_LIST,
     IN_LIST_STATES,
@@ -26,6 +27,7 @@ from leadframe.settings import (
     REENROLL_STAGES,
     STAGE_BLOCKED_LINE_TYPES,
 )
+from leadframe.sources.store import TableStore
 from leadframe.sources.tables import Tables
 
 
@@ -133,17 +135,23 @@ def duplicate_check_job(spark: SparkSession, root: str) -> DataFrame:
                     "existing_status")
 
 
+def defined_stages() -> list[Stage]:
+    """The stages of the post-sale re-enroll run, as checks of the evidence columns."""
+    return [
+        Stage("postback_received", F.lit(False)),
+        Stage("dnc_check", F.col("dnc_hit"), F.concat_ws(": ", F.lit("do-not-contact entry"), "dnc_source", "dnc_reason")),
+        Stage("phone_type_check", ~line_type_pass(F.col("ping_line_type"), STAGE_BLOCKED_LINE_TYPES),
+              F.concat(F.lit("line type "), F.lower("ping_line_type"))),
+        Stage("duplicate_in_list_check", F.col("already_in_list"),
+              F.concat(F.lit("already "), F.col("existing_status"), F.lit(" in list "), F.col("cat_list_id"))),
+        Stage("list_enroll", F.lit(False)),
+    ]
+
+
 def reenroll_stages(context: DataFrame, enabled: dict | None = None,
                     default_list: int = DEFAULT_SMS_LIST) -> DataFrame:
     """Run the post-sale re-enroll stages over postbacks that carry their evidence columns."""
-    checks = {
-        "postback_received": F.lit(False),
-        "dnc_check": F.col("dnc_hit"),
-        "phone_type_check": ~line_type_pass(F.col("ping_line_type"), STAGE_BLOCKED_LINE_TYPES),
-        "duplicate_in_list_check": F.col("already_in_list"),
-        "list_enroll": F.lit(False),
-    }
-    stages = [Stage(k, checks[k]) for k in REENROLL_STAGES]
+    stages = sorted(defined_stages(), key=lambda stage: REENROLL_STAGES.index(stage.key))
     out = run_stages(context, stages, enabled, success_stage="list_enroll")
     return out.withColumn(
         "enroll_list_id",
@@ -175,6 +183,12 @@ def run_reenroll_stages_job(spark: SparkSession, root: str) -> DataFrame:
     return reenroll_stages(ctx).select("postback_id", "phone", "final_action", "stages_run", "enroll_list_id")
 
 
+def postback_traces(context: DataFrame, stage_table: DataFrame) -> DataFrame:
+    """Each postback's way through the stages of ``stage_table`` (step_order, stage_key, enabled), one row per stage."""
+    return trace_stages(context, defined_stages(), stage_table, success_stage="list_enroll").select(
+        "postback_id", "step_order", "stage_key", "result", "reason", "final_action")
+
+
 POSTBACK_LOG_COLUMNS = [
     "postback_id", "phone", "ping_id", "mts_id", "campaign", "vertical", "publisher_id", "call_id",
     "bid_amount", "call_duration", "final_action", "macro_key", "received_at",
@@ -213,6 +227,43 @@ def page_postbacks_job(spark: SparkSession, root: str, final_action: str = "reje
     return top.select("postback_id", "phone", "campaign", "final_action", "received_at")
 
 
+# ------------------------------------------------------------- call outcomes
+CALL_OUTCOME_COLUMNS = [
+    "postback_id", "phone", "ping_id", "mts_id", "campaign", "vertical", "call_id", "channel", "outcome_type",
+    "outcome_value", "duration_sec", "source", "occurred_at",
+]
+
+
+def call_outcomes(postbacks: DataFrame, pings: DataFrame, mid_term: DataFrame) -> DataFrame:
+    """A call_connected outcome per accepted postback, whatever the stages decide later.
+
+    Campaign and vertical come from the postback, else from the lead that it is linked to.
+    """
+    leads = mid_term.select(F.col("id").alias("_lead"), F.col("campaign").alias("_campaign"), F.col("vertical").alias("_vertical"))
+    linked = resolve_postback(postbacks, pings, mid_term).join(leads, F.col("mts_id") == F.col("_lead"), "left")
+    return linked.select(
+        "postback_id", "phone", "ping_id", "mts_id",
+        F.coalesce("campaign", "_campaign").alias("campaign"), F.coalesce("vertical", "_vertical").alias("vertical"),
+        "call_id", F.lit("call").alias("channel"), F.lit("call_connected").alias("outcome_type"),
+        F.col("bid_amount").alias("outcome_value"), F.col("call_duration").alias("duration_sec"),
+        F.lit("ringba").alias("source"), F.col("received_at").alias("occurred_at"))
+
+
+def record_call_outcomes(store: TableStore) -> DataFrame:
+    """Append the call outcomes of postbacks that have none yet to the outcome table; returns them."""
+    loaded = store.read("outcome_events").filter(F.col("outcome_type") == "call_connected").select("postback_id")
+    fresh = accepted_postbacks(store.read("postbacks")).join(loaded, "postback_id", "left_anti")
+    checkpoint_root(store.spark)
+    found = call_outcomes(fresh, store.read("pings"), store.read("mid_term")).select(*CALL_OUTCOME_COLUMNS).checkpoint()
+    events = found.drop("mts_id", "call_id").withColumn("id", F.xxhash64("outcome_type", "postback_id"))
+    store.commit(appended={"outcome_events": events})
+    return found
+
+
+def call_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    return record_call_outcomes(TableStore(spark, work_dir(spark, "call-outcomes"), root))
+
+
 # -------------------------------------------------------------------- credit
 def credit_sales(sales: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each sale with the last contact made to its phone up to then, and the number of contacts before it."""

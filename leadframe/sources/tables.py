@@ -92,6 +92,12 @@ SCHEMAS: dict[str, StructType] = {
 
 LEAD_TABLES = tuple(SCHEMAS)
 
+# What became of messages and calls: derived from the lead tables, so not one of them.
+SCHEMAS["outcome_events"] = _schema(
+    ("id", L), ("phone", S), ("ping_id", L), ("vertical", S), ("campaign", S), ("channel", S), ("outcome_type", S),
+    ("outcome_value", AMOUNT), ("duration_sec", I), ("source", S), ("trigger_id", L), ("postback_id", L), ("occurred_at", T),
+)
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a table below a tables folder (``<root>/<name>.parquet``)."""
