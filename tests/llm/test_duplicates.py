@@ -139,5 +139,40 @@ def test_passages_that_reach_beyond_a_frequent_notice(spark):
     found = defaultdict(set)
     for r in repeated_passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
         found[r.doc_id].update(range(r.first_word, r.last_word + 1))
-        assert r.removable == (r.doc_id >= 200) and r.other_ids == [r.doc_id + (-100 if r.removable else 100)]
+        assert r.removable == (r.doc_id >= 200) and r.first_id == r.doc_id - 100 * r.removable and r.occurrences == 2
     assert len(found) == 24 and found == covered(texts)
+
+
+def test_passages_of_many_copies_and_many_contexts(spark):
+    """One passage in 300 different texts, in two of them twice, and one text copied 200 times; all made up for the test."""
+    draw = random.Random(9)
+    text = lambda n: [f"v{draw.randrange(10**6)}" for _ in range(n)]
+    notice, copied = text(60), text(80)
+    texts = {i: text(draw.randrange(30)) + notice + text(draw.randrange(30)) + (notice if i in (7, 9) else []) for i in range(300)}
+    texts = {k: " ".join(t) for k, t in (texts | {1000 + i: copied for i in range(200)}).items()}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = repeated_passages.repeated_passages(frame).collect()
+    found = defaultdict(set)
+    for r in rows:
+        found[r.doc_id].update(range(r.first_word, r.last_word + 1))
+    assert found == covered(texts)
+    assert {(r.first_id, r.occurrences) for r in rows} == {(0, 302), (1000, 200)}
+    assert sorted(r.doc_id for r in rows if not r.removable) == [0, 1000]
+    left = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(frame).collect()}
+    assert not covered(left) and left[0] == texts[0] and left[1000] == texts[1000] and left[1001] == ""
+
+
+def test_passages_of_rows_that_share_or_lack_a_doc_id(spark):
+    """Rows made up for the test; columns have the names that the operator uses itself."""
+    draw = random.Random(10)
+    notice, other = (" ".join(f"v{draw.randrange(10**6)}" for _ in range(60)) for _ in range(2))
+    rows = [(1, f"first {notice}"), (1, "short"), (1, f"second {notice} end"), (2, other), (2, other), (None, f"third {notice}"), (None, None), (3, "")]
+    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, removed string, version int")
+    left = repeated_passages.remove_repeated_passages(frame)
+    assert left.columns == frame.columns
+    texts = sorted(((r.doc_id, r.text) for r in left.collect()), key=str)
+    kept = {(1, f"first {notice}"), (1, f"second {notice} end")} & set(texts)
+    assert len(kept) == 1
+    cut = {(1, f"first {notice}"): (1, "first"), (1, f"second {notice} end"): (1, "second end")}
+    expected = [r if r in kept else cut.get(r, r) for r in rows if r[0] is not None] + [(None, "third"), (None, None)]
+    assert texts == sorted(expected, key=str)
