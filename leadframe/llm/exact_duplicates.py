@@ -16,6 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadframe.llm.row_ids import with_row_ids
 from leadframe.llm.storage import read_table, saved
 
 PREFIX_CHARS = 64
@@ -69,6 +70,7 @@ def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text an earlier decision gives to another document."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(saved(dropped, "exact-copies"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each text; rows that share or lack a doc_id are documents of their own."""
+    rows, row_id = with_row_ids(docs)
+    dropped = exact_duplicates(rows.select(F.col(row_id).alias("doc_id"), "text")).where(~F.col("kept"))
+    return rows.join(saved(dropped.select(F.col("doc_id").alias(row_id)), "exact-copies"), row_id, "left_anti").select(docs.columns)

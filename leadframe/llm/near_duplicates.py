@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from leadframe.llm.components import connected_components
 from leadframe.llm.set_sketch import SetSketch, similarity
+from leadframe.llm.row_ids import with_row_ids
 from leadframe.llm.storage import read_table, saved
 from leadframe.llm.words import Words, mix, shingle_hashes, text_slices
 
@@ -188,6 +189,7 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group."""
-    dropped = saved(near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each near-duplicate group; rows that share or lack a doc_id are documents of their own."""
+    rows, row_id = with_row_ids(docs)
+    dropped = near_duplicates(rows.select(F.col(row_id).alias("doc_id"), "text"), percent).where(~F.col("kept"))
+    return rows.join(saved(dropped.select(F.col("doc_id").alias(row_id)), "near-copies"), row_id, "left_anti").select(docs.columns)

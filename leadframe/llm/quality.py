@@ -119,6 +119,13 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that most likely have the lowest grade."""
-    graded = grade_documents(docs, fit_quality(docs, rated_documents(labels)))
-    return docs.join(saved(graded.where(~F.col("kept")).select("doc_id"), "low-quality"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text most likely has the lowest grade."""
+    model = fit_quality(docs, rated_documents(labels))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            below = [model.at_most(rows) for rows in TermRows.of(batch.column(batch.schema.get_field_index("text")), model.terms)]
+            if below:
+                yield batch.filter(pa.array(1 - np.concatenate(below)[:, 1] >= KEEP_PROBABILITY))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -63,6 +63,17 @@ def test_exact_duplicates_job_has_one_row_per_document(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.text_sha256) for r in found) == sorted((k or 0, digest(t)) for k, t in rows)
 
 
+def test_decisions_follow_the_row(spark):
+    """Rows that share or lack a doc_id, some of them repeated; made up for the test."""
+    rows = [(1, "same"), (1, "same"), (5, "u"), (5, "v"), (6, "v"), (None, "w"), (None, "w"), (None, "alone"), (7, "W"), (8, None), (9, "")]
+    frame = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id int, text string, row_id string")
+    exact = exact_duplicates.drop_exact_duplicates(frame)
+    assert exact.columns == frame.columns
+    assert sorted(((r.doc_id, r.text) for r in exact.collect()), key=str) == sorted([(1, "same"), (5, "u"), (6, "v"), (7, "W"), (9, ""), (None, "alone")], key=str)
+    near = near_duplicates.drop_near_duplicates(frame).collect()
+    assert sorted((r.text or "").lower() for r in near) == ["", "", "alone", "same", "u", "v", "w"]
+
+
 def test_near_duplicates_equal_all_pairs(docs, no_docs, made_up):
     texts, frame = made_up
     sets = {}
