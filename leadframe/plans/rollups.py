@@ -36,23 +36,14 @@ def _pings(pings: DataFrame) -> DataFrame:
 
 
 def joined_base(pings: DataFrame, responses: DataFrame) -> DataFrame:
-    """Pings (rollup columns) with each of their responses: the input every rollup starts from.
-
-    A run of several rollups computes it once and passes it as ``joined=`` so
-    the big ping/response join and its shuffle happen once per run.
-    """
+    """Pings (rollup columns) with each of their responses: the input every rollup starts from."""
     return with_responses(_pings(pings), responses)
 
 
-def _base(pings: DataFrame, responses: DataFrame, joined: DataFrame | None) -> DataFrame:
-    return joined if joined is not None else joined_base(pings, responses)
-
-
 # ---------------------------------------------------------------- daily stats
-def daily_stats(pings: DataFrame, responses: DataFrame, mappings: DataFrame, contacts: DataFrame,
-                joined: DataFrame | None = None) -> DataFrame:
+def daily_stats(pings: DataFrame, responses: DataFrame, mappings: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per (UTC day, vertical, campaign, publisher) counts, bids, wins, SMS sends and revenue."""
-    j = _base(pings, responses, joined)
+    j = joined_base(pings, responses)
     ct = sms_contacts_by_ping(contacts)
     j = j.join(ct, j["id"] == ct["_ct_ping_id"], "left").drop("_ct_ping_id")
     j = with_categories(j, mappings)
@@ -78,18 +69,6 @@ def daily_stats(pings: DataFrame, responses: DataFrame, mappings: DataFrame, con
     )
 
 
-def recent_whole_days(pings: DataFrame, days: int | None, as_of: str | None = None) -> DataFrame:
-    """Pings of the last ``days`` whole UTC days before the clock (all pings when ``days`` is None).
-
-    Whole days only, so a partial rerun replaces complete daily rows instead of
-    truncating its first day.
-    """
-    if days is None:
-        return pings
-    start = F.date_trunc("day", as_of_ts(as_of) - F.make_dt_interval(F.lit(days)))
-    return pings.filter(F.col("created_at") >= start)
-
-
 def daily_stats_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return daily_stats(t.pings, t.bid_responses, t.category_mappings, t.contact_history)
@@ -107,10 +86,9 @@ def quality_tier(score):
     )
 
 
-def publisher_quality(pings: DataFrame, responses: DataFrame, mappings: DataFrame,
-                      joined: DataFrame | None = None) -> DataFrame:
+def publisher_quality(pings: DataFrame, responses: DataFrame, mappings: DataFrame) -> DataFrame:
     """Per (publisher, vertical) bid, win and duplicate rates with a score and tier."""
-    j = _base(pings, responses, joined).filter(F.col("publisher_id").isNotNull())
+    j = joined_base(pings, responses).filter(F.col("publisher_id").isNotNull())
     j = with_categories(j, mappings)
     agg = j.groupBy("publisher_id", F.coalesce("cat_vertical", F.lit("unknown")).alias("vertical")).agg(
         F.count(F.lit(1)).alias("total_pings"),
@@ -123,6 +101,11 @@ def publisher_quality(pings: DataFrame, responses: DataFrame, mappings: DataFram
         F.min("created_at").alias("first_ping_at"),
         F.max("created_at").alias("last_ping_at"),
     )
+    return with_publisher_rates(agg)
+
+
+def with_publisher_rates(agg: DataFrame) -> DataFrame:
+    """Totals per (publisher, vertical) with their rates, score and tier."""
     n = F.col("total_pings").cast("double")
     b, w, d = F.col("total_bids") / n, F.col("total_wins") / n, F.col("total_duplicates") / n
     score = quality_score(b, w, d)
@@ -169,10 +152,9 @@ def phone_profile(
     contacts: DataFrame,
     triggers: DataFrame,
     as_of: str | None = None,
-    joined: DataFrame | None = None,
 ) -> DataFrame:
     """One row per phone: activity, bids, latest zip/publisher/campaign, contacts, SMS state, last action."""
-    j = _base(pings, responses, joined)
+    j = joined_base(pings, responses)
     order = ["created_at", "id"]
     has_bid = F.col("bid_amount").isNotNull()
     prof = j.groupBy("phone").agg(
@@ -188,6 +170,11 @@ def phone_profile(
         F.min("created_at").alias("first_seen_at"),
         F.max("created_at").alias("last_seen_at"),
     )
+    return with_phone_history(prof, contacts, triggers, as_of)
+
+
+def with_phone_history(prof: DataFrame, contacts: DataFrame, triggers: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Totals per phone with its contacts, SMS state and last action; ``_last`` has the latest publisher and campaign."""
     c = contacts_by_phone(contacts).withColumnRenamed("phone", "_c_phone")
     a = triggers.groupBy(F.col("phone").alias("_a_phone")).agg(F.max("action").alias("last_action"))
     out = prof.join(c, prof["phone"] == c["_c_phone"], "left").join(a, prof["phone"] == a["_a_phone"], "left")
@@ -218,9 +205,9 @@ def phone_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------- geo intelligence
-def geo_intelligence(pings: DataFrame, responses: DataFrame, joined: DataFrame | None = None) -> DataFrame:
+def geo_intelligence(pings: DataFrame, responses: DataFrame) -> DataFrame:
     """Per zip ping, bid and win counts with average bid and bid rate."""
-    j = _base(pings, responses, joined).filter(F.col("zip").isNotNull() & (F.length(F.trim("zip")) > 0))
+    j = joined_base(pings, responses).filter(F.col("zip").isNotNull() & (F.length(F.trim("zip")) > 0))
     agg = j.groupBy("zip").agg(
         F.count(F.lit(1)).alias("total_pings"),
         count_if(F.col("bid_amount").isNotNull()).alias("total_bids"),
@@ -236,10 +223,9 @@ def geo_intelligence_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- lead scores
-def lead_score_inputs(pings: DataFrame, responses: DataFrame, mappings: DataFrame,
-                      joined: DataFrame | None = None) -> DataFrame:
+def lead_score_inputs(pings: DataFrame, responses: DataFrame, mappings: DataFrame) -> DataFrame:
     """Per (phone, vertical): joined rows, wins, last ping and average bid."""
-    j = with_categories(_base(pings, responses, joined), mappings)
+    j = with_categories(joined_base(pings, responses), mappings)
     return j.groupBy("phone", F.coalesce("cat_vertical", F.lit("unknown")).alias("vertical")).agg(
         F.count(F.lit(1)).alias("total_pings"),
         count_if(F.col("won")).alias("total_wins"),
@@ -252,10 +238,13 @@ def score_tier(score):
     return F.when(score >= 70, "hot").when(score >= 40, "warm").when(score >= 20, "cold").otherwise("dormant")
 
 
-def lead_scores(pings: DataFrame, responses: DataFrame, mappings: DataFrame, as_of: str | None = None,
-                joined: DataFrame | None = None) -> DataFrame:
+def lead_scores(pings: DataFrame, responses: DataFrame, mappings: DataFrame, as_of: str | None = None) -> DataFrame:
     """Lead score (win rate plus recency bonus) and tier per phone and vertical."""
-    base = lead_score_inputs(pings, responses, mappings, joined)
+    return scored_leads(lead_score_inputs(pings, responses, mappings), as_of)
+
+
+def scored_leads(base: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Scores and tiers of the totals per phone and vertical."""
     days = seconds_between(as_of_ts(as_of), F.col("last_ping_at")) / F.lit(86400.0)
     bonus = F.when(days <= 7, 20).when(days <= 30, 10).otherwise(0)
     win_rate = F.col("total_wins").cast("double") / F.col("total_pings")

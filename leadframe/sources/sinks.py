@@ -203,7 +203,7 @@ class PartitionedTable:
         name = f"v-{int(time.time() * 1000):d}-{uuid.uuid4().hex[:8]}"
         key = F.coalesce(F.col(self.col).cast("string"), F.lit("__null__"))
         df.withColumn("_part", key).write.mode("errorifexists").partitionBy("_part").parquet(f"{self.base}/{name}")
-        written = [r["_part"] for r in df.select(key.alias("_part")).distinct().collect()]
+        written = [r["_part"] for r in self.spark.read.schema("_part string").parquet(f"{self.base}/{name}").distinct().collect()]
         return {v: f"{name}/_part={v}" for v in written}
 
     def create(self, df: DataFrame) -> None:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from leadframe.operators.merge import merge
-from leadframe.plans import decisions, nightly, postbacks, sequencing, storage
+from leadframe.plans import daily_parts, decisions, nightly, postbacks, rollups, sequencing, storage
 from leadframe.plans.ingest import ingest_postbacks
 from leadframe.sources.sinks import VersionedTable, read_batches
 from leadframe.sources.tables import Tables, table_path
@@ -276,9 +276,40 @@ def test_nightly_window_rerun_updates_only_recent_days(spark, sf0001):
     assert full.exceptAll(after).count() == 0 and after.count() == full.count()
 
 
-def test_p95_approx_rank_is_within_one_percent(spark, sf001):
-    from leadframe.plans import rollups
+def test_nights_that_read_new_days_only_end_like_a_full_run(spark, sf0001, tmp_path):
+    """Three nights over growing tables, the last two reading two days; then one run over everything."""
+    t = Tables(spark, sf0001)
+    names = ["bid_responses", "category_mappings", "contact_history", "sequence_triggers", "postbacks"]
+    ends = ["2024-05-20 05:00:00", "2024-05-23 00:00:00", "2024-06-01 00:00:00"]
+    for i, end in enumerate(ends):
+        root = str(tmp_path / f"night{i}")
+        for name in names:
+            t.get(name).write.parquet(table_path(root, name))
+        t.pings.filter(F.col("created_at") < F.to_timestamp(F.lit(end))).write.parquet(table_path(root, "pings"))
+        done = nightly.run_nightly(spark, root, str(tmp_path / "store"), as_of=end, days=2).collect()
+        assert all(r.ok for r in done)
+    nightly.run_nightly(spark, root, str(tmp_path / "full"), as_of=ends[-1])
+    for job in nightly.ROLLUPS:
+        step, full = (VersionedTable(spark, f"{tmp_path}/{s}/{job.name}").read().toPandas() for s in ("store", "full"))
+        assert_same_rows(step, full)
+
+
+def test_rollups_from_parts_equal_the_direct_ones(spark, sf001):
+    t = Tables(spark, sf001)
+    parts = daily_parts.daily_parts(rollups.joined_base(t.pings, t.bid_responses)).checkpoint()
+    pairs = [
+        (daily_parts.publisher_quality(parts, t.category_mappings), rollups.publisher_quality_job),
+        (daily_parts.phone_profile(parts, t.contact_history, t.sequence_triggers), rollups.phone_profile_job),
+        (daily_parts.geo_intelligence(parts), rollups.geo_intelligence_job),
+        (daily_parts.lead_scores(parts, t.category_mappings), rollups.lead_scores_job),
+    ]
+    for found, job in pairs:
+        direct = job(spark, sf001)
+        assert found.dtypes == direct.dtypes
+        assert_same_rows(found.toPandas(), direct.toPandas())
 
+
+def test_p95_approx_rank_is_within_one_percent(spark, sf001):
     got = rollups.response_p95_approx_job(spark, sf001).toPandas()
     p = pd.read_parquet(table_path(sf001, "pings"))[["id", "publisher_id"]]
     r = pd.read_parquet(table_path(sf001, "bid_responses"))
