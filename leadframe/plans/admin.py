@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from leadframe.functions.columns import is_blank, normalize_phone, normalize_zip
 from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge, patch
-from leadframe.session import checkpoint_root, work_dir
-from leadframe.sources.store import TableStore
+from leadframe.session import checkpoint_root
+from leadframe.sources.store import TableStore, new_store
 
 
 # ------------------------------------------------------------------- DNC
@@ -99,7 +99,7 @@ def opt_outs_to_dnc(store: TableStore, now: Column | None = None) -> DataFrame:
 
 
 def opt_outs_to_dnc_job(spark: SparkSession, root: str) -> DataFrame:
-    return opt_outs_to_dnc(TableStore(spark, work_dir(spark, "opt-outs"), root))
+    return opt_outs_to_dnc(new_store(spark, root, "opt-outs"))
 
 
 # --------------------------------------------------------------- mappings

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from leadframe.functions.columns import normalize_phone
 from leadframe.functions.payloads import with_json
 from leadframe.plans.ingest import parse_postbacks
-from leadframe.session import checkpoint_root, work_dir
-from leadframe.sources.store import FILE, TableStore
+from leadframe.session import checkpoint_root
+from leadframe.sources.store import FILE, TableStore, new_store
 
 # Tables with a phone column, and tables whose rows belong to a row of another one.
 PHONE_TABLES = ("pings", "mid_term", "sequence_triggers", "contact_history", "list_contacts", "messages", "outcome_events",
@@ -88,5 +88,5 @@ def erase_phones_job(spark: SparkSession, root: str) -> DataFrame:
 
     The do-not-contact list keeps its rows, so that the phones stay blocked.
     """
-    store = TableStore(spark, work_dir(spark, "erasure"), root)
+    store = new_store(spark, root, "erasure")
     return erase_phones(store, opted_out_for_good(store.read("dnc_list")))

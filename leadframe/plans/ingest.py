@@ -8,6 +8,8 @@ copies of one row, so they are removed by key with ``dropDuplicates``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from leadframe.functions.columns import (
 )
 from leadframe.functions.payloads import form_pairs, form_value, is_json_object, with_json
 from leadframe.operators.gates import line_type_pass, with_publisher_gate, with_vertical
+from leadframe.operators.merge import new_rows
+from leadframe.session import checkpoint_root
+from leadframe.sources.store import TableStore, new_store
 from leadframe.sources.tables import Tables
 
 PING_FIELDS = ["phone", "CID", "zip", "zipcode", "publisher_id", "source", "subid", "campaign"]
@@ -38,8 +43,8 @@ def phone_check(phone: Column) -> Column:
     )
 
 
-def parse_ping_requests(raw: DataFrame) -> DataFrame:
-    """Raw ping requests to typed fields, before validation (one row per input row)."""
+def parse_ping_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw ping requests to typed fields, before validation (one row per input row); ``keep`` names further columns."""
     raw = with_json(raw, "body", PING_FIELDS)
     ok = F.col("_j_ok")
     rtb = F.col("route") == "rtb"
@@ -48,6 +53,7 @@ def parse_ping_requests(raw: DataFrame) -> DataFrame:
         "request_id",
         "route",
         "received_at",
+        *keep,
         ok.alias("_json_ok"),
         F.coalesce(f["phone"], f["CID"]).alias("_phone_raw"),
         F.coalesce(f["zip"], f["zipcode"]).alias("_zip_raw"),
@@ -57,16 +63,16 @@ def parse_ping_requests(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_pings(raw: DataFrame, mappings: DataFrame, dedup: bool = True) -> DataFrame:
+def ingest_pings(raw: DataFrame, mappings: DataFrame, dedup: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Typed, normalised and validated ping requests, accepted or with a reject reason.
 
     Checks in order: not a JSON object, disabled publisher, missing phone,
     invalid phone.  Accepted phones are the last ten digits; rejected rows keep
-    the phone as sent.
+    the phone as sent.  ``keep`` names raw columns to carry along.
     """
     if dedup:
         raw = raw.dropDuplicates(["request_id"])
-    p = with_publisher_gate(parse_ping_requests(raw), mappings, out="_pub_ok")
+    p = with_publisher_gate(parse_ping_requests(raw, keep), mappings, out="_pub_ok")
     reason = (
         F.when(~F.col("_json_ok"), "invalid_json")
         .when(~F.col("_pub_ok"), "publisher_disabled")
@@ -87,12 +93,40 @@ def ingest_pings(raw: DataFrame, mappings: DataFrame, dedup: bool = True) -> Dat
         "received_at",
         accepted.alias("accepted"),
         "reject_reason",
+        *keep,
     )
 
 
+def as_ping_rows(accepted: DataFrame) -> DataFrame:
+    """Ingested requests with body and remote_ip in the layout of the ping table; ids follow from the request."""
+    return accepted.select(
+        F.xxhash64(F.lit("ping"), "request_id").alias("id"), "phone", "zip", "zip_source", "publisher_id", "subid",
+        "campaign", F.col("remote_ip").alias("ip"), F.lit(False).alias("is_duplicate"),
+        F.col("body").alias("raw_payload"), F.col("received_at").alias("created_at"))
+
+
+def record_pings(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Ingest requests: accepted ones join the ping table, the others a quarantine with the reason.
+
+    Requests that the store has already are not added again.  Returns all ingested rows.
+    """
+    checkpoint_root(store.spark)
+    rows = ingest_pings(requests, store.read("publisher_rtb_mappings"), keep=("body", "remote_ip")).checkpoint()
+    pings = as_ping_rows(rows.filter("accepted"))
+    refused = rows.filter("not accepted").select("request_id", F.col("reject_reason").alias("reason"), "body", "received_at")
+    # A stored request has its own time, so only pings of the batch's time range can be the same.
+    first = rows.agg(F.min("received_at")).first()[0]
+    stored = store.read("pings").filter(F.lit(False) if first is None else F.col("created_at") >= F.lit(first))
+    store.commit(appended={
+        "pings": new_rows(pings, stored, ["id"]),
+        "ping_quarantine": new_rows(refused, store.read("ping_quarantine"), ["request_id"]) if store.exists("ping_quarantine") else refused,
+    })
+    return rows.select(*INGESTED_PING_COLUMNS)
+
+
 def ingest_pings_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return ingest_pings(t.ping_bodies, t.publisher_rtb_mappings)
+    store = new_store(spark, root, "ingest-pings")
+    return record_pings(store, store.read("ping_bodies"))
 
 
 def invalid_phone_rate(ingested: DataFrame) -> DataFrame:
@@ -105,7 +139,8 @@ def invalid_phone_rate(ingested: DataFrame) -> DataFrame:
 
 
 def invalid_phone_rate_job(spark: SparkSession, root: str) -> DataFrame:
-    return invalid_phone_rate(ingest_pings_job(spark, root))
+    t = Tables(spark, root)
+    return invalid_phone_rate(ingest_pings(t.ping_bodies, t.publisher_rtb_mappings))
 
 
 # ------------------------------------------------------------------ identity
@@ -205,8 +240,18 @@ def accepted_postbacks(raw: DataFrame) -> DataFrame:
     return ingest_postbacks(raw).filter(F.col("reject_reason").isNull())
 
 
+def record_ingested_postbacks(store: TableStore) -> DataFrame:
+    """Ingest the store's raw postbacks into the tables accepted_postbacks and postback_quarantine; returns all rows."""
+    checkpoint_root(store.spark)
+    rows = ingest_postbacks(store.read("postbacks")).checkpoint()
+    parts = {"accepted_postbacks": rows.filter(F.col("reject_reason").isNull()).drop("reject_reason"),
+             "postback_quarantine": rows.filter(F.col("reject_reason").isNotNull())}
+    store.commit(appended={name: new_rows(part, store.read(name), ["postback_id"]) if store.exists(name) else part for name, part in parts.items()})
+    return rows
+
+
 def ingest_postbacks_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_postbacks(Tables(spark, root).postbacks)
+    return record_ingested_postbacks(new_store(spark, root, "ingest-postbacks"))
 
 
 # -------------------------------------------------------------- bid answers

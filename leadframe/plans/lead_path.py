@@ -17,9 +17,9 @@ from leadframe.operators.joins import first_category
 from leadframe.plans.decisions import phones_with_zip
 from leadframe.plans.ingest import ingest_pings, parse_identity
 from leadframe.plans.sequencing import sms_suppression
-from leadframe.session import checkpoint_root, work_dir
+from leadframe.session import checkpoint_root
 from leadframe.settings import DEFAULT_SMS_LIST, SUPPRESSION_DAYS
-from leadframe.sources.store import TableStore
+from leadframe.sources.store import TableStore, new_store
 
 OUTCOME_COLUMNS = ["request_id", "status", "phone", "vertical", "rtb_action", "sms_action", "category_key"]
 
@@ -32,9 +32,7 @@ def screen_requests(raw: DataFrame, publisher_mappings: DataFrame, category_mapp
     """
     raw = raw.dropDuplicates(["request_id"])
     identity = parse_identity(raw, dedup=False).select("request_id", "spine_id", "line_type", "identity_pass")
-    rows = (ingest_pings(raw, publisher_mappings, dedup=False)
-            .join(identity, "request_id", "left")
-            .join(raw.select("request_id", "body", "remote_ip"), "request_id"))
+    rows = ingest_pings(raw, publisher_mappings, dedup=False, keep=("body", "remote_ip")).join(identity, "request_id", "left")
     status = F.coalesce(
         "reject_reason",
         F.when(~F.col("identity_pass"), "line_type_blocked"),
@@ -141,5 +139,5 @@ def process_pings(store: TableStore, requests: DataFrame) -> DataFrame:
 
 def process_pings_job(spark: SparkSession, root: str) -> DataFrame:
     """The outcomes of all raw ping requests below ``root``, recorded in a new store on top of its tables."""
-    store = TableStore(spark, work_dir(spark, "ping-path"), root)
+    store = new_store(spark, root, "ping-path")
     return process_pings(store, store.read("ping_bodies"))

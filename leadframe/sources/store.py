@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadframe.session import prepare
+from leadframe.session import prepare, work_dir
 from leadframe.sources.sinks import _latest_pointer, _publish_pointer, path_exists
 from leadframe.sources.tables import SCHEMAS, table_path
 
@@ -63,13 +63,29 @@ class TableStore:
         rows = (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).parquet(*entry["folders"])
         return rows.filter(~_in_files(entry["dropped"])) if entry["dropped"] else rows
 
+    @staticmethod
+    def files_of(rows: DataFrame) -> list[str]:
+        """The distinct values of the column ``file``: one per data file at most."""
+        return [r["file"] for r in rows.select("file").distinct().collect()]
+
+    def read_files(self, name: str, files: list[str]) -> DataFrame:
+        """The rows of some files of the table."""
+        return self.read(name).filter(_in_files(files))
+
     def commit(self, appended: Mapping[str, DataFrame] | None = None, replaced: Mapping[str, DataFrame] | None = None,
-               removed: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-        """Add rows to some tables, replace others and remove rows from others, all at once.
+               removed: Mapping[str, DataFrame] | None = None,
+               rewritten: Mapping[str, tuple[list[str], DataFrame]] | None = None) -> dict[str, DataFrame]:
+        """Add rows to some tables, replace others and change parts of others, all at once.
 
         ``removed`` has the rows to remove: the table's key as its first column, and ``file``, the
-        :data:`FILE` that they were read from.  Returns the rows written per table.
+        :data:`FILE` that they were read from.  ``rewritten`` has files and the rows to keep instead
+        of theirs.  Returns the rows written per table.
         """
+        rewritten = dict(rewritten or {})
+        for table, rows in (removed or {}).items():
+            files = self.files_of(rows)
+            key = rows.columns[0]
+            rewritten[table] = files, self.read_files(table, files).join(rows.select(key).distinct(), key, "left_anti")
         name = f"v-{int(time.time() * 1000):d}-{uuid.uuid4().hex[:8]}"
         tables, written = dict(self._tables), {}
 
@@ -84,12 +100,15 @@ class TableStore:
             tables[table] = {**entry, "folders": [*entry["folders"], write(table, rows)]}
         for table, rows in (replaced or {}).items():
             tables[table] = {"folders": [write(table, rows)], "dropped": []}
-        for table, rows in (removed or {}).items():
-            files = [r["file"] for r in rows.select("file").distinct().collect()]
+        for table, (files, rows) in rewritten.items():
             if files:
-                key, entry = rows.columns[0], self._entry(table)
-                rest = self.read(table).filter(_in_files(files)).join(rows.select(key).distinct(), key, "left_anti")
-                tables[table] = {"folders": [*entry["folders"], write(table, rest)], "dropped": sorted({*entry["dropped"], *files})}
+                entry = self._entry(table)
+                tables[table] = {"folders": [*entry["folders"], write(table, rows)], "dropped": sorted({*entry["dropped"], *files})}
         self._seen = _publish_pointer(self.spark, self.base, TABLES, json.dumps(tables, sort_keys=True), self._seen)
         self._tables = tables
         return written
+
+
+def new_store(spark: SparkSession, root: str, name: str) -> TableStore:
+    """A store of its own for one job run, on top of the tables below ``root``."""
+    return TableStore(spark, work_dir(spark, name), root)
