@@ -22,6 +22,7 @@ from leadframe.operators.joins import enabled_categories, first_category
 from leadframe.operators.latest import latest_by
 from leadframe.session import checkpoint_root
 from leadframe.settings import DEFAULT_AS_OF, DEFAULT_SMS_LIST, SMS_BATCH_LIMIT, SUPPRESSION_DAYS
+from leadframe.sources.store import TableStore, new_store
 from leadframe.sources.tables import Tables
 
 
@@ -58,9 +59,18 @@ def decide_rtb(mid_term: DataFrame, pings: DataFrame) -> DataFrame:
     )
 
 
+def record_rtb(store: TableStore, as_of: str | None = None) -> DataFrame:
+    """Decide the bidding route of every stored lead, set its state and append an rtb trigger; returns the decisions."""
+    checkpoint_root(store.spark)
+    leads = store.read("mid_term")
+    decided = decide_rtb(leads, store.read("pings")).checkpoint()
+    store.commit(replaced={"mid_term": with_seq_state(leads, decided)},
+                 appended={"sequence_triggers": rtb_triggers(decided, leads, as_of)})
+    return decided
+
+
 def decide_rtb_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return decide_rtb(t.mid_term, t.pings)
+    return record_rtb(new_store(spark, root, "decide-rtb"))
 
 
 def _sms_evidence(leads: DataFrame, contacts: DataFrame, mappings: DataFrame, as_of: str | None,
@@ -95,9 +105,21 @@ def decide_sms(mid_term: DataFrame, contacts: DataFrame, mappings: DataFrame, as
     )
 
 
+def record_sms(store: TableStore, as_of: str | None = None) -> DataFrame:
+    """Decide the SMS follow-up of every stored lead; returns the decisions.
+
+    Appended: an sms trigger per lead, and a contact and an outbox row per triggered one.
+    """
+    checkpoint_root(store.spark)
+    leads = store.read("mid_term")
+    decided = decide_sms(leads, store.read("contact_history"), store.read("category_mappings"), as_of).checkpoint()
+    store.commit(appended={"sequence_triggers": sms_triggers(decided, leads, as_of),
+                           "contact_history": sent_contacts(decided, leads, as_of), "outbox": build_outbox(decided)})
+    return decided
+
+
 def decide_sms_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return decide_sms(t.mid_term, t.contact_history, t.category_mappings)
+    return record_sms(new_store(spark, root, "decide-sms"))
 
 
 def evaluate_decisions(mid_term: DataFrame, pings: DataFrame, contacts: DataFrame, mappings: DataFrame,
@@ -135,12 +157,20 @@ def build_outbox(decisions: DataFrame) -> DataFrame:
 
 
 def build_outbox_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_outbox(decide_sms_job(spark, root))
+    """The outbox rows that the SMS decisions append."""
+    store = new_store(spark, root, "outbox")
+    record_sms(store)
+    return store.read("outbox")
 
 
 def apply_seq_state(mid_term: DataFrame, pings: DataFrame) -> DataFrame:
     """Stored leads with seq_state set from the rtb decision; other columns unchanged."""
-    d = decide_rtb(mid_term, pings).select(F.col("id").alias("_d_id"), "next_state")
+    return with_seq_state(mid_term, decide_rtb(mid_term, pings))
+
+
+def with_seq_state(mid_term: DataFrame, decided: DataFrame) -> DataFrame:
+    """Stored leads with the next_state of their rtb decision."""
+    d = decided.select(F.col("id").alias("_d_id"), "next_state")
     j = mid_term.join(d, F.col("id") == F.col("_d_id"), "left")
     cols = [F.coalesce("next_state", "seq_state").alias("seq_state") if c == "seq_state" else F.col(c)
             for c in mid_term.columns]
@@ -148,8 +178,10 @@ def apply_seq_state(mid_term: DataFrame, pings: DataFrame) -> DataFrame:
 
 
 def apply_seq_state_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return apply_seq_state(t.mid_term, t.pings).select("id", "vertical", "seq_state")
+    """The lead store as rewritten with the new states."""
+    store = new_store(spark, root, "seq-state")
+    leads = store.commit(replaced={"mid_term": apply_seq_state(store.read("mid_term"), store.read("pings"))})["mid_term"]
+    return leads.select("id", "vertical", "seq_state")
 
 
 # ----------------------------------------------------------------- SMS batch
@@ -253,9 +285,20 @@ def run_sms_batch(spark: SparkSession, root: str, store: str, as_of: str | None
     return {"processed": n, "sent": n, "failed": 0}
 
 
+def record_sms_batch(store: TableStore, as_of: str | None = None, limit: int = SMS_BATCH_LIMIT) -> DataFrame:
+    """Send one batch: append its outbox rows, contacts, triggers and tally in one commit; returns the outbox rows in order."""
+    checkpoint_root(store.spark)
+    as_of = as_of or DEFAULT_AS_OF
+    chosen = sms_eligible(store.read("pings"), store.read("category_mappings"), store.read("contact_history"), as_of, limit=limit).checkpoint()
+    contacts, triggers = batch_records(chosen, as_of)
+    tally = chosen.agg(F.count(F.lit(1)).alias("processed"), F.count(F.lit(1)).alias("sent"), F.lit(0).cast("long").alias("failed"))
+    store.commit(appended={"outbox": batch_outbox(chosen), "contact_history": contacts, "sequence_triggers": triggers,
+                           "sms_batches": tally.withColumn("sent_at", F.to_timestamp(F.lit(as_of)))})
+    return batch_outbox(chosen)
+
+
 def sms_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return sms_batch(t.pings, t.category_mappings, t.contact_history)
+    return record_sms_batch(new_store(spark, root, "sms-batch"))
 
 
 def sms_targets(requests: DataFrame, pings: DataFrame, mappings: DataFrame,
@@ -292,26 +335,33 @@ def sms_targets(requests: DataFrame, pings: DataFrame, mappings: DataFrame,
 
 
 # --------------------------------------------------------------- recording
-def decision_triggers(rtb: DataFrame, sms: DataFrame, leads: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Audit trigger rows: one rtb and one sms trigger per stored lead (ids derived from the lead id)."""
-    now = F.to_timestamp(F.lit(as_of or DEFAULT_AS_OF))
-    base = leads.select("id", "ping_id", "phone", "vertical", "campaign")
-    r = rtb.select(F.col("id").alias("_rid"), "rtb_action", "enrichment_needed")
-    s = sms.select(F.col("id").alias("_sid"), "sms_action", "contacted_recently", "category_key")
-    j = base.join(r, F.col("id") == F.col("_rid")).join(s, F.col("id") == F.col("_sid"))
-    common = [F.col("id").alias("mts_id"), "ping_id", "phone", "vertical", "campaign"]
-    rtb_rows = j.select(
-        F.xxhash64(F.lit("rtb-trigger"), "id").alias("id"), *common, F.lit("rtb").alias("flow"),
-        F.col("rtb_action").alias("action"), F.col("enrichment_needed").alias("was_enrichment_required"),
-        F.lit(None).cast("boolean").alias("was_contacted_30d"), F.lit(None).cast("boolean").alias("was_in_category"),
-        F.lit(None).cast("string").alias("category_matched"), now.alias("triggered_at"))
-    sms_rows = j.select(
-        F.xxhash64(F.lit("sms-trigger"), "id").alias("id"), *common, F.lit("sms").alias("flow"),
-        F.col("sms_action").alias("action"), F.lit(None).cast("boolean").alias("was_enrichment_required"),
-        F.col("contacted_recently").alias("was_contacted_30d"),
-        (F.col("sms_action") != "no_category").alias("was_in_category"),
-        F.col("category_key").alias("category_matched"), now.alias("triggered_at"))
-    return rtb_rows.unionByName(sms_rows)
+def _trigger(leads: DataFrame, decided: DataFrame, flow: str, action: str, evidence: dict, as_of: str | None) -> DataFrame:
+    """One audit row of a flow per stored lead; ids are derived from the lead id."""
+    d = decided.select(F.col("id").alias("_d_id"), F.col(action).alias("action"), *(c.alias(k) for k, c in evidence.items()))
+    rows = leads.select("id", "ping_id", "phone", "vertical", "campaign").join(d, F.col("id") == F.col("_d_id"))
+    return rows.select(
+        F.xxhash64(F.lit(f"{flow}-trigger"), "id").alias("id"), F.col("id").alias("mts_id"), "ping_id", "phone", "vertical",
+        "campaign", F.lit(flow).alias("flow"), "action", *evidence, F.to_timestamp(F.lit(as_of or DEFAULT_AS_OF)).alias("triggered_at"))
+
+
+def rtb_triggers(decided: DataFrame, leads: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The rtb trigger of each stored lead."""
+    return _trigger(leads, decided, "rtb", "rtb_action", {"was_enrichment_required": F.col("enrichment_needed")}, as_of)
+
+
+def sms_triggers(decided: DataFrame, leads: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The sms trigger of each stored lead; the category is looked up only for leads that are not suppressed."""
+    looked_up = F.when(F.col("sms_action") != "sms_suppressed", F.col("sms_action") != "no_category")
+    return _trigger(leads, decided, "sms", "sms_action", {
+        "was_contacted_30d": F.col("contacted_recently"), "was_in_category": looked_up, "category_matched": F.col("category_key")}, as_of)
+
+
+def sent_contacts(decided: DataFrame, leads: DataFrame, as_of: str | None = None) -> DataFrame:
+    """An SMS contact for each triggered decision."""
+    sent = decided.filter(F.col("sms_action") == "campaignkit_trigger").select(F.col("id").alias("_d_id"))
+    return leads.join(sent, F.col("id") == F.col("_d_id")).select(
+        F.xxhash64(F.lit("sms-contact"), "id").alias("id"), "phone", F.lit("sms").alias("contact_type"), F.lit("sms").alias("channel"),
+        "ping_id", "campaign", "vertical", F.to_timestamp(F.lit(as_of or DEFAULT_AS_OF)).alias("contacted_at"))
 
 
 def run_decisions(spark: SparkSession, root: str, store: str, as_of: str | None = None, run_id: str = "0") -> dict:
@@ -327,18 +377,12 @@ def run_decisions(spark: SparkSession, root: str, store: str, as_of: str | None
     rtb = decide_rtb(t.mid_term, t.pings).persist()
     sms = decide_sms(t.mid_term, t.contact_history, t.category_mappings, as_of).persist()
     try:
-        VersionedTable(spark, f"{store}/mid_term").commit(apply_seq_state(t.mid_term, t.pings), ["vertical"])
-        write_batch(decision_triggers(rtb, sms, t.mid_term, as_of), f"{store}/sequence_triggers", run_id)
-        sent = sms.filter(F.col("sms_action") == "campaignkit_trigger").join(
-            t.mid_term.select(F.col("id").alias("_mid"), "ping_id", "campaign", "vertical"),
-            F.col("id") == F.col("_mid"))
-        now = F.to_timestamp(F.lit(as_of or DEFAULT_AS_OF))
-        contacts = sent.select(
-            F.xxhash64(F.lit("sms-contact"), "id").alias("id"), "phone", F.lit("sms").alias("contact_type"),
-            F.lit("sms").alias("channel"), "ping_id", "campaign", "vertical", now.alias("contacted_at"))
-        write_batch(contacts, f"{store}/contact_history", run_id)
+        VersionedTable(spark, f"{store}/mid_term").commit(with_seq_state(t.mid_term, rtb), ["vertical"])
+        triggers = rtb_triggers(rtb, t.mid_term, as_of).unionByName(sms_triggers(sms, t.mid_term, as_of), allowMissingColumns=True)
+        write_batch(triggers, f"{store}/sequence_triggers", run_id)
+        write_batch(sent_contacts(sms, t.mid_term, as_of), f"{store}/contact_history", run_id)
         write_batch(build_outbox(sms), f"{store}/outbox", run_id)
-        return {"leads": rtb.count(), "sms_sent": sent.count()}
+        return {"leads": rtb.count(), "sms_sent": sms.filter(F.col("sms_action") == "campaignkit_trigger").count()}
     finally:
         rtb.unpersist()
         sms.unpersist()

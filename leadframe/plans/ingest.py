@@ -97,12 +97,12 @@ def ingest_pings(raw: DataFrame, mappings: DataFrame, dedup: bool = True, keep:
     )
 
 
-def as_ping_rows(accepted: DataFrame) -> DataFrame:
-    """Ingested requests with body and remote_ip in the layout of the ping table; ids follow from the request."""
+def as_ping_rows(accepted: DataFrame, *more: str | Column) -> DataFrame:
+    """Ingested requests with body and remote_ip in the layout of the ping table, and ``more``; ids follow from the request."""
     return accepted.select(
         F.xxhash64(F.lit("ping"), "request_id").alias("id"), "phone", "zip", "zip_source", "publisher_id", "subid",
         "campaign", F.col("remote_ip").alias("ip"), F.lit(False).alias("is_duplicate"),
-        F.col("body").alias("raw_payload"), F.col("received_at").alias("created_at"))
+        F.col("body").alias("raw_payload"), F.col("received_at").alias("created_at"), *more)
 
 
 def record_pings(store: TableStore, requests: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from leadframe.functions.columns import add_country_code, list_id_int
 from leadframe.operators.gates import with_vertical
 from leadframe.operators.joins import first_category
 from leadframe.plans.decisions import phones_with_zip
-from leadframe.plans.ingest import ingest_pings, parse_identity
+from leadframe.plans.ingest import as_ping_rows, ingest_pings, parse_identity
 from leadframe.plans.sequencing import sms_suppression
 from leadframe.session import checkpoint_root
 from leadframe.settings import DEFAULT_SMS_LIST, SUPPRESSION_DAYS
@@ -65,15 +65,6 @@ def decide_requests(stored: DataFrame, pings: DataFrame, contacts: DataFrame, ca
                     F.when(sent, F.col("list_id")).alias("list_id")))
 
 
-def ping_rows(stored: DataFrame) -> DataFrame:
-    """Stored requests in the layout of the ping table; ids follow from the request."""
-    return stored.select(
-        F.col("ping_id").alias("id"), "phone", "zip", "zip_source", "publisher_id", "subid", "campaign",
-        F.col("remote_ip").alias("ip"), F.lit(False).alias("is_duplicate"), F.col("body").alias("raw_payload"),
-        F.col("received_at").alias("created_at"), "spine_id", "line_type",
-        F.coalesce("identity_pass", F.lit(True)).alias("identity_pass"))
-
-
 def lead_rows(stored: DataFrame) -> DataFrame:
     """Stored requests in the layout of the lead store; no bid is known yet."""
     top = F.col("rtb_action") == "top_of_funnel"
@@ -122,7 +113,7 @@ def process_pings(store: TableStore, requests: DataFrame) -> DataFrame:
     sent = decided.filter(F.col("sms_action") == "campaignkit_trigger")
     nothing = [F.lit(None).cast("string").alias(c) for c in OUTCOME_COLUMNS[2:]]
     written = store.commit(appended={
-        "pings": ping_rows(decided),
+        "pings": as_ping_rows(decided, "spine_id", "line_type", F.coalesce("identity_pass", F.lit(True)).alias("identity_pass")),
         "mid_term": lead_rows(decided),
         "sequence_triggers": trigger_rows(decided),
         "contact_history": sent.select(

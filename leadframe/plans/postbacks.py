@@ -19,7 +19,7 @@ from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge, new_rows
 from leadframe.operators.stages import Stage, run_stages, trace_stages
 from leadframe.plans.ingest import accepted_postbacks, ingest_postbacks
-from leadframe.session import checkpoint_root, work_dir
+from leadframe.session import checkpoint_root
 from leadframe.settings import (
     DEFAULT_SMS_LIST,
     IN_LIST_STATES,
@@ -27,7 +27,7 @@ from leadframe.settings import (
     REENROLL_STAGES,
     STAGE_BLOCKED_LINE_TYPES,
 )
-from leadframe.sources.store import TableStore
+from leadframe.sources.store import TableStore, new_store
 from leadframe.sources.tables import Tables
 
 
@@ -177,10 +177,40 @@ def postback_context(raw_postbacks: DataFrame, pings: DataFrame, mid_term: DataF
     return with_list_status(ctx, list_contacts)
 
 
+def record_postbacks(store: TableStore, as_of: str | None = None) -> DataFrame:
+    """The whole postback job over the store's raw postbacks, with everything it records in one commit.
+
+    Written: a quarantine of rejected postbacks; the postback log with stage traces; a
+    call outcome per postback; enrolled phones in the list contacts, and a message for
+    each enrollment; outcome events.  Postbacks that are in the log or the quarantine
+    already are skipped.  Returns the staged postbacks.
+    """
+    checkpoint_root(store.spark)
+    raw = store.read("postbacks")
+    for name in filter(store.exists, ("postback_log", "postback_quarantine")):
+        raw = new_rows(raw, store.read(name), ["postback_id"])
+    parsed = ingest_postbacks(raw).checkpoint()
+    pings, leads, contacts, outcomes = (store.read(name) for name in ("pings", "mid_term", "list_contacts", "outcome_events"))
+    context = postback_context(raw, pings, leads, store.read("dnc_list"), store.read("category_mappings"), contacts, as_of, parsed=parsed)
+    staged = reenroll_stages(context).checkpoint()
+    calls = call_outcomes(parsed.filter(F.col("reject_reason").isNull()), pings, leads)
+    delta = missing_outcomes(store.read("sequence_triggers"), parsed, outcomes)
+    store.commit(
+        appended={
+            "postback_quarantine": parsed.filter(F.col("reject_reason").isNotNull()),
+            "postback_log": postback_log(staged, with_trace=True),
+            "messages": enrollment_messages(staged),
+            "outcome_events": call_events(new_calls(calls, outcomes)).unionByName(outcome_events(delta), allowMissingColumns=True),
+        },
+        replaced={"list_contacts": enroll_contacts(staged, contacts)},
+    )
+    return staged
+
+
 def run_reenroll_stages_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    ctx = postback_context(t.postbacks, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts)
-    return reenroll_stages(ctx).select("postback_id", "phone", "final_action", "stages_run", "enroll_list_id")
+    """The stages' decisions, as recorded by the whole postback job."""
+    staged = record_postbacks(new_store(spark, root, "reenroll"))
+    return staged.select("postback_id", "phone", "final_action", "stages_run", "enroll_list_id")
 
 
 def postback_traces(context: DataFrame, stage_table: DataFrame) -> DataFrame:
@@ -216,13 +246,15 @@ def process_postbacks(raw_postbacks: DataFrame, pings: DataFrame, mid_term: Data
 
 
 def process_postbacks_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return process_postbacks(t.postbacks, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts)
+    """The postback log that the whole job writes."""
+    return postback_log(record_postbacks(new_store(spark, root, "postbacks")))
 
 
 def page_postbacks_job(spark: SparkSession, root: str, final_action: str = "rejected_dnc_check",
                        limit: int = 100) -> DataFrame:
-    log = process_postbacks_job(spark, root).filter(F.col("final_action") == final_action)
+    t = Tables(spark, root)
+    log = process_postbacks(t.postbacks, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts)
+    log = log.filter(F.col("final_action") == final_action)
     top = log.orderBy(F.desc("received_at"), F.desc("postback_id")).limit(limit)
     return top.select("postback_id", "phone", "campaign", "final_action", "received_at")
 
@@ -249,19 +281,53 @@ def call_outcomes(postbacks: DataFrame, pings: DataFrame, mid_term: DataFrame) -
         F.lit("ringba").alias("source"), F.col("received_at").alias("occurred_at"))
 
 
+def new_calls(postbacks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Postbacks without a call outcome in the outcome table."""
+    return new_rows(postbacks, outcomes.filter(F.col("outcome_type") == "call_connected"), ["postback_id"])
+
+
+def call_events(calls: DataFrame) -> DataFrame:
+    """Call outcomes in the layout of the outcome table."""
+    return calls.drop("mts_id", "call_id").withColumn("id", F.xxhash64("outcome_type", "postback_id"))
+
+
 def record_call_outcomes(store: TableStore) -> DataFrame:
     """Append the call outcomes of postbacks that have none yet to the outcome table; returns them."""
-    loaded = store.read("outcome_events").filter(F.col("outcome_type") == "call_connected").select("postback_id")
-    fresh = accepted_postbacks(store.read("postbacks")).join(loaded, "postback_id", "left_anti")
     checkpoint_root(store.spark)
+    fresh = new_calls(accepted_postbacks(store.read("postbacks")), store.read("outcome_events"))
     found = call_outcomes(fresh, store.read("pings"), store.read("mid_term")).select(*CALL_OUTCOME_COLUMNS).checkpoint()
-    events = found.drop("mts_id", "call_id").withColumn("id", F.xxhash64("outcome_type", "postback_id"))
-    store.commit(appended={"outcome_events": events})
+    store.commit(appended={"outcome_events": call_events(found)})
     return found
 
 
 def call_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
-    return record_call_outcomes(TableStore(spark, work_dir(spark, "call-outcomes"), root))
+    return record_call_outcomes(new_store(spark, root, "call-outcomes"))
+
+
+# --------------------------------------------------------------------- wins
+def apply_wins(responses: DataFrame, linked: DataFrame) -> DataFrame:
+    """``responses`` with ``won`` set where a sale (``linked``: postbacks with ping_id) is linked to their ping, and ``newly_won``.
+
+    A response without a bid can't have won.
+    """
+    sold = linked.filter(F.col("ping_id").isNotNull()).select(F.col("ping_id").alias("_sold")).distinct()
+    j = responses.join(sold, F.col("ping_id") == F.col("_sold"), "left")
+    sale = F.col("_sold").isNotNull() & F.col("bid_amount").isNotNull()
+    newly = sale & ~F.coalesce("won", F.lit(False))
+    return j.select(*(F.when(sale, True).otherwise(F.col(c)).alias(c) if c == "won" else c for c in responses.columns), newly.alias("newly_won"))
+
+
+def record_wins(store: TableStore) -> DataFrame:
+    """Mark the responses that led to a sale in the response table; returns every response with ``newly_won``."""
+    checkpoint_root(store.spark)
+    linked = resolve_postback(accepted_postbacks(store.read("postbacks")), store.read("pings"), store.read("mid_term"))
+    marked = apply_wins(store.read("bid_responses"), linked).checkpoint()
+    store.commit(replaced={"bid_responses": marked.drop("newly_won")})
+    return marked
+
+
+def apply_wins_job(spark: SparkSession, root: str) -> DataFrame:
+    return record_wins(new_store(spark, root, "wins")).select("id", "ping_id", "won", "newly_won")
 
 
 # -------------------------------------------------------------------- credit
@@ -315,10 +381,10 @@ def enroll_contacts(staged: DataFrame, list_contacts: DataFrame) -> DataFrame:
 
 
 def enroll_contacts_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    ctx = postback_context(t.postbacks, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts)
-    out = enroll_contacts(reenroll_stages(ctx), t.list_contacts)
-    return out.select("phone", "list_id", "enroll_status", "enrolled_at", "message_count")
+    """The list contact table after the whole postback job."""
+    store = new_store(spark, root, "enroll")
+    record_postbacks(store)
+    return store.read("list_contacts").select("phone", "list_id", "enroll_status", "enrolled_at", "message_count")
 
 
 # ------------------------------------------------------------- outcome delta
@@ -370,6 +436,34 @@ def outcome_delta_job(spark: SparkSession, root: str) -> DataFrame:
     return outcome_delta(t.sequence_triggers, ingest_postbacks(t.postbacks), None)
 
 
+def missing_outcomes(triggers: DataFrame, postbacks: DataFrame, events: DataFrame) -> DataFrame:
+    """Candidates that a table of outcome events lacks; a row of it names its trigger or postback by source and id."""
+    key = F.when(F.col("source") == "trigger", F.col("trigger_id")).when(F.col("source") == "postback", F.col("postback_id"))
+    loaded = events.select("source", key.cast("string").alias("source_key")).filter(F.col("source_key").isNotNull())
+    return outcome_delta(triggers, postbacks, loaded)
+
+
+def outcome_events(delta: DataFrame) -> DataFrame:
+    """Outcome candidates in the layout of the outcome table."""
+    key = F.col("source_key").cast("long")
+    return delta.select(
+        F.xxhash64("source", "source_key").alias("id"), "phone", "ping_id", "vertical", "campaign", "channel", "outcome_type",
+        "outcome_value", "source", F.when(F.col("source") == "trigger", key).alias("trigger_id"),
+        F.when(F.col("source") == "postback", key).alias("postback_id"), "occurred_at")
+
+
+def record_missing_outcomes(store: TableStore) -> DataFrame:
+    """Append the outcome events that the outcome table lacks, however old they are; returns them."""
+    checkpoint_root(store.spark)
+    delta = missing_outcomes(store.read("sequence_triggers"), ingest_postbacks(store.read("postbacks")), store.read("outcome_events")).checkpoint()
+    store.commit(appended={"outcome_events": outcome_events(delta)})
+    return delta
+
+
+def outcome_delta_existing_job(spark: SparkSession, root: str) -> DataFrame:
+    return record_missing_outcomes(new_store(spark, root, "outcomes"))
+
+
 # ----------------------------------------------------------------- recording
 def enrollment_messages(staged: DataFrame) -> DataFrame:
     """One queued outbound message row per enrolled (phone, list), ids derived from the postback."""
