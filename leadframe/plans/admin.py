@@ -51,6 +51,20 @@ def dnc_add(dnc: DataFrame, requests: DataFrame, source: str = "manual") -> tupl
     return result, rows
 
 
+def record_dnc_add(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Append the requested phones that are not listed yet to the do-not-contact list; returns the outcome per request."""
+    checkpoint_root(store.spark)
+    outcome, rows = dnc_add(store.read("dnc_list"), requests)
+    outcome = outcome.checkpoint()
+    store.commit(appended={"dnc_list": rows})
+    return outcome
+
+
+def record_dnc_remove(store: TableStore, phones: DataFrame) -> DataFrame:
+    """Write the do-not-contact list without ``phones``; returns it."""
+    return store.commit(replaced={"dnc_list": dnc_remove(store.read("dnc_list"), phones)})["dnc_list"]
+
+
 def dnc_remove(dnc: DataFrame, phones: DataFrame) -> DataFrame:
     """The DNC list without rows whose phone equals one of ``phones.phone`` exactly."""
     keys = phones.select("phone").filter(F.col("phone").isNotNull()).distinct()
@@ -154,6 +168,12 @@ def sync_mappings(target: DataFrame, incoming: DataFrame, synced_at=None) -> Dat
     return merge(target, src, ["rtb_id"], null_safe=False, insert_values={"created_at": now})
 
 
+def record_mapping_sync(store: TableStore, incoming: DataFrame) -> DataFrame:
+    """Write the route mappings with the incoming ones upserted; returns them."""
+    name = "publisher_rtb_mappings"
+    return store.commit(replaced={name: sync_mappings(store.read(name), incoming)})[name]
+
+
 def patch_rows(target: DataFrame, patches: DataFrame, keys: list[str]) -> DataFrame:
     """Set only the supplied (non-NULL) fields of each patched row; see :func:`leadframe.operators.merge.patch`."""
     return patch(target, patches, keys)
@@ -233,3 +253,13 @@ def merge_profiles(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upsert phone profiles by phone, keeping the old zip when the new one is NULL."""
     return merge(target, source, ["phone"], update={"zip": lambda t, s: F.coalesce(s("zip"), t("zip"))},
                  null_safe=False)
+
+
+def record_daily_stats(store: TableStore, fresh: DataFrame) -> DataFrame:
+    """Write the table daily_stats with ``fresh`` rows upserted; returns it."""
+    return store.commit(replaced={"daily_stats": merge_daily_stats(store.read("daily_stats"), fresh)})["daily_stats"]
+
+
+def record_profiles(store: TableStore, fresh: DataFrame) -> DataFrame:
+    """Write the table phone_profile with ``fresh`` rows upserted; returns it."""
+    return store.commit(replaced={"phone_profile": merge_profiles(store.read("phone_profile"), fresh)})["phone_profile"]

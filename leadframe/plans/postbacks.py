@@ -466,7 +466,7 @@ def outcome_delta_existing_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- recording
 def enrollment_messages(staged: DataFrame) -> DataFrame:
-    """One queued outbound message row per enrolled (phone, list), ids derived from the postback."""
+    """One outbound message row per postback that enrolls its phone, ids derived from the postback."""
     e = staged.filter(F.col("final_action") == "enrolled")
     return e.select(
         F.xxhash64(F.lit("enroll-message"), "postback_id").alias("id"),
@@ -478,11 +478,18 @@ def enrollment_messages(staged: DataFrame) -> DataFrame:
         F.coalesce("cat_vertical", "vertical").alias("vertical"),
         F.lit("sms").alias("channel"),
         F.lit("outbound").alias("direction"),
-        F.lit("queued").alias("status"),
+        F.lit("sent").alias("status"),
+        F.col("received_at").alias("sent_at"),
         F.col("received_at").alias("created_at"),
     )
 
 
+def messages_from_enrollments_job(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that the whole postback job appends."""
+    messages = enrollment_messages(record_postbacks(new_store(spark, root, "enrollment-messages")))
+    return messages.select(F.col("message_ref").cast("long").alias("postback_id"), "phone", "list_id", "channel", "direction", "status", "sent_at")
+
+
 def run_postbacks(spark: SparkSession, root: str, store: str, as_of: str | None = None,
                   run_id: str = "0") -> dict:
     """The whole postback job, recorded: quarantine, postback log with stage traces, enrolled

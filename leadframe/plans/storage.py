@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadframe.functions.columns import days_before
+from leadframe.functions.columns import as_of_ts, days_before
 from leadframe.operators.gates import with_vertical
 from leadframe.operators.latest import earliest_by
 from leadframe.plans.reports import expired_by_vertical, is_expired
 from leadframe.settings import MID_TERM_RETENTION_DAYS, PAYLOAD_RETENTION_DAYS
+from leadframe.session import checkpoint_root
+from leadframe.sources.store import FILE, TableStore, new_store
 from leadframe.sources.tables import Tables
 
 
@@ -96,9 +98,19 @@ def backfill_mid_term(pings: DataFrame, responses: DataFrame, mid_term: DataFram
     )
 
 
+def record_backfill(store: TableStore) -> DataFrame:
+    """Append a lead for every ping without one to the lead store, and its row counts before and after to lead_backfills."""
+    checkpoint_root(store.spark)
+    leads = store.read("mid_term")
+    missing = backfill_mid_term(store.read("pings"), store.read("bid_responses"), leads, store.read("category_mappings")).checkpoint()
+    before = leads.count()
+    counts = missing.agg(F.lit(before).cast("long").alias("rows_before"), (F.count(F.lit(1)) + before).alias("rows_after"))
+    store.commit(appended={"mid_term": as_lead_rows(missing), "lead_backfills": counts})
+    return missing
+
+
 def backfill_mid_term_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return backfill_mid_term(t.pings, t.bid_responses, t.mid_term, t.category_mappings)
+    return record_backfill(new_store(spark, root, "backfill-leads"))
 
 
 def as_lead_rows(backfill: DataFrame) -> DataFrame:
@@ -124,9 +136,17 @@ def backfill_triggers(mid_term: DataFrame, triggers: DataFrame) -> DataFrame:
     )
 
 
+def record_missing_triggers(store: TableStore, as_of: str | None = None) -> DataFrame:
+    """Append the missing rtb triggers to the trigger audit; returns them."""
+    checkpoint_root(store.spark)
+    missing = backfill_triggers(store.read("mid_term"), store.read("sequence_triggers")).checkpoint()
+    store.commit(appended={"sequence_triggers": missing.select(
+        F.xxhash64(F.lit("rtb-backfill"), "mts_id").alias("id"), "*", as_of_ts(as_of).alias("triggered_at"))})
+    return missing
+
+
 def backfill_triggers_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return backfill_triggers(t.mid_term, t.sequence_triggers)
+    return record_missing_triggers(new_store(spark, root, "backfill-triggers"))
 
 
 # ------------------------------------------------------------------ pruning
@@ -137,9 +157,18 @@ def prune_mid_term(mid_term: DataFrame, as_of: str | None = None,
     return kept, expired_by_vertical(mid_term, as_of).select("vertical", "expired")
 
 
+def record_pruning(store: TableStore, as_of: str | None = None, days: int = MID_TERM_RETENTION_DAYS) -> DataFrame:
+    """Remove expired leads, writing only files that hold some; their number per vertical goes to pruned_leads. Returns the rest."""
+    checkpoint_root(store.spark)
+    leads = store.read("mid_term")
+    expired = leads.filter(is_expired(F.col("created_at"), as_of, days)).select("id", F.col(FILE).alias("file"), "vertical").checkpoint()
+    store.commit(removed={"mid_term": expired.select("id", "file")},
+                 appended={"pruned_leads": expired.groupBy("vertical").agg(F.count(F.lit(1)).alias("expired"))})
+    return store.read("mid_term")
+
+
 def prune_mid_term_job(spark: SparkSession, root: str) -> DataFrame:
-    kept, _ = prune_mid_term(Tables(spark, root).mid_term)
-    return kept.select("id", "vertical", "phone", "created_at")
+    return record_pruning(new_store(spark, root, "prune")).select("id", "vertical", "phone", "created_at")
 
 
 def affected_verticals(mid_term: DataFrame, as_of: str | None = None,
@@ -168,9 +197,22 @@ def trim_payloads(pings: DataFrame, responses: DataFrame, as_of: str | None = No
     return p.unionByName(r)
 
 
+def record_trimming(store: TableStore, as_of: str | None = None, keep_days: int = PAYLOAD_RETENTION_DAYS) -> dict[str, int]:
+    """Clear old payloads in pings and responses, writing only files that still hold some; returns how many per table."""
+    rewritten = {}
+    for name, column in (("pings", "raw_payload"), ("bid_responses", "raw_response")):
+        old = (F.col("created_at") < days_before(as_of, keep_days)) & F.col(column).isNotNull()
+        files = store.files_of(store.read(name).filter(old).select(F.col(FILE).alias("file")))
+        rewritten[name] = files, trim_column(store.read_files(name, files), column, as_of, keep_days)
+    store.commit(rewritten=rewritten)
+    return {name: len(files) for name, (files, _) in rewritten.items()}
+
+
 def trim_payloads_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return trim_payloads(t.pings, t.bid_responses)
+    """The payloads that are left after old ones were cleared."""
+    store = new_store(spark, root, "trim")
+    record_trimming(store)
+    return trim_payloads(store.read("pings"), store.read("bid_responses"))
 
 
 def old_days(df: DataFrame, as_of: str | None = None, keep_days: int = PAYLOAD_RETENTION_DAYS) -> DataFrame:
