@@ -39,13 +39,18 @@ class OrdinalRegression:
     @staticmethod
     def fit(rows: TermRows, grades: np.ndarray, terms: np.ndarray, epochs: int = 30, batch: int = 128,
             rate: float = 0.1, decay: float = 1e-4, seed: int = 13) -> OrdinalRegression:
-        """Maximum likelihood by AdaGrad. Grades are 0, 1, ...; the thresholds start at the grades' shares."""
+        """Maximum likelihood by AdaGrad. Grades are 0, 1, ...; the thresholds start at the grades' shares.
+
+        The first threshold and the logarithms of the gaps are fitted, so thresholds stay in order, and
+        those around a rare grade can come close without steep gradients.
+        """
         draw = np.random.default_rng(seed)
         shares = np.cumsum(np.bincount(grades, minlength=2) + 1.0)
         shares = shares[:-1] / shares[-1]
         weights, thresholds = np.zeros(len(terms) + 1), np.log(shares / (1 - shares))
         model = OrdinalRegression(terms, weights, thresholds)
-        seen, seen_thresholds = np.full(weights.shape, 1e-6), np.full(thresholds.shape, 1e-2)
+        spacing = np.append(thresholds[:1], np.log(np.diff(thresholds)))
+        seen, seen_spacing = np.full(weights.shape, 1e-6), np.full(spacing.shape, 1e-2)
         for _ in range(epochs):
             order = draw.permutation(len(grades))
             for i in range(0, len(order), batch):
@@ -66,9 +71,10 @@ class OrdinalRegression:
                 step = np.zeros(len(thresholds) + 2)
                 np.add.at(step, grade + 1, -upper * (1 - upper) / likelihood / len(chosen))
                 np.add.at(step, grade, lower * (1 - lower) / likelihood / len(chosen))
-                seen_thresholds += step[1:-1] ** 2
-                thresholds -= rate * step[1:-1] / np.sqrt(seen_thresholds)
-                np.maximum.accumulate(thresholds, out=thresholds)
+                step = np.cumsum(step[-2:0:-1])[::-1] * np.append(1.0, np.exp(spacing[1:]))
+                seen_spacing += step**2
+                spacing -= rate * step / np.sqrt(seen_spacing)
+                thresholds[:] = np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
         return model
 
     def at_most(self, rows: TermRows) -> np.ndarray:

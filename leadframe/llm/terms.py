@@ -21,6 +21,7 @@ BUCKET_BITS = 20
 BEGINNINGS = (4, 5, 6, 7, 8)
 # Half the G statistic that a term needs at least; chance alone gives it to one term in 20,000.
 LEAST_GAIN = 8.0
+DOCUMENTS_PER_TERM = 50
 
 _SIGNS, _CAPITALS, _TWICE = 101, 102, 103  # kinds of terms besides words (0) and beginnings (their length)
 
@@ -48,10 +49,12 @@ def text_terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield first, len(rows) - 1, *(np.concatenate(part) for part in zip(*found))
 
 
-def telling_terms(labelled: DataFrame, most: int) -> np.ndarray:
+def telling_terms(labelled: DataFrame, most: int, frequent: int = 0) -> np.ndarray:
     """Up to ``most`` terms whose presence says most about the label, by the G statistic.
 
-    ``labelled`` has text and an integer label from 0 on.
+    Up to ``frequent`` further terms are the most frequent ones that say little alone: next to
+    another term they may say much. There is one for every DOCUMENTS_PER_TERM documents at most, as
+    fewer documents can't show which pairs matter. ``labelled`` has text and an integer label from 0 on.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +75,12 @@ def telling_terms(labelled: DataFrame, most: int) -> np.ndarray:
         with_term, without = F.col(columns[k]), size - F.col(columns[k])
         gain += F.when(with_term > 0, with_term * F.log(with_term * total / (F.col("seen") * size))).otherwise(0)
         gain += F.when(without > 0, without * F.log(without * total / ((total - F.col("seen")) * size))).otherwise(0)
-    chosen = counts.where((F.col("seen") > 2) & (F.col("seen") < total)).select("term", gain.alias("gain"))
-    return np.array([r["term"] for r in chosen.where(F.col("gain") > LEAST_GAIN).orderBy(F.desc("gain"), "term").limit(most).collect()], np.int64)
+    chosen = counts.where((F.col("seen") > 2) & (F.col("seen") < total)).select("term", "seen", gain.alias("gain"))
+    found = chosen.where(F.col("gain") > LEAST_GAIN).orderBy(F.desc("gain"), "term").limit(most).collect()
+    frequent = min(frequent, total // DOCUMENTS_PER_TERM)
+    if frequent:
+        found += chosen.where(F.col("gain") <= LEAST_GAIN).orderBy(F.desc("seen"), "term").limit(frequent).collect()
+    return np.array([r["term"] for r in found], np.int64)
 
 
 @dataclass

@@ -21,6 +21,8 @@ from leadframe.llm.terms import TermRows, collect_rows, telling_terms
 # Labelled documents that the model is fitted on, at most.
 SAMPLE_DOCUMENTS = 20_000
 MOST_TERMS = 4096
+# Frequent terms that say little alone, but may in a pair.
+PAIR_TERMS = 512
 FACTORS = 8
 THRESHOLD = 0.7
 
@@ -79,7 +81,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUM
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) marks; null labels are left out."""
     sample = labelled_sample(docs, labels)
-    terms = telling_terms(sample, MOST_TERMS)
+    terms = telling_terms(sample, MOST_TERMS, PAIR_TERMS)
     return FactorizationMachine.fit(*collect_rows(sample, terms), terms)
 
 

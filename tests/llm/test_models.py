@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from leadframe.llm import quality, toxicity, vector_search
+from leadframe.llm.terms import TermRows
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,41 @@ def test_pairs_of_terms_decide_toxicity(labelled, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
 
+def test_terms_that_say_nothing_alone_decide_together(spark):
+    """Made-up texts: each of two words is as frequent in toxic texts as in others; only their meeting tells."""
+    draw, rows = random.Random(7), []
+    for i in range(2400):
+        first, second = draw.random() < 0.5, draw.random() < 0.5
+        text = [f"word{draw.randrange(200)}" for _ in range(10)] + ["scorn"] * first + ["people"] * second
+        draw.shuffle(text)
+        rows.append((i, " ".join(text), int(first == second)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(frame, frame.where("doc_id % 3 > 0"))
+    held_out = toxicity.score_toxicity(frame, model).join(frame, "doc_id").where("doc_id % 3 = 0").toPandas()
+    assert ((held_out["score"] >= 0.5) == (held_out["label"] == 1)).mean() > 0.9
+
+
+def test_factorization_machine_equals_a_plain_sum_over_pairs():
+    draw = np.random.default_rng(2)
+    model = toxicity.FactorizationMachine(np.arange(5), draw.normal(size=6), draw.normal(size=(6, 3)))
+    model.factors[0] = 0
+    rows = TermRows(np.array([0, 3]), np.array([0, 2, 5, 0, 1, 2, 4]), np.array([1, 1.5, 2, 1, 1, 0.5, 3]))
+    for found, entries in zip(model.probability(rows), ([(0, 1), (2, 1.5), (5, 2)], [(0, 1), (1, 1), (2, 0.5), (4, 3)])):
+        total = sum(model.weights[p] * v for p, v in entries)
+        total += sum(model.factors[p] @ model.factors[q] * v * w for i, (p, v) in enumerate(entries) for q, w in entries[:i])
+        assert found == pytest.approx(1 / (1 + np.exp(-total)))
+
+
+def test_a_rare_middle_grade_keeps_its_share():
+    """Grades made up for the test: one of 200 texts is in the middle, and no term tells."""
+    draw = np.random.default_rng(4)
+    grades = draw.choice([0, 1, 2], 6000, p=[0.5, 0.005, 0.495])
+    rows = TermRows(np.arange(6000), np.zeros(6000, np.int64), np.ones(6000))
+    model = quality.OrdinalRegression.fit(rows, grades, np.zeros(0, np.int64))
+    below = model.at_most(rows.take(np.arange(1)))[0]
+    assert np.diff(below) == pytest.approx(np.bincount(grades) / 6000, rel=0.2, abs=0.002)
+
+
 def test_quality_orders_the_grades(labelled, docs, no_docs):
     model = quality.fit_quality(labelled, labelled.where("doc_id % 3 > 0").selectExpr("doc_id", "grade label"))
     assert (np.diff(model.thresholds) >= 0).all()
