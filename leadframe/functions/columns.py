@@ -116,8 +116,3 @@ def list_id_int(c, default: int) -> Column:
 def weekday_sun1(c) -> Column:
     """Weekday with 1 = Sunday .. 7 = Saturday."""
     return F.dayofweek(col_(c))
-
-
-def first_present(*cols) -> Column:
-    """First value that is neither NULL (JSON null or missing)."""
-    return F.coalesce(*[col_(c) for c in cols])

@@ -12,8 +12,10 @@ into segments at those gaps (found with the bucketed running maximum of
 Within a segment each row gets a pointer to the row that would be accepted next
 if it were accepted (the first row at least ``window`` later), the pointers are
 doubled (one join on row id per doubling), and the accepted rows are the ones
-reachable from the segment's first row.  Every join is on a unique row id, so no
-task receives a whole key, even one that never pauses.
+reachable from the segment's first row.  Rows whose pointer leads out of the
+segment leave the doubling, so short segments take no part after the first one.
+Every join is on a unique row id, so no task receives a whole key, even one that
+never pauses.
 """
 
 from __future__ import annotations
@@ -54,19 +56,16 @@ def next_pointers(rows: DataFrame, group: Sequence[str], window: int, bucket_sec
 def chain_accepts(rows: DataFrame, group: Sequence[str], window: int, bucket_seconds: int) -> DataFrame:
     """Accepted row ids of the given segments: rows reachable from each segment's first row."""
     checkpoint_root(rows.sparkSession)
-    jump = next_pointers(rows, group, window, bucket_seconds).checkpoint()
-    span = rows.groupBy(*group).agg(((F.max("_t") - F.min("_t")) / F.lit(window)).alias("_hops"))
-    hops = span.agg(F.max("_hops")).first()[0] or 0
-    levels = [jump]
-    while (1 << (len(levels) - 1)) <= hops:
-        j = levels[-1]
-        step = j.alias("a").join(j.alias("b"), F.col("a.nxt") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt"))
-        levels.append(step.checkpoint())
+    jump = next_pointers(rows, group, window, bucket_seconds).filter(F.col("nxt").isNotNull()).checkpoint()
+    levels = []
+    while not jump.isEmpty():
+        levels.append(jump)
+        jump = jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.id")).select(
+            F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt")).checkpoint()
     reached = rows.select(F.col("_seg_i").alias("id")).distinct()
     for j in reversed(levels):
-        more = reached.join(j, "id").filter(F.col("nxt").isNotNull()).select(F.col("nxt").alias("id"))
-        reached = reached.unionByName(more).distinct().checkpoint()
+        # A row is a fixed number of steps from its segment's first row, so it is added in one way only.
+        reached = reached.unionByName(reached.join(j, "id").select(F.col("nxt").alias("id"))).checkpoint()
     return reached
 
 

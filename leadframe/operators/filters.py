@@ -12,8 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadframe.functions.columns import as_of_ts
-
 
 def where_optional(
     df: DataFrame,
@@ -44,10 +42,3 @@ def between_times(df: DataFrame, col: str, since: str | None = None, date_from:
     if date_to is not None:
         df = df.filter(F.to_date(col) <= F.to_date(F.lit(date_to)))
     return df
-
-
-def last_days(df: DataFrame, col: str, days: int | None, as_of: str | None = None) -> DataFrame:
-    """Rows with ``col`` at or after the clock minus ``days``; all rows when ``days`` is None."""
-    if days is None:
-        return df
-    return df.filter(F.col(col) >= as_of_ts(as_of) - F.make_dt_interval(F.lit(days)))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadframe.functions.columns import is_blank, normalize_phone, normalize_zip
+from leadframe.functions.columns import count_if, is_blank, normalize_phone, normalize_zip
 from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge, patch
 from leadframe.session import checkpoint_root
@@ -263,3 +263,39 @@ def record_daily_stats(store: TableStore, fresh: DataFrame) -> DataFrame:
 def record_profiles(store: TableStore, fresh: DataFrame) -> DataFrame:
     """Write the table phone_profile with ``fresh`` rows upserted; returns it."""
     return store.commit(replaced={"phone_profile": merge_profiles(store.read("phone_profile"), fresh)})["phone_profile"]
+
+
+# ---------------------------------------------------------- list contacts
+def sync_list_contacts(list_contacts: DataFrame, messages: DataFrame, now: Column | None = None) -> DataFrame:
+    """List contacts with counts, last message and opt-out taken from their messages (same phone and list).
+
+    Contacts without messages stay as they are.  ``updated_at`` is set to ``now`` on rows that change.
+    """
+    outbound, opted_out = F.col("direction") == "outbound", F.col("status") == "opted_out"
+    summed = messages.groupBy(F.col("phone").alias("_phone"), F.col("list_id").alias("_list")).agg(
+        count_if(outbound & F.col("sent_at").isNotNull()).cast("int").alias("_sent"),
+        count_if(outbound & (F.col("status") == "responded")).cast("int").alias("_responded"),
+        F.max(F.when(outbound, F.col("sent_at"))).alias("_last"),
+        F.coalesce(F.max(opted_out), F.lit(False)).alias("_out"),
+        F.min(F.when(opted_out, F.col("responded_at"))).alias("_out_at"))
+    j = list_contacts.join(summed, (F.col("phone") == F.col("_phone")) & (F.col("list_id") == F.col("_list")), "left")
+    new = {
+        "message_count": F.coalesce("_sent", "message_count"),
+        "response_count": F.coalesce("_responded", "response_count"),
+        "last_message_at": F.coalesce("_last", "last_message_at"),
+        "enroll_status": F.when(F.col("_out"), "opted_out").otherwise(F.col("enroll_status")),
+        "opted_out_at": F.when(F.col("_out"), F.least("opted_out_at", "_out_at")).otherwise(F.col("opted_out_at")),
+    }
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(value) for c, value in new.items()))
+    new["updated_at"] = F.when(same, F.col("updated_at")).otherwise(F.current_timestamp() if now is None else now)
+    return j.select(*(new[c].alias(c) if c in new else F.col(c) for c in list_contacts.columns))
+
+
+def record_list_sync(store: TableStore, now: Column | None = None) -> DataFrame:
+    """Write the list contacts as their messages leave them; returns them."""
+    return store.commit(replaced={"list_contacts": sync_list_contacts(store.read("list_contacts"), store.read("messages"), now)})["list_contacts"]
+
+
+def sync_list_contacts_job(spark: SparkSession, root: str) -> DataFrame:
+    return record_list_sync(new_store(spark, root, "list-sync")).select(
+        "id", "phone", "list_id", "enroll_status", "message_count", "response_count", "last_message_at", "opted_out_at")

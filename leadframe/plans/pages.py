@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadframe.operators.filters import where_optional
 from leadframe.plans.rollups import daily_stats_job, geo_intelligence_job, lead_scores_job, phone_profile_job
 from leadframe.plans.rollups import publisher_quality_job
 from leadframe.sources.tables import Tables, table_path
@@ -41,19 +42,17 @@ def page_daily_stats_job(spark: SparkSession, root: str, vertical: str = "health
 
 
 def page_publisher_quality_job(spark: SparkSession, root: str, min_pings: int = 10, tier: str | None = None,
-                               limit: int | None = None, offset: int = 0) -> DataFrame:
-    df = publisher_quality_job(spark, root)
-    flt = [F.col("total_pings") >= min_pings] + ([F.col("tier") == tier] if tier else [])
+                               vertical: str | None = None, limit: int | None = None, offset: int = 0) -> DataFrame:
+    df = where_optional(publisher_quality_job(spark, root), {"tier": tier, "vertical": vertical}, ge={"total_pings": min_pings})
     order = [F.desc("quality_score"), F.asc("publisher_id"), F.asc("vertical")]
-    out = page(df, order, 100 if limit is None else limit, offset, filters=flt)
+    out = page(df, order, 100 if limit is None else limit, offset)
     return out.select("publisher_id", "vertical", "total_pings", "quality_score", "tier")
 
 
-def page_phone_profile_job(spark: SparkSession, root: str, publisher_id: str = "pub_1000",
-                           limit: int | None = None, offset: int = 0) -> DataFrame:
-    df = phone_profile_job(spark, root)
-    out = page(df, [F.desc("last_seen_at"), F.asc("phone")], 100 if limit is None else limit, offset,
-               filters=[F.col("publisher_id") == publisher_id])
+def page_phone_profile_job(spark: SparkSession, root: str, publisher_id: str | None = "pub_1000", zip_code: str | None = None,
+                           phone: str | None = None, limit: int | None = None, offset: int = 0) -> DataFrame:
+    df = where_optional(phone_profile_job(spark, root), {"publisher_id": publisher_id, "zip": zip_code, "phone": phone})
+    out = page(df, [F.desc("last_seen_at"), F.asc("phone")], 100 if limit is None else limit, offset)
     return out.select("phone", "zip", "publisher_id", "total_pings", "last_seen_at", "sms_state")
 
 
@@ -64,10 +63,10 @@ def page_geo_job(spark: SparkSession, root: str, min_pings: int = 5, limit: int
     return out.select("zip", "total_pings", "total_bids", "bid_rate")
 
 
-def page_lead_scores_job(spark: SparkSession, root: str, tier: str = "warm", limit: int | None = None, offset: int = 0) -> DataFrame:
-    df = lead_scores_job(spark, root)
-    out = page(df, [F.desc("score"), F.asc("phone"), F.asc("vertical")], 100 if limit is None else limit, offset,
-               filters=[F.col("tier") == tier])
+def page_lead_scores_job(spark: SparkSession, root: str, tier: str | None = "warm", vertical: str | None = None,
+                         phone: str | None = None, limit: int | None = None, offset: int = 0) -> DataFrame:
+    df = where_optional(lead_scores_job(spark, root), {"tier": tier, "vertical": vertical, "phone": phone})
+    out = page(df, [F.desc("score"), F.asc("phone"), F.asc("vertical")], 100 if limit is None else limit, offset)
     return out.select("phone", "vertical", "score", "tier")
 
 
@@ -87,10 +86,10 @@ def page_contacts_job(spark: SparkSession, root: str, phone: str = "3125550142",
     return out.select("id", "contact_type", "channel", "campaign", "contacted_at")
 
 
-def page_triggers_job(spark: SparkSession, root: str, flow: str = "sms", limit: int | None = None, offset: int = 0) -> DataFrame:
-    df = Tables(spark, root).sequence_triggers
-    out = page(df, [F.desc("triggered_at"), F.desc("id")], 200 if limit is None else limit, offset,
-               filters=[F.col("flow") == flow])
+def page_triggers_job(spark: SparkSession, root: str, flow: str | None = "sms", ping_id: int | None = None,
+                      limit: int | None = None, offset: int = 0) -> DataFrame:
+    df = where_optional(Tables(spark, root).sequence_triggers, {"flow": flow, "ping_id": ping_id})
+    out = page(df, [F.desc("triggered_at"), F.desc("id")], 200 if limit is None else limit, offset)
     return out.select("id", "ping_id", "phone", "action", "category_matched", "triggered_at")
 
 
@@ -134,11 +133,13 @@ def list_endpoints(endpoints: DataFrame) -> DataFrame:
     return endpoints.orderBy(*order)
 
 
-def page_outcomes(outcomes: DataFrame, outcome_type: str, vertical: str, since: str, until: str, limit: int = 200, offset: int = 0) -> DataFrame:
-    """Outcome events of one type and vertical between two times (both included), newest first."""
-    occurred = F.col("occurred_at").between(F.to_timestamp(F.lit(since)), F.to_timestamp(F.lit(until)))
-    filters = [F.col("outcome_type") == outcome_type, F.col("vertical") == vertical, occurred]
-    return page(outcomes, [F.desc("occurred_at"), F.desc("id")], limit, offset, filters).select(
+def page_outcomes(outcomes: DataFrame, outcome_type: str | None = None, vertical: str | None = None, since: str | None = None,
+                  until: str | None = None, phone: str | None = None, limit: int = 200, offset: int = 0) -> DataFrame:
+    """Outcome events, newest first; ``since`` and ``until`` are both included."""
+    found = where_optional(outcomes, {"outcome_type": outcome_type, "vertical": vertical, "phone": phone},
+                           ge={"occurred_at": since and F.to_timestamp(F.lit(since))},
+                           le={"occurred_at": until and F.to_timestamp(F.lit(until))})
+    return page(found, [F.desc("occurred_at"), F.desc("id")], limit, offset).select(
         "id", "phone", "ping_id", "campaign", "channel", "source", "occurred_at")
 
 

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from leadframe.functions.columns import as_of_ts, list_id_int, seconds_between
 from leadframe.operators.asof import with_last_before
+from leadframe.operators.filters import where_optional
 from leadframe.operators.gates import line_type_pass
 from leadframe.operators.joins import first_category
 from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge, new_rows
 from leadframe.operators.stages import Stage, run_stages, trace_stages
 from leadframe.plans.ingest import accepted_postbacks, ingest_postbacks
+from leadframe.plans.pages import page
 from leadframe.session import checkpoint_root
 from leadframe.settings import (
     DEFAULT_SMS_LIST,
@@ -250,13 +252,18 @@ def process_postbacks_job(spark: SparkSession, root: str) -> DataFrame:
     return postback_log(record_postbacks(new_store(spark, root, "postbacks")))
 
 
-def page_postbacks_job(spark: SparkSession, root: str, final_action: str = "rejected_dnc_check",
-                       limit: int = 100) -> DataFrame:
+def page_postbacks(log: DataFrame, final_action: str | None = None, phone: str | None = None, campaign: str | None = None,
+                   limit: int = 100, offset: int = 0) -> DataFrame:
+    """Rows of the postback log, newest first."""
+    found = where_optional(log, {"final_action": final_action, "phone": phone, "campaign": campaign})
+    return page(found, [F.desc("received_at"), F.desc("postback_id")], limit, offset)
+
+
+def page_postbacks_job(spark: SparkSession, root: str, final_action: str | None = "rejected_dnc_check",
+                       phone: str | None = None, campaign: str | None = None, limit: int = 100, offset: int = 0) -> DataFrame:
     t = Tables(spark, root)
     log = process_postbacks(t.postbacks, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts)
-    log = log.filter(F.col("final_action") == final_action)
-    top = log.orderBy(F.desc("received_at"), F.desc("postback_id")).limit(limit)
-    return top.select("postback_id", "phone", "campaign", "final_action", "received_at")
+    return page_postbacks(log, final_action, phone, campaign, limit, offset).select("postback_id", "phone", "campaign", "final_action", "received_at")
 
 
 # ------------------------------------------------------------- call outcomes

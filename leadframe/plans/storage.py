@@ -7,14 +7,17 @@ trimming rewrite only the partitions that hold affected rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadframe.functions.columns import as_of_ts, days_before
+from leadframe.functions.columns import as_of_ts, days_before, is_blank
 from leadframe.operators.gates import with_vertical
+from leadframe.operators.joins import enabled_categories
 from leadframe.operators.latest import earliest_by
 from leadframe.plans.reports import expired_by_vertical, is_expired
-from leadframe.settings import MID_TERM_RETENTION_DAYS, PAYLOAD_RETENTION_DAYS
+from leadframe.settings import DEFAULT_VERTICAL, MID_TERM_RETENTION_DAYS, PAYLOAD_RETENTION_DAYS, VERTICALS
 from leadframe.session import checkpoint_root
 from leadframe.sources.store import FILE, TableStore, new_store
 from leadframe.sources.tables import Tables
@@ -215,18 +218,6 @@ def trim_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     return trim_payloads(store.read("pings"), store.read("bid_responses"))
 
 
-def old_days(df: DataFrame, as_of: str | None = None, keep_days: int = PAYLOAD_RETENTION_DAYS) -> DataFrame:
-    """UTC days holding rows older than the retention cutoff (the partitions a trim rewrites)."""
-    return df.filter(F.col("created_at") < days_before(as_of, keep_days)).select(
-        F.to_date("created_at").alias("day")
-    ).distinct()
-
-
-__all__ = [
-    "ping_master", "backfill_mid_term", "backfill_triggers", "prune_mid_term", "trim_payloads",
-]
-
-
 # --------------------------------------------------- partition-level rewrites
 def prune_store(store, as_of: str | None = None, days: int = MID_TERM_RETENTION_DAYS) -> DataFrame:
     """Prune a vertical-partitioned lead store in place: only verticals with expired rows are rewritten.
@@ -258,3 +249,42 @@ def trim_store(store, column: str, as_of: str | None = None, keep_days: int = PA
         part = current.filter(F.col("day").cast("string").isin(days_))
         store.replace(trim_column(part, column, as_of, keep_days).checkpoint(), days_)
     return len(days_)
+
+
+# ------------------------------------------------------------------ repair
+def _route_key(c: str) -> Column:
+    """A route id without the spaces around it and with A-Z in lower case."""
+    return F.translate(F.trim(F.col(c)), ascii_uppercase, ascii_lowercase)
+
+
+def repair_leads(leads: DataFrame, routes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Leads with ``new_campaign``, ``new_vertical`` and ``moved``.
+
+    A route id in place of the campaign gives way to the route's campaign.  The vertical
+    follows the campaign's first enabled category, and stays where there is none.
+    """
+    campaigns = routes.filter(~is_blank("campaign")).groupBy(_route_key("rtb_id").alias("_route")).agg(
+        F.min(F.struct("rtb_id", "campaign")).alias("_of_route"))
+    first = enabled_categories(categories).groupBy(F.col("campaign").alias("_campaign")).agg(
+        F.min(F.struct("category_key", "id", "vertical")).alias("_category"))
+    known = F.when(F.col("_category.vertical").isin(*VERTICALS), F.col("_category.vertical")).otherwise(DEFAULT_VERTICAL)
+    named = leads.join(campaigns, _route_key("campaign") == F.col("_route"), "left").select(
+        *leads.columns, F.coalesce("_of_route.campaign", "campaign").alias("new_campaign"))
+    placed = named.join(first, F.col("new_campaign") == F.col("_campaign"), "left").select(
+        *named.columns, F.when(F.col("_category").isNull(), F.col("vertical")).otherwise(known).alias("new_vertical"))
+    return placed.withColumn("moved", ~F.col("vertical").eqNullSafe(F.col("new_vertical")))
+
+
+def record_repair(store: TableStore) -> DataFrame:
+    """Write the files of the lead store anew that hold leads to repair; returns every lead with its repair."""
+    leads = store.read("mid_term")
+    repaired = repair_leads(leads.withColumn("file", F.col(FILE)), store.read("publisher_rtb_mappings"), store.read("category_mappings"))
+    files = store.files_of(repaired.filter(F.col("moved") | ~F.col("campaign").eqNullSafe(F.col("new_campaign"))))
+    new = {"campaign": "new_campaign", "vertical": "new_vertical"}
+    rows = repaired.filter(F.col("file").isin(files)).select(*(F.col(new.get(c, c)).alias(c) for c in leads.columns))
+    store.commit(rewritten={"mid_term": (files, rows)})
+    return repaired.drop("file")
+
+
+def repair_leads_job(spark: SparkSession, root: str) -> DataFrame:
+    return record_repair(new_store(spark, root, "repair")).select("id", "vertical", "new_campaign", "new_vertical", "moved")

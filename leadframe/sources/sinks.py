@@ -138,6 +138,14 @@ def read_batches(spark: SparkSession, base: str, schema=None, fmt: str = "parque
     return r.option("basePath", base).load(base)
 
 
+def read_sink(spark: SparkSession, base: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """The columns of ``schema`` of all batches below ``base``; no rows when nothing was written yet."""
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], schema)
+    rows = read_batches(spark, base, schema, fmt)
+    return rows.select(*spark.createDataFrame([], schema).columns)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

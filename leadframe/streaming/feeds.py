@@ -5,15 +5,14 @@ Every job is a ``foreachBatch`` (or built-in sink) over the same DataFrame
 operators the batch jobs use; static tables (mappings, responses, DNC) are
 read per micro-batch, so changes to them are picked up without a restart.
 Repeated deliveries are removed against the rows already written by earlier
-batches; the join includes the delivery date, a partition column of the sink,
-so only the partitions of the dates in the current batch are read.
+batches; the join includes a partition column of the sink (the delivery date, or
+the range of the id), so only the partitions of the current batch's rows are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType, LongType
 
 from leadframe.functions.columns import count_if
 from leadframe.operators.fanout import fanout_leads
@@ -25,39 +24,47 @@ from leadframe.plans.postbacks import postback_context, postback_log, reenroll_s
 from leadframe.operators.latest import latest_by
 from leadframe.operators.merge import merge
 from leadframe.session import work_dir
-from leadframe.sources.sinks import VersionedTable, has_files, path_exists, read_batches, write_batch
+from leadframe.sources.sinks import VersionedTable, path_exists, read_batches, read_sink, write_batch
 from leadframe.sources.tables import Tables
 from leadframe.streaming.runtime import earlier_batches, run_to_end, start, table_stream
 
 SINCE_DEFAULT = "2024-05-25 00:00:00"
 
 
-def _of_same_dates(written: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
-    """Rows of a sink partitioned by ``date_col`` on the batch's own dates, so that only their folders are read."""
-    dates = [row[0] for row in batch.select(date_col).distinct().collect() if row[0] is not None]
-    return written.filter(F.col(date_col).isin(dates))
+def _parts_of(batch: DataFrame, part: str) -> Column:
+    """A condition for the values that ``part``, a partition column of a sink, has in the batch."""
+    return F.col(part).isin([row[0] for row in batch.select(part).distinct().collect() if row[0] is not None])
 
 
-def _not_seen(df: DataFrame, spark: SparkSession, sinks: list[str], batch_id: int, key: str,
-              date_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose key was not written by an earlier batch to any of ``sinks``."""
-    for sink in sinks:
-        prev = earlier_batches(spark, sink, batch_id)
-        if prev is None:
-            continue
-        if date_col:
-            prev = _of_same_dates(prev, df, date_col)
-        cols = [key] + ([date_col] if date_col else [])
-        df = df.join(prev.select(*cols).distinct(), cols, "left_anti")
+def _not_seen(df: DataFrame, spark: SparkSession, sinks: list[str], batch_id: int, key: str, part: str) -> DataFrame:
+    """Rows of ``df`` whose key was not written by an earlier batch to any of ``sinks``, which are partitioned by ``part``.
+
+    Call it on the raw rows of a batch: their parts are found by a pass of its own.
+    """
+    earlier = [prev for prev in (earlier_batches(spark, sink, batch_id) for sink in sinks) if prev is not None]
+    same_parts = _parts_of(df, part) if earlier else None
+    for prev in earlier:
+        df = df.join(prev.filter(same_parts).select(key, part).distinct(), [key, part], "left_anti")
     return df
 
 
+def _for_batch(table: DataFrame, column: str, batch: DataFrame, key: str) -> DataFrame:
+    """Rows of ``table`` whose ``column`` is a ``key`` of the batch.
+
+    The range of the keys is a condition of its own, by which the scan skips files and row groups.
+    """
+    ends = batch.agg(F.min(key).alias("first"), F.max(key).alias("last")).first()
+    near = F.lit(False) if ends["first"] is None else F.col(column).between(ends["first"], ends["last"])
+    return table.filter(near).join(batch.select(F.col(key).alias(column)).distinct(), column, "left_semi")
+
+
 # ----------------------------------------------------------------- ingest
 def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, out: str) -> DataFrame:
     """Ingest one micro-batch of ping requests, dropping requests written by earlier batches."""
-    t = Tables(spark, root)
-    rows = ingest_pings(batch, t.publisher_rtb_mappings).withColumn("received_date", F.to_date("received_at"))
-    return _not_seen(rows, spark, [f"{out}/pings", f"{out}/quarantine"], batch_id, "request_id", "received_date")
+    date = F.to_date("received_at")
+    fresh = _not_seen(batch.withColumn("received_date", date), spark, [f"{out}/pings", f"{out}/quarantine"], batch_id,
+                      "request_id", "received_date")
+    return ingest_pings(fresh, Tables(spark, root).publisher_rtb_mappings).withColumn("received_date", date)
 
 
 def start_ingest_pings(spark: SparkSession, root: str, stream: DataFrame, out: str, checkpoint: str,
@@ -75,16 +82,12 @@ def start_ingest_pings(spark: SparkSession, root: str, stream: DataFrame, out: s
     return start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
-INGEST_COLUMNS = ["request_id", "route", "phone", "zip", "zip_source", "publisher_id", "subid", "campaign",
-                  "received_at", "accepted", "reject_reason"]
+INGESTED = ("request_id long, route string, phone string, zip string, zip_source string, publisher_id string, subid string, "
+            "campaign string, received_at timestamp, accepted boolean, reject_reason string")
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    parts = [read_batches(spark, f"{out}/{name}") for name in ("pings", "quarantine") if has_files(spark, f"{out}/{name}")]
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return df.select(*INGEST_COLUMNS)
+    return read_sink(spark, f"{out}/pings", INGESTED).unionByName(read_sink(spark, f"{out}/quarantine", INGESTED))
 
 
 def ingest_pings_stream_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,12 +99,7 @@ def ingest_pings_stream_job(spark: SparkSession, root: str, max_files_per_trigge
 
 
 # ------------------------------------------------------------- ping events
-EVENT_SCHEMA = StructType([
-    StructField("request_id", LongType()), StructField("event_type", StringType()),
-    StructField("phone", StringType()), StructField("zip", StringType()), StructField("publisher_id", StringType()),
-    StructField("campaign", StringType()), StructField("received_at", TimestampType()),
-    StructField("received_date", StringType()),
-])
+EVENT = "request_id long, event_type string, phone string, zip string, publisher_id string, campaign string, received_at timestamp"
 
 
 def start_publish_events(spark: SparkSession, root: str, stream: DataFrame, out: str, checkpoint: str,
@@ -110,14 +108,14 @@ def start_publish_events(spark: SparkSession, root: str, stream: DataFrame, out:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, root)
+        date, sink = F.to_date("received_at").cast("string").alias("received_date"), f"{out}/events"
+        if path_exists(spark, sink):
+            sent = read_batches(spark, sink, f"{EVENT}, received_date string, batch long", "json").filter(F.col("batch") < batch_id)
+            sent = sent.filter(_parts_of(batch.select(date), "received_date")).select("request_id")
+            batch = batch.join(sent, "request_id", "left_anti")
         rows = ingest_pings(batch, t.publisher_rtb_mappings).filter("accepted")
         ev = rows.select("request_id", F.lit("ping.received").alias("event_type"), "phone", "zip", "publisher_id",
-                         "campaign", "received_at", F.to_date("received_at").cast("string").alias("received_date"))
-        sink = f"{out}/events"
-        if path_exists(spark, sink):
-            prev = read_batches(spark, sink, EVENT_SCHEMA, "json").filter(f"batch < {batch_id}")
-            prev = _of_same_dates(prev, ev, "received_date")
-            ev = ev.join(prev.select("request_id", "received_date"), ["request_id", "received_date"], "left_anti")
+                         "campaign", "received_at", date)
         write_batch(ev, sink, batch_id, ["received_date"], fmt="json")
 
     return start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
@@ -128,11 +126,14 @@ def publish_ping_events_job(spark: SparkSession, root: str, max_files_per_trigge
     q = start_publish_events(spark, root, table_stream(spark, root, "ping_bodies", max_files_per_trigger), out,
                              f"{out}/_checkpoint")
     run_to_end(q)
-    ev = read_batches(spark, f"{out}/events", EVENT_SCHEMA, "json")
-    return ev.select("request_id", "event_type", "phone", "zip", "publisher_id", "campaign", "received_at")
+    return read_sink(spark, f"{out}/events", EVENT, "json")
 
 
 # --------------------------------------------------------- live lead store
+STORED_LEAD = ("request_id long, phone string, zip string, publisher_id string, campaign string, vertical string, line_type string, "
+               "requires_enrichment boolean, received_at timestamp")
+
+
 def store_leads(ingested: DataFrame, raw: DataFrame, root_tables: Tables) -> DataFrame:
     """Accepted requests that pass the identity gate and carry publisher and campaign, routed to a vertical."""
     ident = parse_identity(raw, dedup=False).select(
@@ -149,9 +150,20 @@ def store_leads(ingested: DataFrame, raw: DataFrame, root_tables: Tables) -> Dat
     )
 
 
+def first_responses(leads: DataFrame) -> DataFrame:
+    """A response row for each stored lead; no bidder has been asked yet, which is the status 'unconfigured'."""
+    return leads.select(
+        F.xxhash64(F.lit("response"), "request_id").alias("id"), F.xxhash64(F.lit("ping"), "request_id").alias("ping_id"),
+        F.lit(False).alias("won"), F.lit(False).alias("call_forwarded"), F.lit("unconfigured").alias("bid_status"),
+        F.lit("{}").alias("raw_response"), F.col("received_at").alias("created_at"), "received_date")
+
+
 def start_mid_term(spark: SparkSession, root: str, stream: DataFrame, out: str, checkpoint: str,
                    trigger: dict | None = None):
-    """Live path: ingest, gate by publisher and line type, route to a vertical, store (ids stable on replay)."""
+    """Live path: ingest, gate by publisher and line type, route to a vertical, store (ids stable on replay).
+
+    Written below ``out``: accepted requests (pings), rejected ones (quarantine), leads (mid_term) and their responses.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, root)
@@ -159,7 +171,9 @@ def start_mid_term(spark: SparkSession, root: str, stream: DataFrame, out: str,
         try:
             write_batch(rows.filter("accepted"), f"{out}/pings", batch_id, ["received_date"])
             write_batch(rows.filter("not accepted"), f"{out}/quarantine", batch_id, ["received_date"])
-            write_batch(store_leads(rows, batch, t), f"{out}/mid_term", batch_id, ["vertical"])
+            leads = store_leads(rows, batch, t)
+            write_batch(leads, f"{out}/mid_term", batch_id, ["vertical"])
+            write_batch(first_responses(leads), f"{out}/responses", batch_id, ["received_date"])
         finally:
             rows.unpersist()
 
@@ -171,9 +185,7 @@ def mid_term_stream_job(spark: SparkSession, root: str, max_files_per_trigger: i
     q = start_mid_term(spark, root, table_stream(spark, root, "ping_bodies", max_files_per_trigger), out,
                        f"{out}/_checkpoint")
     run_to_end(q)
-    return read_batches(spark, f"{out}/mid_term").select(
-        "request_id", "phone", "zip", "publisher_id", "campaign", "vertical", "line_type", "requires_enrichment",
-        "received_at")
+    return read_sink(spark, f"{out}/mid_term", STORED_LEAD)
 
 
 # ---------------------------------------------------------- incremental read
@@ -216,11 +228,17 @@ def start_hourly_volume(spark: SparkSession, root: str, stream: DataFrame, out:
 
 def read_latest_windows(spark: SparkSession, out: str) -> DataFrame:
     """The current value of every window: its row from the latest batch that changed it."""
-    rows = read_batches(spark, f"{out}/hourly")
+    rows = read_sink(spark, f"{out}/hourly", "window_start timestamp, pings long, bids long, avg_ms double, batch long")
     best = rows.groupBy("window_start").agg(F.max(F.struct("batch", "pings", "bids", "avg_ms")).alias("_l"))
     return best.select("window_start", "_l.pings", "_l.bids", "_l.avg_ms")
 
 
+def read_latest_days(spark: SparkSession, out: str) -> DataFrame:
+    """Pings and bids per UTC day, from the current hourly windows."""
+    return read_latest_windows(spark, out).groupBy(F.to_date("window_start").alias("day")).agg(
+        F.sum("pings").alias("pings"), F.sum("bids").alias("bids"))
+
+
 def hourly_volume_stream_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     out = work_dir(spark, "hourly-stream")
     q = start_hourly_volume(spark, root, table_stream(spark, root, "pings", max_files_per_trigger), out,
@@ -230,20 +248,30 @@ def hourly_volume_stream_job(spark: SparkSession, root: str, max_files_per_trigg
 
 
 # ---------------------------------------------------------------- postbacks
+LOGGED_POSTBACK = "postback_id long, phone string, ping_id long, final_action string"
+
+
+def id_part(postback_id: str = "postback_id") -> Column:
+    """The log partition of a postback: neighbouring ids share one, and there are at most 1024 whatever the ids are."""
+    return F.pmod(F.floor(F.col(postback_id) / 100_000), F.lit(1024)).cast("int")
+
+
 def start_postbacks(spark: SparkSession, root: str, stream: DataFrame, out: str, checkpoint: str,
                     as_of: str | None = None, trigger: dict | None = None):
     """Process arriving postbacks; ids already logged by earlier batches are skipped."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = Tables(spark, root)
-        fresh = _not_seen(batch.dropDuplicates(["postback_id"]), spark, [f"{out}/log", f"{out}/quarantine"],
-                          batch_id, "postback_id")
-        parsed = ingest_postbacks(fresh, dedup=False).persist()
+        batch = batch.withColumn("id_part", id_part())
+        fresh = _not_seen(batch, spark, [f"{out}/log", f"{out}/quarantine"], batch_id, "postback_id", "id_part")
+        parsed = ingest_postbacks(fresh).persist()
         try:
-            write_batch(parsed.filter(F.col("reject_reason").isNotNull()), f"{out}/quarantine", batch_id)
+            rejected = parsed.filter(F.col("reject_reason").isNotNull())
+            write_batch(rejected.withColumn("id_part", id_part()), f"{out}/quarantine", batch_id, ["id_part"])
             ctx = postback_context(fresh, t.pings, t.mid_term, t.dnc_list, t.category_mappings, t.list_contacts,
                                    as_of, narrow=True, parsed=parsed)
-            write_batch(postback_log(reenroll_stages(ctx), with_trace=True), f"{out}/log", batch_id)
+            log = postback_log(reenroll_stages(ctx), with_trace=True)
+            write_batch(log.withColumn("id_part", id_part()), f"{out}/log", batch_id, ["id_part"])
         finally:
             parsed.unpersist()
 
@@ -256,7 +284,7 @@ def process_postbacks_stream_job(spark: SparkSession, root: str, max_files_per_t
     q = start_postbacks(spark, root, table_stream(spark, root, "postbacks", max_files_per_trigger), out,
                         f"{out}/_checkpoint")
     run_to_end(q)
-    return read_batches(spark, f"{out}/log").select("postback_id", "phone", "ping_id", "final_action")
+    return read_sink(spark, f"{out}/log", LOGGED_POSTBACK)
 
 
 # ------------------------------------------------------- late-row quarantine
@@ -299,11 +327,8 @@ def late_pings_quarantine_job(spark: SparkSession, root: str, max_files_per_trig
     q = start_late_quarantine(table_stream(spark, root, "ping_bodies", max_files_per_trigger), out,
                               f"{out}/_checkpoint", lateness_seconds)
     run_to_end(q)
-    parts = [read_batches(spark, f"{out}/{n}") for n in ("passed", "quarantine") if path_exists(spark, f"{out}/{n}")]
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return df.select("request_id", "route", "received_at", "late", "watermark")
+    schema = "request_id long, route string, received_at timestamp, late boolean, watermark timestamp"
+    return read_sink(spark, f"{out}/passed", schema).unionByName(read_sink(spark, f"{out}/quarantine", schema))
 
 
 # ------------------------------------------------------------------ SMS batch
@@ -372,8 +397,8 @@ def start_fanout(spark: SparkSession, root: str, stream: DataFrame, endpoints: D
     """Forward arriving pings: one (id, endpoint) row per match, written per endpoint folder."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        t = Tables(spark, root)
-        write_batch(fanout_leads(batch, t.bid_responses, endpoints), f"{out}/outbound", batch_id, ["endpoint"])
+        responses = _for_batch(Tables(spark, root).bid_responses, "ping_id", batch, "id")
+        write_batch(fanout_leads(batch, responses, endpoints), f"{out}/outbound", batch_id, ["endpoint"])
 
     return start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
@@ -384,4 +409,71 @@ def fanout_stream(spark: SparkSession, root: str, endpoints: DataFrame, max_file
     q = start_fanout(spark, root, table_stream(spark, root, "pings", max_files_per_trigger), endpoints, out,
                      f"{out}/_checkpoint")
     run_to_end(q)
-    return read_batches(spark, f"{out}/outbound").select("id", "endpoint")
+    return read_sink(spark, f"{out}/outbound", "id long, endpoint string")
+
+
+# ---------------------------------------------------------- unanswered pings
+ANSWER_SECONDS = 2
+# Statuses of a response that isn't an answer of the bidder.
+NOT_ANSWERED = ("timeout", "error", "unconfigured")
+
+
+def answer_status(pings: DataFrame, responses: DataFrame, seconds: int = ANSWER_SECONDS) -> DataFrame:
+    """Each ping with ``reason``, why the bidder gave no answer in time; NULL when it did.
+
+    The reason is the status of the ping's first response (by id) in time, 'no_response' without any.
+    """
+    r = responses.select("ping_id", F.col("id").alias("_rid"), "bid_status", F.col("created_at").alias("_at"))
+    waited = F.unix_micros("_at") - F.unix_micros("created_at")
+    timely = (F.col("id") == F.col("ping_id")) & waited.between(0, seconds * 1_000_000)
+    answered = ~F.coalesce(F.col("bid_status").isin(*NOT_ANSWERED), F.lit(False)) & F.col("_rid").isNotNull()
+    columns = ["id", "publisher_id", "campaign", "created_at"]
+    per_ping = pings.select(*columns).join(r, timely, "left").groupBy(*columns).agg(
+        F.max(answered).alias("_answered"), F.min(F.when(F.col("_rid").isNotNull(), F.struct("_rid", "bid_status"))).alias("_first"))
+    return per_ping.select(*columns, F.when(~F.col("_answered"), F.coalesce("_first.bid_status", F.lit("no_response"))).alias("reason"))
+
+
+def start_unanswered(pings: DataFrame, responses: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Judge pings anew whenever they or responses to them arrive, in any order and however late.
+
+    Both streams are kept below ``out`` by UTC day.  A batch reads the days that its rows can meet a partner on, and
+    writes the status of the pings that it touches to ``out/status``.
+    """
+    spark = pings.sparkSession
+    none = F.lit(None).cast("string")
+    events = pings.select(F.lit("ping").alias("kind"), F.col("id").alias("ping_id"), "id", "publisher_id", "campaign",
+                          none.alias("bid_status"), "created_at").unionByName(
+        responses.select(F.lit("response").alias("kind"), "ping_id", "id", none.alias("publisher_id"), none.alias("campaign"),
+                         "bid_status", "created_at"))
+    margin = F.make_dt_interval(secs=F.lit(ANSWER_SECONDS))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("day", F.to_date("created_at")).persist()
+        try:
+            for kind in ("ping", "response"):
+                write_batch(batch.filter(F.col("kind") == kind), f"{out}/{kind}", batch_id, ["day"])
+            days = batch.select(F.explode(F.array("day", F.to_date(F.col("created_at") - margin), F.to_date(F.col("created_at") + margin))).alias("day"))
+            near, touched = _parts_of(days, "day"), batch.select("ping_id").distinct()
+            schema = "ping_id long, id long, publisher_id string, campaign string, bid_status string, created_at timestamp, day date, batch long"
+            kept = {kind: read_sink(spark, f"{out}/{kind}", schema).filter(near & (F.col("batch") <= batch_id)).join(touched, "ping_id", "left_semi")
+                    for kind in ("ping", "response")}
+            write_batch(answer_status(kept["ping"], kept["response"]), f"{out}/status", batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(events.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
+def read_unanswered(spark: SparkSession, out: str) -> DataFrame:
+    """The pings whose latest status is that nobody answered them in time."""
+    fields = ["publisher_id", "campaign", "created_at", "reason"]
+    status = read_sink(spark, f"{out}/status", "id long, publisher_id string, campaign string, created_at timestamp, reason string, batch long")
+    latest = status.groupBy("id").agg(F.max(F.struct("batch", *fields)).alias("_s"))
+    return latest.select("id", *(f"_s.{f}" for f in fields)).filter(F.col("reason").isNotNull())
+
+
+def unanswered_pings_stream_job(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    out = work_dir(spark, "unanswered")
+    run_to_end(start_unanswered(*(table_stream(spark, root, name, max_files_per_trigger) for name in ("pings", "bid_responses")),
+                                out, f"{out}/_checkpoint"))
+    return read_unanswered(spark, out)

@@ -9,13 +9,11 @@ batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leadframe.session import prepare
-from leadframe.sources.sinks import has_files, read_batches, write_batch
+from leadframe.sources.sinks import has_files, read_batches
 from leadframe.sources.tables import SCHEMAS, table_path
 
 
@@ -61,12 +59,3 @@ def earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame
     if not has_files(spark, sink):
         return None
     return read_batches(spark, sink).filter(f"batch < {int(batch_id)}")
-
-
-def batch_writer(sink: str, build: Callable[[DataFrame, int], DataFrame], partition_by=()) -> Callable:
-    """A ``foreachBatch`` function writing ``build(batch_df, batch_id)`` idempotently per batch."""
-
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        write_batch(build(batch_df, batch_id), sink, batch_id, partition_by)
-
-    return handle

@@ -8,12 +8,13 @@ import os
 import duckdb
 import pytest
 
-from leadframe.plans import dashboard, decisions, ingest, pages, reports, rollups, storage
+from leadframe.plans import admin, compliance, dashboard, decisions, ingest, monitoring, pages, recommendations, reports, rollups, storage
 from leadframe.plans.sql import duckdb_statements
 from leadframe.sources.tables import LEAD_TABLES, table_path
+from leadframe.streaming import feeds
 from tests.frames import assert_same_rows
 
-MODULES = [rollups, dashboard, reports, ingest, decisions, storage, pages]
+MODULES = [rollups, dashboard, reports, ingest, decisions, storage, pages, admin, compliance, monitoring, recommendations, feeds]
 ORDERED = {"ping_log", "sms_eligible", "list_categories", "list_mappings", "page_geo", "page_lead_scores",
            "page_publisher_quality", "page_daily_stats", "page_phone_profile", "page_mid_term", "page_contacts", "page_triggers",
            "page_dnc", "page_outcomes", "sms_batch"}
