@@ -4,6 +4,7 @@ late rows and a stop/restart from the checkpoint."""
 from __future__ import annotations
 
 import os
+import random
 import shutil
 import tempfile
 
@@ -13,9 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from leadframe.plans import dashboard, ingest, postbacks, sequencing
+from leadframe.plans import ingest, postbacks, sequencing
 from leadframe.operators.fanout import fanout_leads
-from leadframe.sources.sinks import read_batches, write_batch
+from leadframe.sources.sinks import read_batches, read_sink, write_batch
 from leadframe.sources.tables import Tables, table_path
 from leadframe.streaming import feeds, stateful
 from leadframe.streaming.runtime import read_stream, run_to_end
@@ -122,6 +123,8 @@ def test_hourly_stream_equals_batch_counts(spark, sf001):
     run_to_end(feeds.start_hourly_volume(spark, sf001, read_stream(spark, feed, "pings", 20), out,
                                          os.path.join(out, "_checkpoint")))
     got = feeds.read_latest_windows(spark, out).toPandas()
+    days = feeds.read_latest_days(spark, out).toPandas()
+    assert_same_rows(days, got.assign(day=got.window_start.dt.date).groupby("day", as_index=False)[["pings", "bids"]].sum())
     t = Tables(spark, sf001)
     from leadframe.operators.joins import with_responses
     from leadframe.functions.columns import count_if
@@ -162,17 +165,36 @@ def test_fanout_stream_equals_batch(spark, sf001):
 
 
 def test_publish_events_once_per_accepted_request(spark, sf001):
-    events = feeds.publish_ping_events_job(spark, sf001, max_files_per_trigger=1).toPandas()
+    _, files = split_table(sf001, "ping_bodies", "received_at")
+    feed, out = staged(files, 2), tempfile.mkdtemp(prefix="events-out-")
+    for upto in (2, len(files)):
+        add_rest(feed, files[:upto], 2)
+        run_to_end(feeds.start_publish_events(spark, sf001, read_stream(spark, feed, "ping_bodies", 4), out, os.path.join(out, "_checkpoint")))
+    events = read_sink(spark, f"{out}/events", feeds.EVENT, "json").toPandas()
     accepted = ingest.ingest_pings_job(spark, sf001).filter("accepted").toPandas()
-    assert events.request_id.is_unique
-    assert set(events.request_id) == set(accepted.request_id)
-    assert (events.event_type == "ping.received").all()
+    assert_same_rows(events, accepted.assign(event_type="ping.received")[list(events.columns)])
+
 
+def test_unanswered_pings_in_any_order(spark, sf001):
+    expected = feeds.answer_status(Tables(spark, sf001).pings, Tables(spark, sf001).bid_responses).filter("reason is not null").toPandas()
+    feeds_of = {}
+    for seed, name in enumerate(("pings", "bid_responses")):
+        _, files = split_table(sf001, name, "created_at", late_share=0.3, seed=seed)
+        random.Random(seed).shuffle(files)
+        feeds_of[name] = files, staged(files, 30)
+    out = tempfile.mkdtemp(prefix="unanswered-out-")
+    for _ in range(2):
+        streams = [read_stream(spark, feed, name, 40) for name, (_, feed) in feeds_of.items()]
+        run_to_end(feeds.start_unanswered(*streams, out, os.path.join(out, "_checkpoint")))
+        for files, feed in feeds_of.values():
+            add_rest(feed, files, 30)
+    assert_same_rows(feeds.read_unanswered(spark, out).toPandas(), expected)
 
-def test_stream_summary_matches_batch_summary(spark, sf001):
-    # The dashboard summary over the incremental feed's source equals the batch one.
-    a = dashboard.stats_summary_job(spark, sf001).collect()[0]
-    assert a["total_pings"] >= a["with_response"] >= a["total_bids"] >= a["total_won"]
+
+def test_streams_without_rows_have_empty_results(spark):
+    nowhere = os.path.join(tempfile.mkdtemp(prefix="nothing-"), "out")
+    for result in (feeds.read_ingested, feeds.read_latest_windows, feeds.read_latest_days, feeds.read_unanswered):
+        assert result(spark, nowhere).count() == 0
 
 
 def test_sms_batch_stream_texts_each_phone_once_per_window(spark, sf001):
@@ -201,6 +223,9 @@ def test_live_lead_store_equals_batch(spark, sf001):
             "requires_enrichment", "received_at"]
     assert got.request_id.is_unique
     assert_same_rows(got[cols], batch[cols])
+    responses = read_batches(spark, f"{out}/responses").toPandas()
+    assert len(responses) == responses.id.nunique() == responses.ping_id.nunique() == len(got)
+    assert set(responses.bid_status) == {"unconfigured"}
 
 
 def test_late_rows_go_to_quarantine(spark, sf001):
@@ -223,6 +248,18 @@ def test_late_rows_go_to_quarantine(spark, sf001):
     assert len(late) + len(passed) == sum(len(pd.read_parquet(p)) for p in files)
 
 
+def test_earlier_postbacks_are_sought_in_the_parts_of_the_batch(spark, tmp_path):
+    log = str(tmp_path / "log")
+    ids = spark.range(0, 1_000_000, 1000).withColumnRenamed("id", "postback_id").withColumn("id_part", feeds.id_part())
+    write_batch(ids, log, 0, ["id_part"])
+    batch = spark.createDataFrame([(250_000,), (250_001,)], "postback_id long").withColumn("id_part", feeds.id_part())
+    fresh = feeds._not_seen(batch, spark, [log], 1, "postback_id", "id_part")
+    assert [r.postback_id for r in fresh.collect()] == [250_001]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "id_part" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_repeats_are_sought_among_the_dates_of_the_batch(spark, tmp_path):
     sink = str(tmp_path / "pings")
     write_batch(spark.range(9).selectExpr("id as request_id", "date_add(date'2024-05-01', cast(id % 3 as int)) as received_date"),
