@@ -1,12 +1,14 @@
 """Rule-based fan-out: match leads to forwarding endpoints by (field, value) rules.
 
 An endpoint's rules are a JSON object; a lead matches when every pair equals
-the lead's field with the same JSON type (text never equals a boolean).  The
-rules are exploded into (endpoint, field, JSON value) rows and each lead into
-its (field, JSON value) pairs, so matching is an equi-join against the small
-broadcast rule table followed by a count per (lead, endpoint) — no lead x
-endpoint cross product.  An endpoint with no rules gets one catch-all pair
-that every lead carries.
+the lead's field with the same JSON type (text never equals a boolean).  Each
+lead is exploded into its (field, JSON value) pairs, which meet the endpoints by
+an equi-join on their first rule; the lead's pairs then decide on the other rules
+— no lead x endpoint cross product.  An endpoint with no rules gets one catch-all
+pair that every lead carries.
+
+The endpoints are broadcast: a shuffle by pair would bring all leads to the task
+of the catch-all pair.  So leads are matched where they are, row by row.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ def json_value(c: Column) -> Column:
     return F.when(c.isNotNull(), F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1))
 
 
-def rule_pairs(endpoints: DataFrame) -> DataFrame:
-    """(endpoint, field, value JSON, n_rules) for enabled endpoints; empty rules become one catch-all pair."""
+def endpoint_rules(endpoints: DataFrame) -> DataFrame:
+    """(endpoint, rules) for enabled endpoints, rules being (field, value JSON) pairs; empty rules become one catch-all pair."""
     e = endpoints.filter(F.col("enabled")).select(
         F.col("name").alias("endpoint"), F.from_json("rules", "map<string,variant>").alias("_m")
     )
@@ -34,27 +36,25 @@ def rule_pairs(endpoints: DataFrame) -> DataFrame:
         F.map_entries("_m"), lambda kv: F.struct(kv["key"].alias("field"), F.to_json(kv["value"]).alias("value"))
     )
     catch_all = F.array(F.struct(F.lit(CATCH_ALL).alias("field"), F.lit(CATCH_ALL).alias("value")))
-    e = e.select("endpoint", F.when(F.size("_m") > 0, pairs).otherwise(catch_all).alias("_p"))
-    e = e.select("endpoint", F.size("_p").alias("n_rules"), F.explode("_p").alias("_r"))
-    return e.select("endpoint", "n_rules", F.col("_r.field").alias("field"), F.col("_r.value").alias("value"))
+    return e.select("endpoint", F.when(F.size("_m") > 0, pairs).otherwise(catch_all).alias("rules"))
 
 
-def record_pairs(records: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
-    """(id, field, value JSON) for every non-NULL field of each record, plus the catch-all pair."""
+def record_pairs(fields: Sequence[str]) -> Column:
+    """The (field, value JSON) pairs of a record's non-NULL fields, plus the catch-all pair."""
     pairs = [F.struct(F.lit(f).alias("field"), json_value(F.col(f)).alias("value")) for f in fields]
     pairs.append(F.struct(F.lit(CATCH_ALL).alias("field"), F.lit(CATCH_ALL).alias("value")))
-    r = records.select(id_col, F.explode(F.array(*pairs)).alias("_p"))
-    return r.select(id_col, F.col("_p.field").alias("field"), F.col("_p.value").alias("value")).filter(
-        F.col("value").isNotNull()
-    )
+    return F.filter(F.array(*pairs), lambda pair: pair["value"].isNotNull())
 
 
 def fanout_match(records: DataFrame, endpoints: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
     """One row (id, endpoint) per record and enabled endpoint whose rules all match."""
-    rules = rule_pairs(endpoints)
-    hits = record_pairs(records, id_col, fields).join(rules, ["field", "value"], "inner")
-    counted = hits.groupBy(id_col, "endpoint", "n_rules").agg(F.count(F.lit(1)).alias("_hits"))
-    return counted.filter(F.col("_hits") == F.col("n_rules")).select(id_col, "endpoint")
+    rules = endpoint_rules(endpoints).withColumn("_pair", F.col("rules")[0])
+    # No list is empty; the outer form keeps Spark from working out the pairs once more to check that.
+    pairs = records.select(id_col, record_pairs(fields).alias("_pairs")).select(
+        id_col, "_pairs", F.explode_outer("_pairs").alias("_pair")
+    )
+    met = pairs.join(F.broadcast(rules), "_pair")
+    return met.filter(F.forall("rules", lambda rule: F.array_contains("_pairs", rule))).select(id_col, "endpoint")
 
 
 LEAD_FIELDS = ["phone", "zip", "publisher_id", "subid", "campaign", "ip", "won"]

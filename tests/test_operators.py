@@ -126,6 +126,15 @@ def test_fanout_rules_compare_types(spark):
     assert got == [(1, "all"), (1, "c1"), (1, "c1zip"), (1, "won"), (2, "all"), (2, "c1"), (3, "all")]
 
 
+def test_fanout_moves_no_record_to_the_task_of_its_pair(spark):
+    recs = spark.range(4000, numPartitions=4).select("id", F.lit("c1").alias("campaign"), F.spark_partition_id().alias("part"))
+    eps = spark.createDataFrame([("all", True, "{}"), ("c1", True, '{"campaign":"c1"}'), ("both", True, '{"campaign":"c1","part":2}')],
+                                "name string, enabled boolean, rules string")
+    got = fanout_match(recs, eps, "id", ["campaign", "part"]).withColumn("task", F.spark_partition_id())
+    assert {(r["endpoint"], r["task"]): r["count"] for r in got.groupBy("endpoint", "task").count().collect()} == {
+        **{(name, task): 1000 for name in ("all", "c1") for task in range(4)}, ("both", 2): 1000}
+
+
 def test_ttl_dedup_edges(spark):
     s = timedelta(seconds=1)
     rows = [
