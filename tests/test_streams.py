@@ -3,8 +3,11 @@ late rows and a stop/restart from the checkpoint."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import random
+import re
 import shutil
 import tempfile
 
@@ -19,7 +22,7 @@ from leadframe.operators.fanout import fanout_leads
 from leadframe.sources.sinks import read_batches, read_sink, write_batch
 from leadframe.sources.tables import Tables, table_path
 from leadframe.streaming import feeds, stateful
-from leadframe.streaming.runtime import read_stream, run_to_end
+from leadframe.streaming.runtime import read_stream, run_to_end, table_stream
 from tests.frames import assert_same_rows
 
 
@@ -164,6 +167,28 @@ def test_fanout_stream_equals_batch(spark, sf001):
     assert_same_rows(got, expected)
 
 
+def test_fanout_stream_shuffles_by_ping_id_only(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="fanout-in-")
+    for table, rows in (("pings", "id, '555' AS phone, TIMESTAMP '2024-05-01' AS created_at"), ("bid_responses", "id, id AS ping_id, true AS won")):
+        spark.range(100).selectExpr(*rows.split(", ")).write.parquet(f"{root}/{table}.parquet")
+    plans = []
+
+    def planned(df, *args):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            df.explain()
+        plans.append(text.getvalue())
+
+    monkeypatch.setattr(feeds, "write_batch", planned)
+    eps = spark.createDataFrame([("all", True, "{}"), ("won", True, '{"won":true}')], "name string, enabled boolean, rules string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        run_to_end(feeds.start_fanout(spark, root, table_stream(spark, root, "pings"), eps, root, os.path.join(root, "_checkpoint")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    keys = {key for plan in plans for key in re.findall(r"hashpartitioning\((.*?)#", plan)}
+    assert plans and keys <= {"id", "ping_id", "_wid"}
+
+
 def test_publish_events_once_per_accepted_request(spark, sf001):
     _, files = split_table(sf001, "ping_bodies", "received_at")
     feed, out = staged(files, 2), tempfile.mkdtemp(prefix="events-out-")
