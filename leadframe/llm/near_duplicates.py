@@ -37,6 +37,8 @@ BANDS, BAND_REGISTERS = 48, 5
 ESTIMATE_MARGIN = 0.15
 # Classes of one bucket compared in one block; two blocks meet in one task.
 BLOCK_CLASSES = 1000
+# Shingles and classes of a block that are worked on at once, which bounds the memory of a comparison.
+BLOCK_COLUMNS, BLOCK_ROWS = 1024, 256
 
 _SKETCH = SetSketch(BANDS * BAND_REGISTERS)
 
@@ -110,16 +112,20 @@ def _links_in_block(percent: int):
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
         shared = np.zeros((len(sets), len(sets)), np.float32)
-        width = 4096
-        for begin in range(0, int((times > 1).sum()), width):
-            a, b = np.searchsorted(column, [begin, begin + width])
-            part = np.zeros((len(sets), width), np.float32)
+        for begin in range(0, int((times > 1).sum()), BLOCK_COLUMNS):
+            a, b = np.searchsorted(column, [begin, begin + BLOCK_COLUMNS])
+            part = np.zeros((len(sets), BLOCK_COLUMNS), np.float32)
             part[row[a:b], column[a:b] - begin] = 1
-            shared += part @ part.T
-        shared = shared.astype(np.int64)
-        union = sizes[:, None] + sizes[None, :] - shared
-        i, j = np.nonzero((100 * shared >= percent * union) & (labels[:, None] < labels[None, :]))
-        return pd.DataFrame({"a": labels[i], "b": labels[j]}).drop_duplicates()
+            for top in range(0, len(sets), BLOCK_ROWS):
+                shared[top : top + BLOCK_ROWS] += part[top : top + BLOCK_ROWS] @ part.T
+        links = []
+        for top in range(0, len(sets), BLOCK_ROWS):
+            rows = slice(top, top + BLOCK_ROWS)
+            both = shared[rows].astype(np.int64)
+            union = sizes[rows, None] + sizes[None, :] - both
+            i, j = np.nonzero((100 * both >= percent * union) & (labels[rows, None] < labels[None, :]))
+            links.append(pd.DataFrame({"a": labels[rows][i], "b": labels[j]}).drop_duplicates())
+        return pd.concat(links).drop_duplicates()
 
     return compare
 

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are scanned in slices of about this many bytes; one longer text is one slice.
-SLICE_BYTES = 1 << 20
+# A scan holds about a hundred times as much in arrays, in every Python worker.
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -6,14 +6,18 @@ import hashlib
 import random
 import re
 import string
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from leadframe.llm import exact_duplicates, near_duplicates, repeated_passages
 from leadframe.llm.components import connected_components
 from leadframe.llm.set_sketch import SetSketch, similarity
+from leadframe.llm.terms import text_terms
 from tests.llm.conftest import TEXTS
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -187,3 +191,30 @@ def test_passages_of_rows_that_share_or_lack_a_doc_id(spark):
     cut = {(1, f"first {notice}"): (1, "first"), (1, f"second {notice} end"): (1, "second end")}
     expected = [r if r in kept else cut.get(r, r) for r in rows if r[0] is not None] + [(None, "third"), (None, None)]
     assert texts == sorted(expected, key=str)
+
+
+def _most_memory(work) -> float:
+    """MB that ``work`` holds at most."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_block_of_similar_classes_is_compared_in_little_memory():
+    hashes = np.sort(np.random.default_rng(5).integers(0, 1 << 62, 300).astype(np.uint64))
+    sizes = 50 + np.arange(2000) % 250
+    # Each set holds all smaller ones, so sizes alone tell how similar two sets are.
+    block = pd.DataFrame({"node": np.arange(2000), "label": sizes // 10, "shingles": [hashes[:n].tobytes() for n in sizes]})
+    found = []
+    assert _most_memory(lambda: found.append(near_duplicates._links_in_block(75)(block))) < 80
+    each = np.unique(sizes)
+    expected = {(a // 10, b // 10) for a in each for b in each if a // 10 < b // 10 and 100 * a >= 75 * b}
+    assert len(found[0]) == len(expected) and set(zip(found[0]["a"], found[0]["b"])) == expected
+
+
+def test_terms_of_many_texts_take_little_memory():
+    texts = pa.array(["It was a bright cold day in April and the clocks were striking. " * 50] * 1000)
+    assert _most_memory(lambda: [None for _ in text_terms(texts)]) < 60
