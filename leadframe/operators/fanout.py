@@ -57,17 +57,15 @@ def fanout_match(records: DataFrame, endpoints: DataFrame, id_col: str, fields:
     return met.filter(F.forall("rules", lambda rule: F.array_contains("_pairs", rule))).select(id_col, "endpoint")
 
 
-LEAD_FIELDS = ["phone", "zip", "publisher_id", "subid", "campaign", "ip", "won"]
+LEAD_COLUMNS = ["id", "phone", "zip", "publisher_id", "subid", "campaign", "ip"]
+LEAD_FIELDS = [*LEAD_COLUMNS[1:], "won"]
 
 
 def lead_records(pings: DataFrame, responses: DataFrame) -> DataFrame:
     """Ping fields plus won = any of its responses won."""
-    won = responses.groupBy(F.col("ping_id").alias("_wid")).agg(
-        F.coalesce(F.max(F.coalesce(F.col("won"), F.lit(False))), F.lit(False)).alias("_won")
-    )
-    p = pings.select("id", "phone", "zip", "publisher_id", "subid", "campaign", "ip")
-    j = p.join(won, F.col("id") == F.col("_wid"), "left")
-    return j.select(*p.columns, F.coalesce("_won", F.lit(False)).alias("won"))
+    won = responses.filter("won").select(F.col("ping_id").alias("_wid")).distinct()
+    p = pings.select(LEAD_COLUMNS)
+    return p.join(won, F.col("id") == F.col("_wid"), "left").select(*LEAD_COLUMNS, F.col("_wid").isNotNull().alias("won"))
 
 
 def fanout_leads(pings: DataFrame, responses: DataFrame, endpoints: DataFrame) -> DataFrame:

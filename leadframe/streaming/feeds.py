@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadframe.functions.columns import count_if
-from leadframe.operators.fanout import fanout_leads
+from leadframe.operators.fanout import LEAD_COLUMNS, fanout_leads
 from leadframe.operators.gates import with_vertical
 from leadframe.operators.joins import with_responses
 from leadframe.plans.decisions import batch_outbox, batch_records, sms_eligible
@@ -29,6 +29,8 @@ from leadframe.sources.tables import Tables
 from leadframe.streaming.runtime import earlier_batches, run_to_end, start, table_stream
 
 SINCE_DEFAULT = "2024-05-25 00:00:00"
+# Rows of a batch that one task joins and sorts, where the batch's size decides on the number of tasks.
+TASK_ROWS = 100_000
 
 
 def _parts_of(batch: DataFrame, part: str) -> Column:
@@ -48,14 +50,16 @@ def _not_seen(df: DataFrame, spark: SparkSession, sinks: list[str], batch_id: in
     return df
 
 
-def _for_batch(table: DataFrame, column: str, batch: DataFrame, key: str) -> DataFrame:
-    """Rows of ``table`` whose ``column`` is a ``key`` of the batch.
+def _dealt_by_key(batch: DataFrame, key: str, table: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The batch, and the rows of ``table`` whose ``column`` is in the range of its keys, dealt alike for a join.
 
-    The range of the keys is a condition of its own, by which the scan skips files and row groups.
+    The number of tasks follows the number of rows, so a larger batch takes more tasks, not more memory in each.
+    By the range the scan skips files and row groups.
     """
-    ends = batch.agg(F.min(key).alias("first"), F.max(key).alias("last")).first()
-    near = F.lit(False) if ends["first"] is None else F.col(column).between(ends["first"], ends["last"])
-    return table.filter(near).join(batch.select(F.col(key).alias(column)).distinct(), column, "left_semi")
+    ends = batch.agg(F.count("*").alias("rows"), F.min(key).alias("first"), F.max(key).alias("last")).first()
+    near = table.filter(F.lit(False) if ends["first"] is None else F.col(column).between(ends["first"], ends["last"]))
+    tasks = max(ends["rows"], near.count()) // TASK_ROWS + 1
+    return batch.repartition(tasks, key), near.repartition(tasks, column)
 
 
 # ----------------------------------------------------------------- ingest
@@ -397,8 +401,9 @@ def start_fanout(spark: SparkSession, root: str, stream: DataFrame, endpoints: D
     """Forward arriving pings: one (id, endpoint) row per match, written per endpoint folder."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        responses = _for_batch(Tables(spark, root).bid_responses, "ping_id", batch, "id")
-        write_batch(fanout_leads(batch, responses, endpoints), f"{out}/outbound", batch_id, ["endpoint"])
+        won = Tables(spark, root).bid_responses.filter("won").select("ping_id", "won")
+        pings, responses = _dealt_by_key(batch.select(LEAD_COLUMNS), "id", won, "ping_id")
+        write_batch(fanout_leads(pings, responses, endpoints), f"{out}/outbound", batch_id, ["endpoint"])
 
     return start(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 

@@ -189,6 +189,20 @@ def test_fanout_stream_shuffles_by_ping_id_only(spark, monkeypatch):
     assert plans and keys <= {"id", "ping_id", "_wid"}
 
 
+def test_fanout_stream_takes_more_tasks_for_a_larger_batch(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "TASK_ROWS", 100, raising=False)
+    largest = []
+    monkeypatch.setattr(feeds, "write_batch", lambda df, *args: largest.append(
+        df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]))
+    eps = spark.createDataFrame([("all", True, "{}")], "name string, enabled boolean, rules string")
+    for pings in (1_000, 8_000):
+        root = tempfile.mkdtemp(prefix="fanout-in-")
+        spark.range(pings).selectExpr("id", "'555' AS phone").write.parquet(f"{root}/pings.parquet")
+        spark.range(pings).selectExpr("id", "id AS ping_id", "true AS won").write.parquet(f"{root}/bid_responses.parquet")
+        run_to_end(feeds.start_fanout(spark, root, table_stream(spark, root, "pings"), eps, root, os.path.join(root, "_checkpoint")))
+    assert len(largest) == 2 and max(largest) < 200
+
+
 def test_publish_events_once_per_accepted_request(spark, sf001):
     _, files = split_table(sf001, "ping_bodies", "received_at")
     feed, out = staged(files, 2), tempfile.mkdtemp(prefix="events-out-")
