@@ -26,6 +26,8 @@ WINDOW = 1024
 END_ID = 0
 # Tails packed together: at most this many times the window in tokens are held.
 POOL_TAILS = 8_192
+# Pieces handed on together, so that few wait beside the pool.
+BATCH_PIECES = 1_024
 # A window that stays open by more than this is cut into lengths that are powers of two, which need no padding.
 MOST_PADDING = 16
 
@@ -109,7 +111,7 @@ class _Sequences:
                     left.pop(0)
                     self.next_id, offset = self.next_id + 1, 0
 
-    def batches(self, least: int = 4096) -> Iterator[pa.RecordBatch]:
+    def batches(self, least: int = BATCH_PIECES) -> Iterator[pa.RecordBatch]:
         if len(self._columns[0]) >= least:
             types = [pa.int64()] * 6 + [pa.binary()]
             names = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
@@ -131,10 +133,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_i
         out = _Sequences(TaskContext.get().partitionId() << 40)
         tails: list[tuple] = []
 
-        def close_pool() -> None:
+        def close_pool() -> Iterator[pa.RecordBatch]:
             for members in best_fit_decreasing([len(t[2]) for t in tails], window):
                 items = [tails[i] for i in members]
                 out.add(items, sequence_lengths(sum(len(t[2]) for t in items), window))
+                yield from out.batches()
             tails.clear()
 
         for batch in batches:
@@ -148,9 +151,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_i
                     if full < len(tokens):
                         tails.append((doc_id, full, tokens[full:].copy(), len(tokens)))
                     if len(tails) == POOL_TAILS:
-                        close_pool()
+                        yield from close_pool()
                     yield from out.batches()
-        close_pool()
+        yield from close_pool()
         yield from out.batches(1)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECE_SCHEMA)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ from leadframe.llm.words import WHITE_SPACE, RangeHashes, text_slices
 ID_TYPE = np.dtype("<u4")
 # Distinct pieces a Python worker remembers, about 35 bytes each.
 MEMO_PIECES = 1_500_000
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+# Texts given to the library at once: its results take far more memory than the ids in them.
+CALL_TEXTS = 2_000
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
@@ -75,12 +78,11 @@ class Encoder:
             new = np.flatnonzero(~known)
             raw = data.tobytes()
             pieces = [raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
-            ids = [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            ids, lengths = self._encode_all(pieces)
             # White space beyond ASCII at a piece's end belongs to the white space that follows.
-            sizes = np.array([-1 if p[-1].isspace() and p[-1] not in " \t\n\v\f\r" else len(i) for p, i in zip(pieces, ids)], np.int32)
-            lengths = np.array([len(i) for i in ids])
+            sizes = np.array([-1 if p[-1].isspace() and p[-1] not in " \t\n\v\f\r" else n for p, n in zip(pieces, lengths.tolist())], np.int32)
             at = len(self._ids) + np.cumsum(lengths) - lengths
-            self._ids = np.concatenate([self._ids, np.fromiter((x for i in ids for x in i), ID_TYPE, int(lengths.sum()))])
+            self._ids = np.concatenate([self._ids, ids])
             place = found[new]
             self._keys = np.insert(self._keys, place, keys[new])
             self._at = np.insert(self._at, place, at)
@@ -91,8 +93,17 @@ class Encoder:
     def _whole(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every text of the slice in one piece, for the rare slices with other white space at a cut."""
         texts = [data[a : b - 1].tobytes().decode() for a, b in zip(rows[:-1], rows[1:])]
-        ids = [np.array(x.ids, ID_TYPE) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.concatenate(ids), np.cumsum([len(i) for i in ids])
+        ids, lengths = self._encode_all(texts)
+        return ids, np.cumsum(lengths)
+
+    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and how many each text has."""
+        ids, lengths = [], []
+        for i in range(0, len(texts), CALL_TEXTS):
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(texts[i : i + CALL_TEXTS], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
+        return np.concatenate(ids), np.array(lengths)
 
 
 def _pieces(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -74,7 +74,10 @@ class RangeHashes:
 
     def __init__(self, data: np.ndarray):
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, len(data)), out=self._sums[1:])
+        terms = self._sums[1:]
+        np.add(data, np.uint64(1), out=terms)
+        terms *= _power("up", _BASE, len(data))
+        np.cumsum(terms, out=terms)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         down = _power("down", _BASE_INVERSE, len(self._sums))

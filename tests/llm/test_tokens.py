@@ -6,8 +6,10 @@ import base64
 import hashlib
 import os
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -89,6 +91,22 @@ def test_packing_lays_out_every_id_once_without_gaps(docs, no_docs):
     assert packing.pack_documents(no_docs, vocabulary).count() == 0
 
 
+def test_packing_holds_few_results_at_once(spark, monkeypatch):
+    """A worker hands on its pieces while it closes a pool, and takes few of the library's bulky results at a time."""
+    vocabulary, table, calls = tokens.read_vocabulary("byte_bpe_50k.json"), Mock(), []
+    packing.pack_documents(table, vocabulary)
+    pack = table.select.return_value.mapInArrow.call_args.args[0]
+    monkeypatch.setattr(packing, "TaskContext", Mock(**{"get.return_value.partitionId.return_value": 0}))
+    encoder = tokens.Encoder(vocabulary)
+    library = encoder._tokenizer
+    encoder._tokenizer = Mock(encode_batch_fast=lambda texts, **kw: calls.append(len(texts)) or library.encode_batch_fast(texts, **kw))
+    monkeypatch.setattr(packing, "encoder", lambda _: encoder)
+    texts = [f"word{i} and{i * 7}" for i in range(6_000)]
+    sizes = [b.num_rows for b in pack(iter([pa.record_batch([pa.array(range(6_000)), pa.array(texts)], ["doc_id", "text"])]))]
+    assert sum(sizes) >= 6_000 and max(sizes) < 2_500
+    assert sum(calls) >= 6_000 and max(calls) <= 2_500
+
+
 def test_best_fit_takes_the_tightest_window():
     assert packing.best_fit_decreasing([6, 5, 4, 3, 2], 10) == [[0, 2], [1, 3, 4]]
     lengths = np.random.default_rng(2).integers(1, 101, 2000).tolist()
