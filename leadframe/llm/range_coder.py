@@ -47,6 +47,16 @@ class Coded:
     words: np.ndarray
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Entries of a table; places are always inside it, so numpy needn't check them first."""
+    return table.take(places, mode="clip")
+
+
+def _divide(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Quotients of integers that are not negative; numpy is faster at them without signs."""
+    return (a.view(np.uint64) // b.view(np.uint64)).view(np.int64)
+
+
 def _pack(sums: list):
     return sum(value << k * _FIELD for k, value in enumerate(sums))
 
@@ -57,7 +67,7 @@ class _Model:
     def __init__(self, blocks: int, id_bits: int):
         kind = np.uint16 if id_bits <= 16 else np.uint32
         lanes = np.arange(blocks)
-        self.id_bits = id_bits
+        self.id_bits, self.kind = id_bits, kind
         self.order2, self.order1 = np.zeros(blocks * _CONTEXTS, kind), np.zeros(blocks * _CONTEXTS, kind)
         self.order0 = np.zeros(blocks * _RECENT, kind)
         self.lane_context, self.lane_recent, self.lane_weights = lanes * _CONTEXTS, lanes * _RECENT, lanes * 4
@@ -71,24 +81,25 @@ class _Model:
 
     def predict(self) -> None:
         """Look up the ids of order 2 and 1, and the weights of the predictions."""
-        self.next2, self.next1 = self.order2.take(self.at2), self.order1.take(self.at1)
-        self.sums = self.weights.take(self.at_weights)
+        self.next2, self.next1 = _at(self.order2, self.at2), _at(self.order1, self.at1)
+        self.sums = _at(self.weights, self.at_weights)
         self.total = self.sums >> 4 * _FIELD
 
     def interval(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start of the prediction's interval, and the size of one id's share of it."""
         fields = self.sums >> which * _FIELD
         start = fields & _FIELD_MASK
-        return start << self.id_bits, ((fields >> _FIELD & _FIELD_MASK) - start) << self.share_bits.take(which)
+        return start << self.id_bits, ((fields >> _FIELD & _FIELD_MASK) - start) << _at(self.share_bits, which)
 
     def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
         """Take in the next id of every block and the prediction that was right."""
-        self.order2[self.at2] = ids
-        self.order1[self.at1] = ids
-        self.order0[self.lane_recent + (ids & (_RECENT - 1))] = ids
-        sums = self.sums + self.gains.take(which)
-        full = np.flatnonzero(self.total > _MOST - _GAIN)
-        if len(full):
+        entries = ids.astype(self.kind)
+        self.order2[self.at2] = entries
+        self.order1[self.at1] = entries
+        self.order0[self.lane_recent + (ids & (_RECENT - 1))] = entries
+        sums = self.sums + _at(self.gains, which)
+        if self.total.max() > _MOST - _GAIN:
+            full = np.flatnonzero(self.total > _MOST - _GAIN)
             sums[full] = _pack([(sums[full] >> k * _FIELD & _FIELD_MASK) // 2 + k for k in range(5)])
         self.weights[self.at_weights] = sums
         self.at_weights = self.lane_weights + which
@@ -125,13 +136,14 @@ def encode(ids: np.ndarray, id_bits: int = 16) -> Coded:
     out, begin = np.zeros(blocks * (length + 2), np.uint32), np.arange(blocks) * (length + 2)
     position = begin
     for row in steps:
-        now = row.astype(np.int64)
+        now, entry = row.astype(np.int64), row.astype(model.kind)
         model.predict()
-        recent = model.order0.take(model.lane_recent + (now & (_RECENT - 1)))
-        which = _FIRST_RIGHT.take((model.next2 == now) * 4 + (model.next1 == now) * 2 + (recent == now))
+        recent = _at(model.order0, model.lane_recent + (now & (_RECENT - 1)))
+        right2, right1, right0 = ((found == entry).view(np.uint8) for found in (model.next2, model.next1, recent))
+        which = _at(_FIRST_RIGHT, right2 << 2 | right1 << 1 | right0)
         start, size = model.interval(which)
-        start += (now & model.share_mask.take(which)) * size
-        low, span, ready = _narrow(low, span // (model.total << id_bits), start, size)
+        start += (now & _at(model.share_mask, which)) * size
+        low, span, ready = _narrow(low, _divide(span, model.total << id_bits), start, size)
         out[position] = low >> _WORD  # stays only where a word is ready
         position = position + ready
         shift = ready * _WORD
@@ -150,21 +162,23 @@ def decode(coded: Coded) -> np.ndarray:
     blocks = len(coded.sizes)
     words = np.concatenate([coded.words, np.zeros(coded.block_ids, np.uint32)]).astype(np.int64)
     position = np.cumsum(coded.sizes, dtype=np.int64) - coded.sizes
-    model = _Model(blocks, coded.id_bits)
+    model, lanes = _Model(blocks, coded.id_bits), np.arange(blocks)
     low, span = np.zeros(blocks, np.int64), np.full(blocks, _ALL)
     code = words[position] << _WORD | words[position + 1]
     position = position + 2
     steps = np.zeros((coded.block_ids, blocks), "<u4")
     for row in steps:
         model.predict()
-        unit = span // (model.total << coded.id_bits)
-        value = (code - low) // unit
+        unit = _divide(span, model.total << coded.id_bits)
+        value = _divide(code - low, unit)
         top = value >> coded.id_bits
-        which = sum((top >= (model.sums >> k * _FIELD & _FIELD_MASK)).astype(np.int64) for k in (1, 2, 3))
+        past1, past2, past3 = ((top >= (model.sums >> k * _FIELD & _FIELD_MASK)).view(np.uint8) for k in (1, 2, 3))
+        which = (past1 + past2 + past3).astype(np.int64)
         start, size = model.interval(which)
-        share = ((value - start) / size).astype(np.int64) & model.share_mask.take(which)
-        recent = model.order0.take(model.lane_recent + (share & (_RECENT - 1)))
-        now = np.where(which > 1, np.where(which == 3, share, recent), np.where(which == 1, model.next1, model.next2)).astype(np.int64)
+        share = ((value - start) / size).astype(np.int64) & _at(model.share_mask, which)
+        recent = _at(model.order0, model.lane_recent + (share & (_RECENT - 1)))
+        found = np.concatenate([model.next2, model.next1, recent, share.astype(model.kind)])
+        now = _at(found, which * blocks + lanes).astype(np.int64)
         low, span, ready = _narrow(low, unit, start + share * size, size)
         shift = ready * _WORD
         low, span = (low << shift) & _ALL, span << shift

@@ -23,6 +23,10 @@ MEMO_PIECES = 1_500_000
 SLICE_BYTES = 1 << 19
 # Texts given to the library at once: its results take far more memory than the ids in them.
 CALL_TEXTS = 2_000
+# A text of its own per piece costs the library about as much as the piece's ids. Where a vocabulary
+# drops white space, this many pieces go as one text, with a mark between them that has an id of its own.
+JOINED_PIECES = 64
+MARK = " \x01 "
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
@@ -41,6 +45,8 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        mark, word, both = (self._encode_all([t])[0].tolist() for t in (MARK, "a", f"a{MARK} a"))
+        self._mark = mark[0] if len(mark) == 1 and both == word + mark + word else None
         self._forget()
 
     def _forget(self) -> None:
@@ -78,7 +84,7 @@ class Encoder:
             new = np.flatnonzero(~known)
             raw = data.tobytes()
             pieces = [raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
-            ids, lengths = self._encode_all(pieces)
+            ids, lengths = self._encode_pieces(pieces)
             # White space beyond ASCII at a piece's end belongs to the white space that follows.
             sizes = np.array([-1 if p[-1].isspace() and p[-1] not in " \t\n\v\f\r" else n for p, n in zip(pieces, lengths.tolist())], np.int32)
             at = len(self._ids) + np.cumsum(lengths) - lengths
@@ -96,6 +102,22 @@ class Encoder:
         ids, lengths = self._encode_all(texts)
         return ids, np.cumsum(lengths)
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_all``, with many pieces in one text where the vocabulary allows it."""
+        if self._mark is None:
+            return self._encode_all(pieces)
+        found = []
+        for i in range(0, len(pieces), CALL_TEXTS):
+            some = pieces[i : i + CALL_TEXTS]
+            ids, _ = self._encode_all([MARK.join([*some[k : k + JOINED_PIECES], ""]) for k in range(0, len(some), JOINED_PIECES)])
+            marks = np.flatnonzero(ids == self._mark)
+            if len(marks) == len(some):
+                found.append((np.delete(ids, marks), np.diff(marks, prepend=-1) - 1))
+            else:  # a piece holds the mark itself
+                found.append(self._encode_all(some))
+        ids, lengths = zip(*found)
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
         ids, lengths = [], []

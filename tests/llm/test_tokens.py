@@ -80,6 +80,22 @@ def test_token_files_hold_all_ids_in_document_order(spark, docs, no_docs, tmp_pa
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_encoder_joins_pieces_where_white_space_is_dropped():
+    """Thousands of new words go to the library as few texts, and every text gets its own ids."""
+    encoder, given = tokens.Encoder(tokens.read_vocabulary("word_bpe_49k.json")), []
+    library = encoder._tokenizer
+    encoder._tokenizer = Mock(encode_batch_fast=lambda texts, **kw: given.append(len(texts)) or library.encode_batch_fast(texts, **kw))
+
+    def check(texts: list[str]) -> None:
+        found = [ids[a:b].tolist() for ids, ends in encoder.encode(pa.array(texts)) for a, b in zip([0, *ends[:-1]], ends)]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+    check([f"Word{i} it's, and{i * 7}" for i in range(3_000)])
+    assert sum(given) < 1_000
+    # Made up for the test: texts that hold the character put between joined pieces.
+    check(["a \x01 b", "\x01", "c\x01d !\x01", "\u0301e  \n", "", "last"])
+
+
 def test_packing_lays_out_every_id_once_without_gaps(docs, no_docs):
     vocabulary = tokens.read_vocabulary("byte_bpe_50k.json")
     pieces = packing.pack_documents(docs, vocabulary).toPandas().sort_values(["doc_id", "start"])
